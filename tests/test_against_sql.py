@@ -7,6 +7,7 @@ import pytest
 from tests.compare import assert_same
 from tillroll.operators import cleaning as cl
 from tillroll.operators import records as rec
+from tillroll.operators import reports as rp
 from tillroll.operators import users as us
 
 CASES = {
@@ -45,6 +46,19 @@ CASES = {
     "new_users_anti_join": (us.new_users_anti_join_job, us.NEW_USERS_ANTI_JOIN_SQL),
     "user_stats_merge": (us.user_stats_merge_job, us.USER_STATS_MERGE_SQL),
     "user_stats_merge_literal": (us.user_stats_merge_literal_job, us.USER_STATS_MERGE_LITERAL_SQL),
+    "monthly_distinct_users": (rp.monthly_distinct_users_job, rp.MONTHLY_DISTINCT_USERS_SQL),
+    "cancelled_at_counts": (rp.cancelled_at_counts_job, rp.CANCELLED_AT_COUNTS_SQL),
+    "total_days_histogram": (rp.total_days_histogram_job, rp.TOTAL_DAYS_HISTOGRAM_SQL),
+    "monthly_revenue_summary": (rp.monthly_revenue_summary_job, rp.MONTHLY_REVENUE_SUMMARY_SQL),
+    "daily_order_volume_utc": (rp.daily_order_volume_utc_job, rp.DAILY_ORDER_VOLUME_UTC_SQL),
+    "local_hour_profile": (rp.local_hour_profile_job, rp.LOCAL_HOUR_PROFILE_SQL),
+    "customer_cohort_retention": (rp.customer_cohort_retention_job, rp.CUSTOMER_COHORT_RETENTION_SQL),
+    "order_gap_days": (rp.order_gap_days_job, rp.ORDER_GAP_DAYS_SQL),
+    "price_total_mismatch": (rp.price_total_mismatch_job, rp.PRICE_TOTAL_MISMATCH_SQL),
+    "file_month_mismatch_orders": (rp.file_month_mismatch_orders_job, rp.FILE_MONTH_MISMATCH_ORDERS_SQL),
+    "snapshot_integrity_check": (rp.snapshot_integrity_check_job, rp.SNAPSHOT_INTEGRITY_CHECK_SQL),
+    "files_per_month_report": (rp.files_per_month_report_job, rp.FILES_PER_MONTH_REPORT_SQL),
+    "timestamp_format": (rp.timestamp_format_job, rp.TIMESTAMP_FORMAT_SQL),
 }
 
 

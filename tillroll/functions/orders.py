@@ -162,3 +162,33 @@ def first_file_last_position() -> Column:
         F.col("entry_idx").alias("e"),
         (-F.col("order_pos")).alias("p"),
     )
+
+
+def utc_date(ts: Column | str) -> Column:
+    """Calendar date of an instant in UTC, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(_c(ts)) / F.lit(MICROS_PER_DAY)).cast("int"))
+
+
+def utc_clock(ts: Column | str) -> Column:
+    """``HH:mm:ss`` of an instant in UTC, whatever the session time zone."""
+    secs = F.unix_seconds(_c(ts))
+    return F.format_string(
+        "%02d:%02d:%02d",
+        F.pmod(F.floor(secs / 3600), F.lit(24)),
+        F.pmod(F.floor(secs / 60), F.lit(60)),
+        F.pmod(secs, F.lit(60)),
+    )
+
+
+def utc_text(ts: Column | str) -> Column:
+    """An instant rendered as ``yyyy-MM-dd HH:mm:ss+0000`` in UTC; null stays null."""
+    t = _c(ts)
+    return F.when(
+        t.isNotNull(),
+        F.concat(F.date_format(utc_date(t), "yyyy-MM-dd"), F.lit(" "), utc_clock(t), F.lit("+0000")),
+    )
+
+
+def utc_month(ts: Column | str, sep: str = "_") -> Column:
+    """``YYYY_MM`` (or another separator) of an instant's UTC month."""
+    return F.date_format(utc_date(ts), f"yyyy{sep}MM")

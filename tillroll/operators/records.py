@@ -109,14 +109,7 @@ def local_wall_clock(feed: DataFrame) -> DataFrame:
         fx.local_wall_time("processed_at").alias("local_time"),
         fx.offset_minutes("processed_at").alias("offset_minutes"),
         F.when(utc.isNotNull(), F.substring("processed_at", 12, 8)).alias("local_time_of_day"),
-        F.when(
-            utc.isNotNull(),
-            F.format_string(
-                "%02d:%02d:%02d",
-                F.pmod(F.floor(F.unix_seconds(utc) / 3600), F.lit(24)),
-                F.pmod(F.floor(F.unix_seconds(utc) / 60), F.lit(60)),
-                F.pmod(F.unix_seconds(utc), F.lit(60)),
-            ),
+        F.when(utc.isNotNull(), fx.utc_clock(utc)
         ).alias("utc_time_of_day"),
     )
 
