@@ -33,23 +33,21 @@ SUMMARY_COLUMNS = (
 SUMMARY_INPUT = ("batch_id", "entry_idx", "order_pos", "user_id", "total_price", "processed_at", *fx.USER_ATTRS)
 
 
-def latest_first() -> Column:
+ARRIVAL = ("batch_id", "entry_idx", "order_pos")
+
+
+def latest_first(arrival=ARRIVAL) -> Column:
     """Ordering whose minimum is the newest order, ties to the earliest arrival."""
-    return F.struct(
-        (-F.unix_micros("processed_utc")).alias("t"),
-        F.col("batch_id").alias("b"),
-        F.col("entry_idx").alias("e"),
-        F.col("order_pos").alias("p"),
-    )
+    return F.struct((-F.unix_micros("processed_utc")).alias("t"), *[F.col(c) for c in arrival])
 
 
-def summarise(orders: DataFrame) -> DataFrame:
-    """Per-user summary of typed orders (``processed_utc``, ``price`` and arrival columns)."""
+def summarise(orders: DataFrame, arrival=ARRIVAL) -> DataFrame:
+    """Per-user summary of typed orders (``processed_utc``, ``price`` and the ``arrival`` columns)."""
     attrs = F.struct(*[F.col(c) for c in fx.USER_ATTRS])
     return (
         orders.groupBy("user_id")
         .agg(
-            F.min_by(attrs, latest_first()).alias("a"),
+            F.min_by(attrs, latest_first(arrival)).alias("a"),
             F.count("*").alias("total_orders"),
             F.sum("price").cast(fx.MONEY).alias("total_spend"),
             F.min("processed_utc").alias("min_processed_at"),
@@ -232,11 +230,13 @@ def user_stats_merge_literal(snapshot: DataFrame, staging: DataFrame) -> DataFra
     )
 
 
-def user_stats_upsert(snapshot: DataFrame, staged: DataFrame) -> DataFrame:
+def user_stats_upsert(snapshot: DataFrame, staged: DataFrame, keep_origin: bool = False) -> DataFrame:
     """Next summary snapshot: new buyers inserted, known ones merged, day spans refreshed.
 
     One full outer join on the null-safe user id; equal to the anti-join
-    insert plus the documented merge.
+    insert plus the documented merge. With ``keep_origin`` the result also
+    says whether each row had a stored row (``stored_row``) and a staged one
+    (``staged_row``), which is how a load counts inserts and updates.
     """
     t, s = snapshot.alias("t"), staged.alias("s")
     joined = t.join(s, F.col("t.user_id").eqNullSafe(F.col("s.user_id")), "full_outer")
@@ -245,7 +245,10 @@ def user_stats_upsert(snapshot: DataFrame, staged: DataFrame) -> DataFrame:
     take_staged = has_staged & (
         ~has_stored | F.col("t.max_processed_at").isNull() | (F.col("s.max_processed_at") > F.col("t.max_processed_at"))
     )
-    return joined.select(*_merged_columns("t", "s", F.coalesce(take_staged, F.lit(False))))
+    cols = _merged_columns("t", "s", F.coalesce(take_staged, F.lit(False)))
+    if keep_origin:
+        cols += [has_stored.alias("stored_row"), has_staged.alias("staged_row")]
+    return joined.select(*cols)
 
 
 # --- jobs over a folder of tables -------------------------------------------------

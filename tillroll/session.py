@@ -52,11 +52,27 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
     try:
         return checkpoint_dir(spark)
     except RuntimeError:
-        spark.conf.set("spark.checkpoint.dir", fallback)
         spark.sparkContext.setCheckpointDir(fallback)
-        return fallback.rstrip("/")
+        return checkpoint_dir(spark)
+
+
+def work_root(spark: SparkSession) -> str:
+    """The shared folder for written tables: ``spark.checkpoint.dir``.
+
+    Only a local session (``local[...]`` master) without one gets a fresh
+    temporary folder, set as its checkpoint folder; a cluster must name a
+    shared folder.
+    """
+    try:
+        return checkpoint_dir(spark)
+    except RuntimeError:
+        if not spark.sparkContext.master.startswith("local"):
+            raise
+        import tempfile
+
+        return ensure_checkpoint_dir(spark, tempfile.mkdtemp(prefix="tillroll-"))
 
 
 def new_work_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of a writing job, under the shared folder."""
-    return f"{checkpoint_dir(spark)}/tillroll/{job}/{uuid.uuid4().hex}"
+    return f"{work_root(spark)}/tillroll/{job}/{uuid.uuid4().hex}"
