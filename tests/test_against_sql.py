@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from tests.compare import assert_same
+from tillroll.operators import baskets as bk
 from tillroll.operators import cleaning as cl
 from tillroll.operators import records as rec
 from tillroll.operators import reports as rp
@@ -59,6 +60,8 @@ CASES = {
     "snapshot_integrity_check": (rp.snapshot_integrity_check_job, rp.SNAPSHOT_INTEGRITY_CHECK_SQL),
     "files_per_month_report": (rp.files_per_month_report_job, rp.FILES_PER_MONTH_REPORT_SQL),
     "timestamp_format": (rp.timestamp_format_job, rp.TIMESTAMP_FORMAT_SQL),
+    "top_variants_by_units": (bk.top_variants_by_units_job, bk.TOP_VARIANTS_BY_UNITS_SQL),
+    "variant_pair_counts": (bk.variant_pair_counts_job, bk.VARIANT_PAIR_COUNTS_SQL),
 }
 
 
