@@ -6,22 +6,29 @@ Spark has no ZIP reader, so archives are opened on the executors with
 so an archive's members stream out one at a time instead of being gathered
 anywhere. An archive that cannot be opened yields a single row carrying the
 error instead of members. A ZIP does not split, so one archive is the unit of
-parallelism; the member rows are repartitioned before they are parsed.
+parallelism; loads write the member rows once and parse them from that
+table, with the file scan's parallelism rather than one task per archive.
 """
 
 from __future__ import annotations
 
 import io
+import sys
 import zipfile
 from collections.abc import Iterator
 
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll import tables
 from tillroll.sources import documents
 
+# The functions here run in Python workers on the executors; pickling this module
+# by value ships them whole, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 MEMBER_SCHEMA = (
     "archive_name string, entry_idx int, entry_name string, is_dir boolean, n_bytes bigint, content binary, error string"
 )

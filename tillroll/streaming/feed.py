@@ -15,15 +15,21 @@ aggregations downstream read that folder as their own stream.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator, Sequence
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
 from pyspark.sql.types import StructType
 
+# The functions here run in Python workers on the executors; pickling this module
+# by value ships them whole, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 ARRIVAL = ("batch_id", "entry_idx", "order_pos")
 
 
