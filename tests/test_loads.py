@@ -164,3 +164,22 @@ def test_folder_load_quarantines_whole_files(spark):
     assert out == {1: ("1.00", "f/2017-11-01.json")}
     q = {r.path for r in spark.read.parquet(f"{root}/quarantine").collect()}
     assert q == {"f/2017-11-02.json", "f/2017-11-03.json"}
+
+
+def test_month_views_prune_to_their_partition(spark, small_folder):
+    root = new_work_dir(spark, "views")
+    counted = cl.counted_orders(tables.order_feed(spark, small_folder), wh.LOAD_COLUMNS)
+    wh.order_rows(counted).write.partitionBy("year_month").parquet(f"{root}/orders")
+    stored = spark.read.parquet(f"{root}/orders")
+    names = loads.register_month_views(stored)
+    first = names[0]
+    plan = spark.table(first)._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters" in plan and first.removeprefix("orders__") in plan
+    assert spark.table(first).count() == stored.where(F.col("year_month") == first.removeprefix("orders__")).count()
+
+
+def test_reset_and_stamp_replaces_the_table(spark):
+    location = new_work_dir(spark, "stamp")
+    loads.reset_and_stamp(spark, "stamp_check", location, "2017-11-01T03:30:00Z")
+    out = loads.reset_and_stamp(spark, "stamp_check", location, "2017-10-31T23:30:00-04:00").collect()
+    assert len(out) == 1 and str(out[0].processed_at) == "2017-11-01 03:30:00"

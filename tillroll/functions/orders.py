@@ -120,6 +120,15 @@ def day_span(first: Column | str, last: Column | str) -> Column:
     return (F.floor(diff / F.lit(MICROS_PER_DAY)) + 1).cast("bigint")
 
 
+def has_line_list(line_items: Column | str = "line_items") -> Column:
+    """True when the order carries a line list (possibly empty).
+
+    Tested on the lines' ``id`` field, which is null exactly when the list is:
+    the scan then reads one leaf of the nested lines instead of all of them.
+    """
+    return _c(line_items).getField("id").isNotNull()
+
+
 def is_valid_order(
     id_col: Column | str = "id",
     processed_at: Column | str = "processed_at",
@@ -131,7 +140,7 @@ def is_valid_order(
         _c(id_col).isNotNull()
         & is_offset_time(processed_at)
         & is_plain_decimal(total_price)
-        & _c(line_items).isNotNull()
+        & has_line_list(line_items)
     )
 
 
@@ -146,7 +155,7 @@ def invalid_reason(
         F.when(_c(id_col).isNull(), F.lit("id_null"))
         .when(~is_offset_time(processed_at), F.lit("processed_at_invalid"))
         .when(~is_plain_decimal(total_price), F.lit("total_price_invalid"))
-        .when(_c(line_items).isNull(), F.lit("line_items_null"))
+        .when(~has_line_list(line_items), F.lit("line_items_null"))
     )
 
 

@@ -57,6 +57,19 @@ def with_order_values(orders: DataFrame) -> DataFrame:
     return out
 
 
+def drop_known(rows: DataFrame, key: str, stored_keys: DataFrame) -> DataFrame:
+    """Rows whose ``key`` is not among ``stored_keys`` (a one-column table of the same name).
+
+    Stored keys grow with history while one load's rows stay small, so the
+    stored keys are first reduced to those that occur in ``rows``: a semi join
+    whose small side (this load's distinct keys) adaptive execution broadcasts
+    when its measured size allows, so history is scanned but not shuffled. The
+    anti join then runs against that short list.
+    """
+    seen = stored_keys.join(rows.select(key).distinct(), key, "left_semi")
+    return rows.join(seen, key, "left_anti")
+
+
 def counted_orders(feed: DataFrame, columns: Sequence[str] = COUNTED_COLUMNS, stored_orders: DataFrame | None = None) -> DataFrame:
     """Valid records, each order id once (earliest file, last position), typed.
 
@@ -65,8 +78,7 @@ def counted_orders(feed: DataFrame, columns: Sequence[str] = COUNTED_COLUMNS, st
     """
     valid = valid_orders(feed)
     if stored_orders is not None:
-        known = stored_orders.select(F.col("order_id").alias("id"))
-        valid = valid.join(known, "id", "left_anti")
+        valid = drop_known(valid, "id", stored_orders.select(F.col("order_id").alias("id")))
     return with_order_values(keep_first_file_last_position(valid, columns))
 
 
@@ -205,8 +217,7 @@ def new_orders_anti_join(feed: DataFrame, stored_orders: DataFrame) -> DataFrame
 def new_line_items_anti_join(feed: DataFrame, stored_lines: DataFrame) -> DataFrame:
     """Feed lines whose id was never stored, one per line id: earliest file, last position in it."""
     lines = feed_lines(feed).where(F.col("line_item_id").isNotNull())
-    known = stored_lines.select("line_item_id")
-    fresh = lines.join(known, "line_item_id", "left_anti")
+    fresh = drop_known(lines, "line_item_id", stored_lines.select("line_item_id"))
     key = F.struct(F.col("batch_id"), F.col("entry_idx"), -F.col("order_pos"), -F.col("item_pos"))
     payload = F.struct("order_id", "variant_id", "quantity", *POSITION)
     return (

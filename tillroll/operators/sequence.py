@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from tillroll.session import work_root
+
 
 def with_previous(
     df: DataFrame,
@@ -33,7 +35,16 @@ def with_previous(
     spark = df.sparkSession
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     sort_cols = [key, *order]
-    chunked = df.repartitionByRange(n, *[F.col(c) for c in sort_cols]).withColumn("_chunk", F.spark_partition_id())
+    work_root(spark)
+    # Both the rows and the per-chunk summary below read this; materialising it once
+    # (a reliable checkpoint of the narrow projection) keeps the chunk numbers of the
+    # two readers identical and stops the input from being computed twice.
+    chunked = (
+        df.select(*{c: None for c in [*sort_cols, *carry, *df.columns]})
+        .repartitionByRange(n, *[F.col(c) for c in sort_cols])
+        .withColumn("_chunk", F.spark_partition_id())
+        .checkpoint()
+    )
 
     w = Window.partitionBy(key, "_chunk").orderBy(*order)
     inner = chunked

@@ -301,3 +301,30 @@ FROM loaded_orders
 UNION ALL
 SELECT id, user_id, price, processed_utc, CAST(len(line_items) AS BIGINT), {rs.month_label('file_name')}
 FROM new_orders"""
+
+
+def register_month_views(orders: DataFrame) -> list[str]:
+    """One temporary view per file month, ``orders__YYYY_MM``, for queries written against monthly tables.
+
+    Only the distinct month labels reach the driver (one partition column); each
+    view is a filter that partition pruning turns into a read of that month alone.
+    """
+    months = [r.year_month for r in orders.select("year_month").distinct().collect() if r.year_month]
+    names = []
+    for m in sorted(months):
+        name = f"orders__{m}"
+        orders.where(F.col("year_month") == m).createOrReplaceTempView(name)
+        names.append(name)
+    return names
+
+
+def reset_and_stamp(spark: SparkSession, table: str, location: str, at: str | None = None) -> DataFrame:
+    """Drop and recreate a one-column timestamp table at ``location`` and insert one UTC instant.
+
+    ``at`` (offset time text) fixes the instant; by default it is the current time.
+    """
+    spark.sql(f"DROP TABLE IF EXISTS {table}")
+    spark.sql(f"CREATE TABLE {table} (processed_at TIMESTAMP) USING parquet LOCATION '{location}'")
+    value = fx.to_utc(F.lit(at)) if at else F.current_timestamp()
+    spark.range(1).select(value.alias("processed_at")).write.insertInto(table)
+    return spark.table(table)

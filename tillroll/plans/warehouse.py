@@ -227,7 +227,7 @@ class Warehouse:
         ).parquet(self.path("orders", f"batch_id={batch_id}"))
         counts["orders"] = int(obs_orders.get["n"])
 
-        fresh_lines = first_line_per_id(line_rows(counted)).join(self.line_ids(below=batch_id), "line_item_id", "left_anti")
+        fresh_lines = cleaning.drop_known(first_line_per_id(line_rows(counted)), "line_item_id", self.line_ids(below=batch_id))
         obs_lines = Observation(f"lines_{batch_id}")
         fresh_lines.select(*LINE_COLUMNS).observe(obs_lines, F.count(F.lit(1)).alias("n")).write.mode(
             "overwrite"
