@@ -67,3 +67,12 @@ def test_stream_load_restart_equals_batch_load(spark, small_folder):
             jobs.daily_stream_load(spark, landing, root, store, "*.parquet", 1)
     got = jobs.daily_stream_load(spark, landing, root, store, "*.parquet", 1)
     assert_same(got, loads.INCREMENTAL_ORDER_LOAD_SQL, small_folder)
+
+
+def test_dropped_records_are_counted(spark, folder):
+    root = new_work_dir(spark, "dropped")
+    jobs.counted_order_stream(spark, folder, root, "order_feed.parquet")
+    feed = tables.order_feed(spark, folder)
+    from tillroll.functions import orders as fx
+
+    assert jobs.dropped_records(spark, root) == feed.where(~fx.is_valid_order()).count()

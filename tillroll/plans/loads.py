@@ -319,12 +319,17 @@ def register_month_views(orders: DataFrame) -> list[str]:
 
 
 def reset_and_stamp(spark: SparkSession, table: str, location: str, at: str | None = None) -> DataFrame:
-    """Drop and recreate a one-column timestamp table at ``location`` and insert one UTC instant.
+    """Drop and recreate a one-column timestamp table under ``location`` and insert one UTC instant.
 
-    ``at`` (offset time text) fixes the instant; by default it is the current time.
+    Each recreation gets a fresh sub-folder, so nothing written before is
+    deleted and the new table starts empty. ``at`` (offset time text) fixes
+    the instant; by default it is the current time.
     """
+    import uuid
+
     spark.sql(f"DROP TABLE IF EXISTS {table}")
-    spark.sql(f"CREATE TABLE {table} (processed_at TIMESTAMP) USING parquet LOCATION '{location}'")
+    version = f"{location.rstrip('/')}/v={uuid.uuid4().hex}"
+    spark.sql(f"CREATE TABLE {table} (processed_at TIMESTAMP) USING parquet LOCATION '{version}'")
     value = fx.to_utc(F.lit(at)) if at else F.current_timestamp()
     spark.range(1).select(value.alias("processed_at")).write.insertInto(table)
     return spark.table(table)

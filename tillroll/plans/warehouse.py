@@ -204,19 +204,22 @@ class Warehouse:
         With ``reject_invalid`` a batch holding any invalid record writes nothing
         but its rejection; otherwise invalid records are skipped one by one.
         """
-        n_invalid = batch.where(~fx.is_valid_order()).count() if reject_invalid else 0
-        if n_invalid:
+        # The batch's counted orders go to a work folder first; every later step reads
+        # that, so the scan, validation and de-duplication run once and lineage stops
+        # there. Invalid records are counted while it is written (an observed metric),
+        # and a batch holding any is rejected before anything reaches the stored tables.
+        checked = Observation(f"validity_{batch_id}")
+        observed = batch.observe(checked, F.count_if(~fx.is_valid_order()).alias("n_invalid"))
+        counted = cleaning.counted_orders(observed, LOAD_COLUMNS, self.order_ids(below=batch_id))
+        work = self.path("_batches", f"batch_id={batch_id}")
+        counted.write.mode("overwrite").parquet(work)
+        n_invalid = int(checked.get["n_invalid"] or 0)
+        if reject_invalid and n_invalid:
             reason = f"{n_invalid} invalid records"
             self.spark.createDataFrame([(batch_id, reason)], "batch_id bigint, reason string").write.mode(
                 "overwrite"
             ).parquet(self.path("rejected", f"batch_id={batch_id}"))
             return LoadReport(batch_id, False, reason)
-
-        # Counted orders of the batch, written once: every later step reads this table,
-        # so the scan, validation and de-duplication run once and lineage stops here.
-        counted = cleaning.counted_orders(batch, LOAD_COLUMNS, self.order_ids(below=batch_id))
-        work = self.path("_batches", f"batch_id={batch_id}")
-        counted.write.mode("overwrite").parquet(work)
         counted = self.spark.read.parquet(work)
 
         counts: dict[str, int] = {}

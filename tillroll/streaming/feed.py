@@ -51,11 +51,14 @@ def run_to_end(query: StreamingQuery) -> None:
 
 def _first_arrival_fn(order: Sequence[str]):
     def first(key, frames: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        rows = pd.concat(list(frames), ignore_index=True)
+        parts = list(frames)
         if state.exists:
             return
         state.update((True,))
-        yield rows.sort_values(list(order), kind="mergesort").head(1)
+        rows = parts[0] if len(parts) == 1 else pd.concat(parts, ignore_index=True)
+        if len(rows) > 1:
+            rows = rows.sort_values(list(order), kind="mergesort")
+        yield rows.head(1)
 
     return first
 

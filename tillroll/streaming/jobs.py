@@ -34,9 +34,15 @@ def _stream(spark: SparkSession, landing: str, pattern: str, max_files: int | No
 
 
 def counted_order_stream(spark: SparkSession, landing: str, root: str, pattern: str = "*.parquet", max_files: int | None = None) -> None:
-    """Valid records, each order id once with its first arrival, to the exactly-once sink ``root/counted``."""
+    """Valid records, each order id once with its first arrival, to the exactly-once sink ``root/counted``.
+
+    Invalid records are dropped one by one; how many each micro-batch dropped is
+    observed on the stream itself (no second read of the input) and recorded in
+    ``root/dropped/batch=N``.
+    """
     s = _stream(spark, landing, pattern, max_files)
-    valid = s.where(fx.is_valid_order()).select(*_STATE_INPUT)
+    observed = s.observe("dropped", F.count_if(~fx.is_valid_order()).alias("n_dropped"))
+    valid = observed.where(fx.is_valid_order()).select(*_STATE_INPUT)
     q = (
         first_arrivals(valid)
         .writeStream.format("parquet")
@@ -46,6 +52,23 @@ def counted_order_stream(spark: SparkSession, landing: str, root: str, pattern:
         .start()
     )
     run_to_end(q)
+    rows = [
+        (p["batchId"], int(p["observedMetrics"]["dropped"]["n_dropped"]))
+        for p in q.recentProgress
+        if p.get("observedMetrics", {}).get("dropped") is not None
+    ]
+    for batch, n in rows:
+        spark.createDataFrame([(batch, n)], "micro_batch bigint, n_dropped bigint").write.mode("overwrite").parquet(
+            f"{root}/dropped/batch={batch}"
+        )
+
+
+def dropped_records(spark: SparkSession, root: str) -> int:
+    """Invalid records dropped so far by the counted-order stream under ``root``."""
+    try:
+        return int(spark.read.parquet(f"{root}/dropped").agg(F.sum("n_dropped")).first()[0] or 0)
+    except Exception:
+        return 0
 
 
 def _counted_schema(spark: SparkSession, landing: str, pattern: str):
@@ -56,23 +79,12 @@ def _counted_schema(spark: SparkSession, landing: str, pattern: str):
 def running_user_state(spark: SparkSession, landing: str, root: str, pattern: str = "*.parquet", max_files: int | None = None) -> DataFrame:
     """Per-user running totals, first/last order and latest contact details; no lateness limit.
 
-    Three queries: invalid records are counted (``root/dropped``), valid ones
-    reduced to each order id's first arrival (``root/counted``), and those
-    aggregated per user in update mode; every micro-batch's updated users go
-    to ``root/updates/epoch=N``. The final state is each user's newest row.
+    Two queries: valid records reduced to each order id's first arrival
+    (``root/counted``, with the dropped invalid records counted per micro-batch
+    in ``root/dropped``), and those aggregated per user in update mode; every
+    micro-batch's updated users go to ``root/updates/epoch=N``. The final state
+    is each user's newest row.
     """
-    s = _stream(spark, landing, pattern, max_files)
-    dropped = (
-        s.where(~fx.is_valid_order())
-        .groupBy()
-        .agg(F.count("*").alias("n_dropped"))
-        .writeStream.outputMode("complete")
-        .foreachBatch(lambda df, _: df.write.mode("overwrite").parquet(f"{root}/dropped"))
-        .option("checkpointLocation", f"{root}/_checkpoints/dropped")
-        .trigger(availableNow=True)
-        .start()
-    )
-    run_to_end(dropped)
     counted_order_stream(spark, landing, root, pattern, max_files)
 
     counted = spark.readStream.schema(_counted_schema(spark, landing, pattern)).parquet(f"{root}/counted")
