@@ -176,20 +176,21 @@ def feed_lines(feed: DataFrame) -> DataFrame:
 def duplicate_line_item_audit(feed: DataFrame) -> DataFrame:
     """Every occurrence of a line id after its first, ranked in arrival order.
 
-    Repeated line ids are found with a hash count first; the rank is then
-    computed only over those lines.
+    Repeated line ids are found with a hash count first; only their lines are
+    ranked, with the skew-safe numbering of ``sequence.with_row_number`` so a
+    line id repeated across much of the feed is still spread over many tasks.
     """
-    from pyspark.sql.window import Window
+    from tillroll.operators.sequence import with_row_number
 
     lines = feed_lines(feed).where(F.col("line_item_id").isNotNull())
     repeated = lines.groupBy("line_item_id").count().where(F.col("count") > 1).select("line_item_id")
-    w = Window.partitionBy("line_item_id").orderBy(*POSITION, "item_pos")
-    return (
-        lines.join(repeated, "line_item_id", "left_semi")
-        .withColumn("occurrence", F.row_number().over(w))
-        .where(F.col("occurrence") > 1)
-        .select(*POSITION, "item_pos", "line_item_id", "order_id", F.col("occurrence").cast("int"))
+    ranked = with_row_number(
+        lines.join(repeated, "line_item_id", "left_semi").select(*POSITION, "item_pos", "line_item_id", "order_id"),
+        "line_item_id",
+        [*POSITION, "item_pos"],
+        "occurrence",
     )
+    return ranked.where(F.col("occurrence") > 1)
 
 
 def replayed_order_report(feed: DataFrame, stored_orders: DataFrame) -> DataFrame:

@@ -75,3 +75,36 @@ def with_previous(
             for c in carry
         ],
     )
+
+
+def with_row_number(
+    df: DataFrame,
+    key: str,
+    order: Sequence[str],
+    name: str = "row_number",
+    num_partitions: int | None = None,
+) -> DataFrame:
+    """Add ``name``: the 1-based position of each row within its ``key`` by ``order``.
+
+    Same chunking as ``with_previous``: rows are numbered within each (key,
+    range partition) chunk, then shifted by the row count of the key's earlier
+    chunks, taken from a table with one row per chunk. ``key`` must not be null.
+    """
+    spark = df.sparkSession
+    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    sort_cols = [key, *order]
+    work_root(spark)
+    chunked = (
+        df.repartitionByRange(n, *[F.col(c) for c in sort_cols])
+        .withColumn("_chunk", F.spark_partition_id())
+        .checkpoint()
+    )
+    inner = chunked.withColumn("_rn", F.row_number().over(Window.partitionBy(key, "_chunk").orderBy(*order)))
+    sizes = chunked.groupBy(key, "_chunk").agg(F.count("*").alias("_n"))
+    before = sizes.select(
+        F.col(key).alias("_k"),
+        F.col("_chunk").alias("_c"),
+        (F.sum("_n").over(Window.partitionBy(key).orderBy("_chunk")) - F.col("_n")).alias("_before"),
+    )
+    joined = inner.join(before, (F.col(key) == F.col("_k")) & (F.col("_chunk") == F.col("_c")))
+    return joined.select(*df.columns, (F.col("_before") + F.col("_rn")).cast("int").alias(name))
