@@ -62,6 +62,8 @@ CASES = {
     "timestamp_format": (rp.timestamp_format_job, rp.TIMESTAMP_FORMAT_SQL),
     "top_variants_by_units": (bk.top_variants_by_units_job, bk.TOP_VARIANTS_BY_UNITS_SQL),
     "variant_pair_counts": (bk.variant_pair_counts_job, bk.VARIANT_PAIR_COUNTS_SQL),
+    "late_arrival_orders": (rp.late_arrival_orders_job, rp.LATE_ARRIVAL_ORDERS_SQL),
+    "line_item_price_drift": (bk.line_item_price_drift_job, bk.LINE_ITEM_PRICE_DRIFT_SQL),
 }
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from tillroll import tables
+from tillroll.functions import orders as fx
 from tillroll.functions import reference_sql as rs
 from tillroll.operators import cleaning
 from tillroll.session import work_root
@@ -127,6 +128,28 @@ def approx_variant_heavy_hitters(feed: DataFrame, share: float = 0.0075) -> Data
     return totals.where(F.col("variant_id").isNotNull() & (F.col("units_est") >= F.lit(share * grand)))
 
 
+def line_item_price_drift(feed: DataFrame) -> DataFrame:
+    """Per variant and file month: lines sold and the lowest, highest and median unit price.
+
+    The median is exact; its aggregate keeps one counter per distinct price of
+    the group, which stays small because a variant has few prices in a month.
+    """
+    c = cleaning.counted_orders(feed, (*_ORDER_COLS, "file_name"))
+    lines = c.select("year_month", F.explode("line_items").alias("li")).select(
+        "year_month", F.col("li.variant_id").alias("variant_id"), fx.to_money(F.col("li.price")).alias("price")
+    )
+    return (
+        lines.where(F.col("variant_id").isNotNull() & F.col("price").isNotNull())
+        .groupBy("variant_id", "year_month")
+        .agg(
+            F.count("*").alias("n_lines"),
+            F.min("price").alias("min_price"),
+            F.max("price").alias("max_price"),
+            F.median("price").cast("double").alias("median_price"),
+        )
+    )
+
+
 # --- jobs over a folder of tables -------------------------------------------------
 
 
@@ -142,6 +165,10 @@ def frequent_variant_sets_job(spark: SparkSession, folder: str) -> DataFrame:
     return frequent_variant_sets(tables.order_feed(spark, folder))
 
 
+def line_item_price_drift_job(spark: SparkSession, folder: str) -> DataFrame:
+    return line_item_price_drift(tables.order_feed(spark, folder))
+
+
 def approx_variant_heavy_hitters_job(spark: SparkSession, folder: str) -> DataFrame:
     return approx_variant_heavy_hitters(tables.order_feed(spark, folder))
 
@@ -165,3 +192,10 @@ VARIANT_PAIR_COUNTS_SQL = f"""WITH {_BASKETS}
 SELECT x.v AS variant_a, y.v AS variant_b, count(*) AS n_orders
 FROM s x JOIN s y ON x.order_id = y.order_id AND x.v < y.v
 GROUP BY 1, 2 HAVING count(*) >= 5"""
+
+LINE_ITEM_PRICE_DRIFT_SQL = f"""WITH {rs.COUNTED_ORDERS},
+l AS (SELECT {rs.month_label('file_name')} AS year_month, unnest(line_items) AS li FROM counted),
+p AS (SELECT li.variant_id AS variant_id, year_month, {rs.money('li.price')} AS price FROM l)
+SELECT variant_id, year_month, count(*) AS n_lines, min(price) AS min_price, max(price) AS max_price,
+  CAST(quantile_cont(price, 0.5) AS DOUBLE) AS median_price
+FROM p WHERE variant_id IS NOT NULL AND price IS NOT NULL GROUP BY 1, 2"""

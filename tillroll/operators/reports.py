@@ -188,6 +188,24 @@ def timestamp_format(stored_orders: DataFrame) -> DataFrame:
     )
 
 
+def late_arrival_orders(feed: DataFrame, min_days: int = 7) -> DataFrame:
+    """Counted orders filed at least ``min_days`` whole days after their UTC processing date.
+
+    Late files are why the loader accepts old orders without a time limit; this
+    lists them with the delay, by file date minus the UTC calendar date.
+    """
+    c = cleaning.counted_orders(feed, (*_BASIC, "file_name"))
+    file_date = F.try_to_date(F.substring("file_name", 1, 10), "yyyy-MM-dd")
+    late = c.select(
+        "order_id",
+        "user_id",
+        "file_name",
+        F.col("processed_utc").alias("processed_at"),
+        F.datediff(file_date, fx.utc_date("processed_utc")).alias("days_late"),
+    )
+    return late.where(F.col("days_late") >= min_days)
+
+
 # --- jobs over a folder of tables -------------------------------------------------
 
 
@@ -239,6 +257,10 @@ def files_per_month_report_job(spark: SparkSession, folder: str) -> DataFrame:
     return files_per_month_report(tables.order_feed(spark, folder))
 
 
+def late_arrival_orders_job(spark: SparkSession, folder: str) -> DataFrame:
+    return late_arrival_orders(tables.order_feed(spark, folder))
+
+
 def timestamp_format_job(spark: SparkSession, folder: str) -> DataFrame:
     return timestamp_format(tables.loaded_orders(spark, folder))
 
@@ -324,3 +346,9 @@ FROM r GROUP BY batch_id, run_no"""
 
 TIMESTAMP_FORMAT_SQL = """SELECT order_id, strftime(processed_at::TIMESTAMP, '%Y-%m-%d %H:%M:%S') || '+0000' AS processed_at_text,
   strftime(cancelled_at::TIMESTAMP, '%Y-%m-%d %H:%M:%S') || '+0000' AS cancelled_at_text FROM loaded_orders"""
+
+LATE_ARRIVAL_ORDERS_SQL = f"""WITH {rs.COUNTED_ORDERS}
+SELECT * FROM (
+  SELECT id AS order_id, user_id, file_name, processed_utc AS processed_at,
+    datediff('day', CAST(processed_utc AS DATE), CAST(substr(file_name, 1, 10) AS DATE)) AS days_late
+  FROM counted) WHERE days_late >= 7"""
