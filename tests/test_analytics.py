@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import duck
 from tillroll import tables
-from tillroll.functions import reference_sql as rs
+from tillroll.functions import sql_statements as rs
 from tillroll.operators import baskets, graph, sketches
 
 COUNTED_BASKETS_SQL = f"""WITH {rs.COUNTED_ORDERS}

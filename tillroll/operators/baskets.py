@@ -16,7 +16,7 @@ from pyspark.sql.window import Window
 
 from tillroll import tables
 from tillroll.functions import orders as fx
-from tillroll.functions import reference_sql as rs
+from tillroll.functions import sql_statements as rs
 from tillroll.operators import cleaning
 from tillroll.session import work_root
 
@@ -173,7 +173,7 @@ def approx_variant_heavy_hitters_job(spark: SparkSession, folder: str) -> DataFr
     return approx_variant_heavy_hitters(tables.order_feed(spark, folder))
 
 
-# --- reference SQL (DuckDB) --------------------------------------------------------
+# --- SQL statements of the results (DuckDB) ---------------------------------------
 
 _BASKETS = f"""{rs.COUNTED_ORDERS},
 b AS (SELECT id AS order_id, list_distinct(list_filter(list_transform(line_items, lambda x: x.variant_id), lambda v: v IS NOT NULL)) AS items

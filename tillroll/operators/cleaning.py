@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tillroll import tables
 from tillroll.functions import orders as fx
-from tillroll.functions import reference_sql as rs
+from tillroll.functions import sql_statements as rs
 
 POSITION = ("batch_id", "entry_idx", "order_pos")
 
@@ -314,7 +314,7 @@ def existing_key_scan_job(spark: SparkSession, folder: str) -> DataFrame:
     return existing_key_scan(spark, tables.table_path(folder, tables.LOADED_LINE_ITEMS))
 
 
-# --- reference SQL (DuckDB) --------------------------------------------------------
+# --- SQL statements of the results (DuckDB) ---------------------------------------
 
 DEDUP_KEEP_LAST_SQL = """SELECT batch_id, entry_idx, id AS order_id, max(order_pos) AS order_pos,
   arg_max_null(total_price, order_pos) AS total_price

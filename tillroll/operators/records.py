@@ -16,7 +16,7 @@ from pyspark.sql.types import ArrayType, StructType
 
 from tillroll import tables
 from tillroll.functions import orders as fx
-from tillroll.functions import reference_sql as rs
+from tillroll.functions import sql_statements as rs
 
 POSITION = ("batch_id", "entry_idx", "order_pos")
 
@@ -224,7 +224,7 @@ def month_from_filename_job(spark: SparkSession, folder: str) -> DataFrame:
     return file_months(tables.order_feed(spark, folder))
 
 
-# --- reference SQL (DuckDB) --------------------------------------------------------
+# --- SQL statements of the results (DuckDB) ---------------------------------------
 
 ORDER_PROJECTION_SQL = """SELECT batch_id, entry_idx, order_pos, file_name, id AS order_id, user_id, email, number,
   order_number, checkout_id, total_price, subtotal_price, total_tax, total_discounts, total_line_items_price,

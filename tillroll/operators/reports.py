@@ -14,7 +14,7 @@ from pyspark.sql.window import Window
 
 from tillroll import tables
 from tillroll.functions import orders as fx
-from tillroll.functions import reference_sql as rs
+from tillroll.functions import sql_statements as rs
 from tillroll.operators import cleaning
 from tillroll.operators.sequence import with_previous
 
@@ -265,7 +265,7 @@ def timestamp_format_job(spark: SparkSession, folder: str) -> DataFrame:
     return timestamp_format(tables.loaded_orders(spark, folder))
 
 
-# --- reference SQL (DuckDB) --------------------------------------------------------
+# --- SQL statements of the results (DuckDB) ---------------------------------------
 
 MONTHLY_DISTINCT_USERS_SQL = """SELECT year_month, count(DISTINCT user_id) AS n_users FROM loaded_orders GROUP BY year_month"""
 

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from tillroll import tables
 from tillroll.functions import orders as fx
-from tillroll.functions import reference_sql as rs
+from tillroll.functions import sql_statements as rs
 from tillroll.operators import cleaning
 
 SUMMARY_COLUMNS = (
@@ -318,7 +318,7 @@ def user_stats_merge_literal_job(spark: SparkSession, folder: str) -> DataFrame:
     return user_stats_merge_literal(snapshot, staging)
 
 
-# --- reference SQL (DuckDB) --------------------------------------------------------
+# --- SQL statements of the results (DuckDB) ---------------------------------------
 
 _SIMPLE_AGG = """SELECT user_id, count(*) AS total_orders, CAST(sum(price) AS DECIMAL(18,2)) AS total_spend,
   min(processed_utc) AS min_processed_at, max(processed_utc) AS max_processed_at"""

@@ -12,7 +12,7 @@ from pyspark.sql.window import Window
 
 from tillroll import tables
 from tillroll.functions import orders as fx
-from tillroll.functions import reference_sql as rs
+from tillroll.functions import sql_statements as rs
 from tillroll.operators import cleaning, users
 from tillroll.plans import warehouse as wh
 from tillroll.session import new_work_dir
@@ -265,7 +265,7 @@ def folder_order_load(spark: SparkSession, folder: str) -> DataFrame:
     return load_folder(spark, tables.feed_files(spark, folder), new_work_dir(spark, "folder_order_load"))
 
 
-# --- reference SQL (DuckDB) --------------------------------------------------------
+# --- SQL statements of the results (DuckDB) ---------------------------------------
 
 # Batches with any invalid record contribute nothing; the rest load in order. Because
 # the merge is associative, the final summary equals one upsert of all accepted orders.

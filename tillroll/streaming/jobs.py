@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tillroll import tables
 from tillroll.functions import orders as fx
-from tillroll.functions import reference_sql as rs
+from tillroll.functions import sql_statements as rs
 from tillroll.operators import users
 from tillroll.plans import warehouse as wh
 from tillroll.session import new_work_dir
@@ -233,7 +233,7 @@ def daily_stream_load_job(spark: SparkSession, folder: str) -> DataFrame:
     return daily_stream_load(spark, folder, root, store, _feed_pattern())
 
 
-# --- reference SQL (DuckDB) --------------------------------------------------------
+# --- SQL statements of the results (DuckDB) ---------------------------------------
 
 # Valid records, each order id once with its first arrival.
 _FIRST_ARRIVALS = f"""firsts AS (
