@@ -183,3 +183,32 @@ def test_reset_and_stamp_replaces_the_table(spark):
     loads.reset_and_stamp(spark, "stamp_check", location, "2017-11-01T03:30:00Z")
     out = loads.reset_and_stamp(spark, "stamp_check", location, "2017-10-31T23:30:00-04:00").collect()
     assert len(out) == 1 and str(out[0].processed_at) == "2017-11-01 03:30:00"
+
+
+def test_compaction_keeps_the_summary(spark, small_folder):
+    """Folding the per-batch changes into a full snapshot changes no summary row."""
+    feed = tables.order_feed(spark, small_folder)
+    store = loads.seeded_warehouse(spark, small_folder, new_work_dir(spark, "compact"))
+    batches = loads.batch_ids(feed)
+    for i, b in enumerate(batches):
+        store.load_batch(feed.where(F.col("batch_id") == b), b)
+        if i == len(batches) // 2:
+            before = store.summary()
+            store.compact(b)
+            after = store.summary()
+            assert before.exceptAll(after).count() == 0 and after.exceptAll(before).count() == 0
+    assert_same(store.summary(), loads.INCREMENTAL_ORDER_LOAD_SQL, small_folder)
+
+
+def test_existing_key_scan_missing_table_is_empty(spark):
+    missing = new_work_dir(spark, "no-such-table")
+    out = cl.existing_key_scan(spark, missing)
+    assert out.columns == ["order_id"] and out.count() == 0
+
+
+def test_existing_key_scan_other_errors_fail(spark):
+    folder = new_work_dir(spark, "not-parquet")
+    # made up for the test: a file that is not Parquet where a table is expected
+    spark.createDataFrame([("x",)], "v string").write.text(folder)
+    with pytest.raises(Exception):
+        cl.existing_key_scan(spark, folder).count()

@@ -200,7 +200,13 @@ def replayed_order_report(feed: DataFrame, stored_orders: DataFrame) -> DataFram
         F.min(F.struct("batch_id", "entry_idx")).alias("first_file"),
         F.min("batch_id").alias("first_batch_id"),
     )
-    stored = stored_orders.select(F.col("order_id").alias("id")).distinct().withColumn("stored", F.lit(True))
+    # Stored history cut to the feed's own ids first (a semi join on the small side), then de-duplicated.
+    stored = (
+        stored_orders.select(F.col("order_id").alias("id"))
+        .join(with_id.select("id").distinct(), "id", "left_semi")
+        .distinct()
+        .withColumn("stored", F.lit(True))
+    )
     joined = with_id.join(firsts, "id").join(stored, "id", "left")
     later_file = F.struct("batch_id", "entry_idx") > F.col("first_file")
     replay = F.when(F.col("stored"), F.lit("stored")).when(later_file, F.lit("earlier_file"))

@@ -106,7 +106,9 @@ def user_stats_upsert(spark: SparkSession, folder: str) -> DataFrame:
     store = seeded_warehouse(spark, folder, root)
     staged = users.staged_summary(tables.order_feed(spark, folder), tables.loaded_orders(spark, folder))
     snapshot = users.user_stats_upsert(store.summary(), staged)
-    snapshot.write.mode("overwrite").parquet(store.path("user_stats", "batch_id=1"))
+    # A whole new snapshot beside the previous state; readers switch to it only once
+    # its _SUCCESS marker exists.
+    snapshot.write.mode("overwrite").parquet(store.path("user_stats_full", "batch_id=1"))
     return store.summary()
 
 

@@ -5,7 +5,8 @@ Layout under a root folder on shared storage::
     orders/batch_id=N/year_month=YYYY_MM/   orders of batch N, by the month of their file name
     order_line_item_mapping/batch_id=N/     line items first stored by batch N
     user_staging/                           this load's known users (replaced by every load)
-    user_stats/batch_id=N/                  the whole per-user summary after batch N
+    user_stats/batch_id=N/                  summary rows of the users batch N changed
+    user_stats_full/batch_id=N/             a whole summary after batch N, written by compaction
     rejected/batch_id=N/                    why batch N was not loaded
     _batches/batch_id=N/                    the batch's counted orders, written once to cut lineage
 
@@ -15,8 +16,14 @@ act as the state before the first batch.
 Batch ``N`` writes only folders named ``batch_id=N`` (plus the staging table)
 and reads only batches below ``N``. A retry after a crash therefore rewrites
 the same folders from the same inputs and can never count its own output: the
-load is idempotent. Readers take the newest ``user_stats`` batch that has a
-``_SUCCESS`` marker. This assumes one writer per root, as a daily job has.
+load is idempotent. Only folders with a ``_SUCCESS`` marker are read. This
+assumes one writer per root, as a daily job has.
+
+The user summary is merged on read: the summary after batch ``N`` is, per
+user, the row of the newest batch up to ``N`` over the last full snapshot (or
+the earlier loader's summary). A load therefore reads only the previous rows
+of the users it touches and writes only those users, instead of rewriting
+every user ever seen; ``compact`` folds the changes into a new full snapshot.
 """
 
 from __future__ import annotations
@@ -180,18 +187,62 @@ class Warehouse:
             return own
         return self.seed_lines.select(*own.columns).unionByName(own)
 
-    def summary(self, below: int | None = None) -> DataFrame:
-        """The newest finished user summary snapshot below ``below`` (the seed if none)."""
-        done = [b for b in self._batches("user_stats") if below is None or b < below]
-        if done:
-            return self.spark.read.schema(SUMMARY_SCHEMA).parquet(self.path("user_stats", f"batch_id={done[-1]}"))
+    def _seed_summary(self) -> DataFrame:
         empty = self.spark.createDataFrame([], SUMMARY_SCHEMA)
-        if self.seed_summary is not None:
-            # The earlier loader's summary, with the load's refresh applied to every row:
-            # missing totals count as zero and day spans are recomputed from the bounds.
-            seed = self.seed_summary.select(*empty.columns)
-            return users.user_stats_upsert(seed, empty)
-        return empty
+        if self.seed_summary is None:
+            return empty
+        # The earlier loader's summary, with the load's refresh applied to every row:
+        # missing totals count as zero and day spans are recomputed from the bounds.
+        return users.user_stats_upsert(self.seed_summary.select(*empty.columns), empty)
+
+    def _summary_parts(self, below: int | None) -> DataFrame:
+        """The newest full snapshot below ``below`` (or the seed) and every later change, tagged with its batch."""
+        full = [b for b in self._batches("user_stats_full") if below is None or b < below]
+        base_batch = full[-1] if full else -1
+        if full:
+            base = self.spark.read.schema(SUMMARY_SCHEMA).parquet(self.path("user_stats_full", f"batch_id={base_batch}"))
+        else:
+            base = self._seed_summary()
+        parts = base.withColumn("_v", F.lit(base_batch).cast("bigint"))
+        changed = [b for b in self._batches("user_stats") if base_batch < b and (below is None or b < below)]
+        if changed:
+            paths = [self.path("user_stats", f"batch_id={b}") for b in changed]
+            deltas = (
+                self.spark.read.schema(f"{SUMMARY_SCHEMA}, batch_id bigint")
+                .option("basePath", self.path("user_stats"))
+                .parquet(*paths)
+                .withColumnRenamed("batch_id", "_v")
+            )
+            parts = parts.unionByName(deltas)
+        return parts
+
+    @staticmethod
+    def _newest_per_user(parts: DataFrame) -> DataFrame:
+        cols = [c for c in parts.columns if c not in ("user_id", "_v")]
+        return (
+            parts.groupBy("user_id")
+            .agg(F.max_by(F.struct(*[F.col(c) for c in cols]), F.col("_v")).alias("r"))
+            .select("user_id", *[F.col(f"r.{c}").alias(c) for c in cols])
+        )
+
+    def summary(self, below: int | None = None) -> DataFrame:
+        """The user summary after every finished batch below ``below``: each user's newest row."""
+        return self._newest_per_user(self._summary_parts(below))
+
+    def summary_of(self, user_ids: DataFrame, below: int | None = None) -> DataFrame:
+        """The summary rows of the given users only (null matching null).
+
+        The stored rows are first cut to these users with a semi join, so a load
+        that touches few users reads the summary without shuffling all of it.
+        """
+        ids = user_ids.select(F.col("user_id").alias("_uid")).distinct()
+        parts = self._summary_parts(below)
+        touched = parts.join(ids, parts.user_id.eqNullSafe(ids._uid), "left_semi")
+        return self._newest_per_user(touched)
+
+    def compact(self, batch_id: int) -> None:
+        """Write the whole summary after ``batch_id`` as a new base; later reads start from it."""
+        self.summary(below=batch_id + 1).write.mode("overwrite").parquet(self.path("user_stats_full", f"batch_id={batch_id}"))
 
     def staging(self) -> DataFrame:
         return self.spark.read.schema(SUMMARY_SCHEMA).parquet(self.path("user_staging"))
@@ -237,8 +288,8 @@ class Warehouse:
         ).parquet(self.path("order_line_item_mapping", f"batch_id={batch_id}"))
         counts["order_line_item_mapping"] = int(obs_lines.get["n"])
 
-        before = self.summary(below=batch_id)
         staged = users.summarise(counted)
+        before = self.summary_of(staged, below=batch_id)
         obs_staging = Observation(f"staging_{batch_id}")
         users.existing_users_semi_join(staged, before).observe(
             obs_staging, F.count(F.lit(1)).alias("n")
