@@ -230,6 +230,24 @@ def user_stats_merge_literal(snapshot: DataFrame, staging: DataFrame) -> DataFra
     )
 
 
+def refresh_summary(snapshot: DataFrame) -> DataFrame:
+    """A stored summary as a load leaves it: missing totals as zero, day spans recomputed.
+
+    The same values ``user_stats_upsert`` gives a stored row with no new
+    orders, as a projection (no join).
+    """
+    zero_money = F.lit(0).cast(fx.MONEY)
+    return snapshot.select(
+        "user_id",
+        *fx.USER_ATTRS,
+        F.coalesce(F.col("total_orders"), F.lit(0)).cast("bigint").alias("total_orders"),
+        F.coalesce(F.col("total_spend"), zero_money).cast(fx.MONEY).alias("total_spend"),
+        "min_processed_at",
+        "max_processed_at",
+        fx.day_span("min_processed_at", "max_processed_at").alias("total_days"),
+    )
+
+
 def user_stats_upsert(snapshot: DataFrame, staged: DataFrame, keep_origin: bool = False) -> DataFrame:
     """Next summary snapshot: new buyers inserted, known ones merged, day spans refreshed.
 

@@ -193,7 +193,7 @@ class Warehouse:
             return empty
         # The earlier loader's summary, with the load's refresh applied to every row:
         # missing totals count as zero and day spans are recomputed from the bounds.
-        return users.user_stats_upsert(self.seed_summary.select(*empty.columns), empty)
+        return users.refresh_summary(self.seed_summary.select(*empty.columns))
 
     def _summary_parts(self, below: int | None) -> DataFrame:
         """The newest full snapshot below ``below`` (or the seed) and every later change, tagged with its batch."""
@@ -288,24 +288,30 @@ class Warehouse:
         ).parquet(self.path("order_line_item_mapping", f"batch_id={batch_id}"))
         counts["order_line_item_mapping"] = int(obs_lines.get["n"])
 
-        staged = users.summarise(counted)
-        before = self.summary_of(staged, below=batch_id)
-        obs_staging = Observation(f"staging_{batch_id}")
-        users.existing_users_semi_join(staged, before).observe(
-            obs_staging, F.count(F.lit(1)).alias("n")
-        ).write.mode("overwrite").parquet(self.path("user_staging"))
-        counts["user_staging"] = int(obs_staging.get["n"])
-
-        obs_stats = Observation(f"stats_{batch_id}")
-        merged = users.user_stats_upsert(before, staged, keep_origin=True)
-        merged.observe(
-            obs_stats,
-            F.count_if(~F.col("stored_row")).alias("inserted"),
-            F.count_if(F.col("stored_row") & F.col("staged_row")).alias("updated"),
-        ).drop("stored_row", "staged_row").write.mode("overwrite").parquet(self.path("user_stats", f"batch_id={batch_id}"))
-        m = obs_stats.get
-        counts["user_stats_inserted"] = int(m["inserted"])
-        counts["user_stats_updated"] = int(m["updated"])
+        # This batch's per-user aggregates and the previous rows of the same users are
+        # small (one row per touched user) and read twice, so they are kept for the batch.
+        staged = users.summarise(counted).persist()
+        before = self.summary_of(staged, below=batch_id).persist()
+        try:
+            obs_staging = Observation(f"staging_{batch_id}")
+            users.existing_users_semi_join(staged, before).observe(
+                obs_staging, F.count(F.lit(1)).alias("n")
+            ).write.mode("overwrite").parquet(self.path("user_staging"))
+            counts["user_staging"] = int(obs_staging.get["n"])
+
+            obs_stats = Observation(f"stats_{batch_id}")
+            merged = users.user_stats_upsert(before, staged, keep_origin=True)
+            merged.observe(
+                obs_stats,
+                F.count_if(~F.col("stored_row")).alias("inserted"),
+                F.count_if(F.col("stored_row") & F.col("staged_row")).alias("updated"),
+            ).drop("stored_row", "staged_row").write.mode("overwrite").parquet(self.path("user_stats", f"batch_id={batch_id}"))
+            m = obs_stats.get
+            counts["user_stats_inserted"] = int(m["inserted"])
+            counts["user_stats_updated"] = int(m["updated"])
+        finally:
+            staged.unpersist()
+            before.unpersist()
         return LoadReport(batch_id, True, None, counts)
 
 
