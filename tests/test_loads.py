@@ -212,3 +212,16 @@ def test_existing_key_scan_other_errors_fail(spark):
     spark.createDataFrame([("x",)], "v string").write.text(folder)
     with pytest.raises(Exception):
         cl.existing_key_scan(spark, folder).count()
+
+
+def test_folder_load_keeps_undeclared_fields(spark):
+    rows = [
+        ("in/2018-01-01.json", json.dumps({"orders": [dict(_order(1, 1, "2018-01-01T08:00:00Z", "1.00", []), source_name="web")]})),
+        ("in/sub/2018-01-02.json", json.dumps({"orders": [_order(2, 1, "2018-01-02T08:00:00Z", "2.00", [])]})),
+    ]
+    root = new_work_dir(spark, "fields")
+    loads.load_folder(spark, spark.createDataFrame(rows, "path string, body string"), root)
+    stored = spark.read.parquet(f"{root}/orders")
+    got = {r.order_id: (r.year_month, r.src) for r in stored.select(
+        "order_id", "year_month", F.try_variant_get("fields", "$.source_name", "string").alias("src")).collect()}
+    assert got == {1: ("2018_01", "web"), 2: ("2018_01", None)}

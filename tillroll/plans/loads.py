@@ -157,14 +157,23 @@ def publish_jdbc(df: DataFrame, url: str, table: str, properties: dict[str, str]
 def counted_document_orders(records: DataFrame, arrival: list[str]) -> DataFrame:
     """Each order id once: the earliest document by ``arrival``, the last position within it; typed."""
     key = F.struct(*[F.col(c) for c in arrival], (-F.col("order_pos")).alias("p"))
-    payload = F.struct(*[F.col(c) for c in records.columns if c not in ("id", "record")])
+    payload = F.struct(*[F.col(c) for c in records.columns if c != "id"])
     counted = records.where(F.col("id").isNotNull()).groupBy("id").agg(F.min_by(payload, key).alias("r")).select("id", "r.*")
-    return cleaning.with_order_values(counted)
+    # The month comes from the daily file's own name, wherever the file sits in its folder or archive.
+    return cleaning.with_order_values(counted).withColumn(
+        "year_month", fx.month_from_filename(documents.base_name("file_name"))
+    )
 
 
 def write_document_load(counted: DataFrame, root: str, arrival: list[str]) -> None:
-    """Orders by file month, one line item row per line, and the loaded orders' per-user summary."""
-    orders = wh.order_rows(counted).join(counted.select("order_id", *arrival, "file_name"), "order_id")
+    """Orders by file month, one line item row per line, and the loaded orders' per-user summary.
+
+    Orders keep, besides the declared columns, the whole record as a VARIANT
+    (``fields``), so fields the declared schema does not name are kept too.
+    """
+    orders = wh.order_rows(counted).join(
+        counted.select("order_id", *arrival, "file_name", F.col("record").alias("fields")), "order_id"
+    )
     orders.write.mode("overwrite").partitionBy("year_month").parquet(f"{root}/orders")
     lines = counted.select("order_id", F.posexplode("line_items").alias("item_pos", "li")).select(
         F.col("li.id").alias("line_item_id"),
