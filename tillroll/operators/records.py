@@ -221,6 +221,7 @@ def nth_order_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def month_from_filename_job(spark: SparkSession, folder: str) -> DataFrame:
+    """``YYYY_MM`` label of each distinct daily file name of the feed."""
     return file_months(tables.order_feed(spark, folder))
 
 

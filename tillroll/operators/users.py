@@ -71,11 +71,13 @@ def user_stats_build(feed: DataFrame) -> DataFrame:
 
 
 def user_total_orders(feed: DataFrame) -> DataFrame:
+    """Counted orders per buyer, cancelled and unconfirmed ones included."""
     c = cleaning.counted_orders(feed, ("batch_id", "entry_idx", "order_pos", "user_id", "total_price", "processed_at"))
     return c.groupBy("user_id").agg(F.count("*").alias("total_orders"))
 
 
 def user_total_spend(feed: DataFrame) -> DataFrame:
+    """Exact sum of each buyer's order totals, each rounded half up to cents."""
     c = cleaning.counted_orders(feed, ("batch_id", "entry_idx", "order_pos", "user_id", "total_price", "processed_at"))
     return c.groupBy("user_id").agg(F.sum("price").cast(fx.MONEY).alias("total_spend"))
 
@@ -87,12 +89,14 @@ def user_first_last_order(feed: DataFrame) -> DataFrame:
 
 
 def user_total_days(feed: DataFrame) -> DataFrame:
+    """Each buyer's active span: whole 24-hour periods from first to last order, plus one."""
     return user_first_last_order(feed).withColumn(
         "total_days", fx.day_span("min_processed_at", "max_processed_at")
     )
 
 
 def user_latest_attrs(feed: DataFrame) -> DataFrame:
+    """Each buyer's four contact attributes, all from the latest order (ties to the earliest arrival)."""
     return user_stats_build(feed).select("user_id", *fx.USER_ATTRS)
 
 
