@@ -13,7 +13,8 @@ from tillroll.tables import TABLE_NAMES, table_path
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
+    # A zone other than UTC, so every statement is checked to be zone-independent.
+    con.execute("SET TimeZone = 'America/New_York'")
     for name in TABLE_NAMES:
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{table_path(folder, name)}')")
     return con
@@ -57,7 +58,7 @@ def spark_rows(df):
 def assert_same(df, sql: str, folder: str, columns=None) -> int:
     """Assert the Spark DataFrame holds the same rows (as a multiset) as the SQL; return the count."""
     got = spark_rows(df)
-    want = duck(folder).execute(sql).to_arrow_table()
+    want = duck(folder).sql(sql).to_arrow_table()
     cols = list(columns or df.columns)
     assert set(cols) <= set(want.column_names), (cols, want.column_names)
     g, w = _rows(got, cols), _rows(want, cols)

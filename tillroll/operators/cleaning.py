@@ -385,7 +385,8 @@ SELECT line_item_id, order_id, variant_id, quantity, batch_id, entry_idx, order_
     AND NOT EXISTS (SELECT 1 FROM loaded_line_items s WHERE s.line_item_id = l.line_item_id))
 WHERE rn = 1"""
 
-STORED_ORDERS_DEDUP_SQL = """SELECT order_id, n_copies, updated_at, user_id, total_price, processed_at, year_month FROM (
+STORED_ORDERS_DEDUP_SQL = """SELECT order_id, n_copies, timezone('UTC', updated_at) AS updated_at, user_id, total_price,
+  timezone('UTC', processed_at) AS processed_at, year_month FROM (
   SELECT *, count(*) OVER (PARTITION BY order_id) AS n_copies,
     row_number() OVER (PARTITION BY order_id ORDER BY updated_at DESC NULLS LAST, user_id DESC NULLS LAST,
       email DESC NULLS LAST, number DESC NULLS LAST, order_number DESC NULLS LAST, checkout_id DESC NULLS LAST,

@@ -269,7 +269,8 @@ def timestamp_format_job(spark: SparkSession, folder: str) -> DataFrame:
 
 MONTHLY_DISTINCT_USERS_SQL = """SELECT year_month, count(DISTINCT user_id) AS n_users FROM loaded_orders GROUP BY year_month"""
 
-CANCELLED_AT_COUNTS_SQL = """SELECT cancelled_at, count(DISTINCT order_id) AS n_orders FROM loaded_orders GROUP BY cancelled_at"""
+CANCELLED_AT_COUNTS_SQL = """SELECT timezone('UTC', cancelled_at) AS cancelled_at, count(DISTINCT order_id) AS n_orders
+FROM loaded_orders GROUP BY cancelled_at"""
 
 TOTAL_DAYS_HISTOGRAM_SQL = """SELECT total_days, count(*) AS n_users FROM user_snapshot GROUP BY total_days"""
 
@@ -344,8 +345,8 @@ r AS (SELECT *, sum(st) OVER (PARTITION BY batch_id ORDER BY entry_idx ROWS BETW
 SELECT batch_id, CAST(run_no AS INTEGER) AS run_no, min(year_month) AS year_month, count(*) AS n_files
 FROM r GROUP BY batch_id, run_no"""
 
-TIMESTAMP_FORMAT_SQL = """SELECT order_id, strftime(processed_at::TIMESTAMP, '%Y-%m-%d %H:%M:%S') || '+0000' AS processed_at_text,
-  strftime(cancelled_at::TIMESTAMP, '%Y-%m-%d %H:%M:%S') || '+0000' AS cancelled_at_text FROM loaded_orders"""
+TIMESTAMP_FORMAT_SQL = """SELECT order_id, strftime(timezone('UTC', processed_at), '%Y-%m-%d %H:%M:%S') || '+0000' AS processed_at_text,
+  strftime(timezone('UTC', cancelled_at), '%Y-%m-%d %H:%M:%S') || '+0000' AS cancelled_at_text FROM loaded_orders"""
 
 LATE_ARRIVAL_ORDERS_SQL = f"""WITH {rs.COUNTED_ORDERS}
 SELECT * FROM (

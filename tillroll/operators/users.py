@@ -405,22 +405,22 @@ SELECT t.user_id,
        THEN s.phone ELSE t.phone END AS phone,
   coalesce(t.total_orders, 0) + coalesce(s.total_orders, 0) AS total_orders,
   CAST(coalesce(t.total_spend, 0) + coalesce(s.total_spend, 0) AS DECIMAL(18,2)) AS total_spend,
-  least(t.min_processed_at::TIMESTAMP, s.min_processed_at) AS min_processed_at,
-  greatest(t.max_processed_at::TIMESTAMP, s.max_processed_at) AS max_processed_at,
-  {rs.day_span('least(t.min_processed_at::TIMESTAMP, s.min_processed_at)', 'greatest(t.max_processed_at::TIMESTAMP, s.max_processed_at)')} AS total_days
+  least(timezone('UTC', t.min_processed_at), s.min_processed_at) AS min_processed_at,
+  greatest(timezone('UTC', t.max_processed_at), s.max_processed_at) AS max_processed_at,
+  {rs.day_span("least(timezone('UTC', t.min_processed_at), s.min_processed_at)", "greatest(timezone('UTC', t.max_processed_at), s.max_processed_at)")} AS total_days
 FROM user_snapshot t LEFT JOIN staged s ON t.user_id IS NOT DISTINCT FROM s.user_id"""
 
 USER_STATS_MERGE_LITERAL_SQL = f"""{_STAGED},
 m AS (
   SELECT t.user_id, s.user_id IS NOT NULL AS matched,
-    s.max_processed_at > t.max_processed_at::TIMESTAMP AS newer,
-    s.min_processed_at < t.min_processed_at::TIMESTAMP AS earlier,
+    s.max_processed_at > timezone('UTC', t.max_processed_at) AS newer,
+    s.min_processed_at < timezone('UTC', t.min_processed_at) AS earlier,
     t.customer_locale AS t_locale, s.customer_locale AS s_locale,
     t.buyer_accepts_marketing AS t_bam, s.buyer_accepts_marketing AS s_bam,
     t.contact_email AS t_email, s.contact_email AS s_email, t.phone AS t_phone, s.phone AS s_phone,
     t.total_orders AS t_orders, s.total_orders AS s_orders, t.total_spend AS t_spend, s.total_spend AS s_spend,
-    t.min_processed_at::TIMESTAMP AS t_min, s.min_processed_at AS s_min,
-    t.max_processed_at::TIMESTAMP AS t_max, s.max_processed_at AS s_max
+    timezone('UTC', t.min_processed_at) AS t_min, s.min_processed_at AS s_min,
+    timezone('UTC', t.max_processed_at) AS t_max, s.max_processed_at AS s_max
   FROM user_snapshot t LEFT JOIN staged s ON t.user_id = s.user_id),
 r AS (
   SELECT user_id,
@@ -439,14 +439,14 @@ USER_STATS_UPSERT_SQL = f"""{_STAGED},
 j AS (
   SELECT coalesce(t.user_id, s.user_id) AS user_id,
     s.total_orders IS NOT NULL AND (t.total_orders IS NULL OR t.max_processed_at IS NULL
-      OR s.max_processed_at > t.max_processed_at::TIMESTAMP) AS take_staged,
+      OR s.max_processed_at > timezone('UTC', t.max_processed_at)) AS take_staged,
     t.customer_locale AS t_locale, s.customer_locale AS s_locale,
     t.buyer_accepts_marketing AS t_bam, s.buyer_accepts_marketing AS s_bam,
     t.contact_email AS t_email, s.contact_email AS s_email, t.phone AS t_phone, s.phone AS s_phone,
     coalesce(t.total_orders, 0) + coalesce(s.total_orders, 0) AS total_orders,
     CAST(coalesce(t.total_spend, 0) + coalesce(s.total_spend, 0) AS DECIMAL(18,2)) AS total_spend,
-    least(t.min_processed_at::TIMESTAMP, s.min_processed_at) AS min_processed_at,
-    greatest(t.max_processed_at::TIMESTAMP, s.max_processed_at) AS max_processed_at
+    least(timezone('UTC', t.min_processed_at), s.min_processed_at) AS min_processed_at,
+    greatest(timezone('UTC', t.max_processed_at), s.max_processed_at) AS max_processed_at
   FROM user_snapshot t FULL OUTER JOIN staged s ON t.user_id IS NOT DISTINCT FROM s.user_id)
 SELECT user_id,
   CASE WHEN take_staged THEN s_locale ELSE t_locale END AS customer_locale,

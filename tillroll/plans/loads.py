@@ -307,7 +307,7 @@ SELECT {rs.month_label('file_name')} AS year_month, count(*) AS n_orders, count(
 FROM counted GROUP BY 1"""
 
 ORDERS_APPEND_WRITE_SQL = f"""WITH {rs.NEW_COUNTED_ORDERS}
-SELECT order_id, user_id, total_price, processed_at::TIMESTAMP AS processed_at, line_item_total, year_month
+SELECT order_id, user_id, total_price, timezone('UTC', processed_at) AS processed_at, line_item_total, year_month
 FROM loaded_orders
 UNION ALL
 SELECT id, user_id, price, processed_utc, CAST(len(line_items) AS BIGINT), {rs.month_label('file_name')}
