@@ -13,24 +13,24 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC rendering of instants, adaptive execution
-# (coalescing small shuffles and splitting skewed join partitions at run time),
-# and a RocksDB state store, since stream state (seen order ids, per-user
-# totals) never expires and must not live on the JVM heap.
+# (coalescing small shuffles and splitting skewed join partitions at run time).
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
     "spark.ui.enabled": "false",
 }
 
 # Starting points for a large cluster, on top of RECOMMENDED_CONF: enough shuffle
 # partitions for ~128 MB each at the largest stage (adaptive execution coalesces
-# the small ones), 128 MB scan splits, and skew splitting above 256 MB.
+# the small ones), 128 MB scan splits, skew splitting above 256 MB, and a RocksDB
+# state store, since stream state (seen order ids, per-user totals) never
+# expires and must not live on the JVM heap.
 CLUSTER_CONF = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.sql.shuffle.partitions": "20000",
     "spark.sql.files.maxPartitionBytes": "134217728",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "134217728",
