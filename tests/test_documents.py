@@ -220,3 +220,32 @@ def test_zip_archive_scan_against_zipfile(spark, folder):
     assert got == sorted(want)
     reported = {r.archive_name for r in archives.unopenable_archives(archives.archive_members(df)).collect()}
     assert reported == bad and "made/cut-short.zip" in bad
+
+
+def test_read_folder_round_trip(spark, tmp_path):
+    """Files written to a folder tree come back as (path, body) rows and scan like the listing."""
+    for path, body in ODD_FILES:
+        target = tmp_path / path
+        target.parent.mkdir(parents=True, exist_ok=True)
+        target.write_text(body, encoding="utf-8")
+    df = documents.read_folder(spark, str(tmp_path))
+    got = {r.path.split(str(tmp_path), 1)[1].lstrip("/"): r.body for r in df.collect()}
+    # Spark's listing skips names starting with "_" or ".", such as __MACOSX folders.
+    listed = {p: b for p, b in ODD_FILES if not any(seg.startswith(("_", ".")) for seg in p.split("/"))}
+    assert got == listed
+    names = {r.file_name for r in documents.json_directory_scan(df).collect()}
+    assert names == {p.split("/")[-1] for p, _ in ODD_FILES if _is_daily(p)}
+
+
+def test_read_archives_round_trip(spark, tmp_path):
+    good = _zip([("2017-11-01.json", b'{"orders": [{"id": 1}]}'), ("data/", b"")])
+    (tmp_path / "a").mkdir()
+    (tmp_path / "a" / "first.zip").write_bytes(good)
+    (tmp_path / "a" / "broken.zip").write_bytes(good[:30])
+    (tmp_path / "a" / "notes.txt").write_text("not an archive")
+    members = archives.archive_members(archives.read_archives(spark, str(tmp_path)))
+    rows = members.collect()
+    opened = sorted((r.archive_name.split("/")[-1], r.entry_name) for r in rows if r.entry_idx is not None)
+    failed = sorted(r.archive_name.split("/")[-1] for r in rows if r.entry_idx is None)
+    assert opened == [("first.zip", "2017-11-01.json"), ("first.zip", "data/")]
+    assert failed == ["broken.zip"]
