@@ -79,13 +79,18 @@ def work_root(spark: SparkSession) -> str:
     shared folder.
     """
     try:
-        return checkpoint_dir(spark)
+        root = checkpoint_dir(spark)
     except RuntimeError:
         if not spark.sparkContext.master.startswith("local"):
             raise
         import tempfile
 
         return ensure_checkpoint_dir(spark, tempfile.mkdtemp(prefix="tillroll-"))
+    if not spark.sparkContext.getCheckpointDir():
+        # Named in the configuration but not applied to the context: apply it, so
+        # DataFrame.checkpoint() writes to the same shared folder.
+        spark.sparkContext.setCheckpointDir(root)
+    return root
 
 
 def new_work_dir(spark: SparkSession, job: str) -> str:
