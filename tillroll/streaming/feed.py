@@ -5,12 +5,12 @@ each micro-batch sees whole files in arrival order. Progress and state live
 in checkpoint folders, so a stopped job resumes where it stopped.
 
 Picking *which* record of an order id counts depends on arrival order, which
-``dropDuplicates`` does not honour inside a micro-batch. ``first_arrivals``
-therefore keys a small Python state function by order id
-(``applyInPandasWithState``): it sorts the id's rows of the micro-batch by
-arrival and emits the first one only if the id was never seen before. Its
-output goes to a file sink, which commits each micro-batch exactly once, and
-aggregations downstream read that folder as their own stream.
+``dropDuplicates`` alone does not honour inside a micro-batch.
+``first_arrivals_native`` first keeps each id's earliest record within the
+micro-batch (a vectorised pandas step per partition), after which Spark's own
+``dropDuplicates`` state decides across micro-batches. Duplicate alerts need
+the first arrival's position, so ``repeat_arrivals`` keeps it in a small keyed
+Python state (``applyInPandasWithState``).
 """
 
 from __future__ import annotations
@@ -49,29 +49,31 @@ def run_to_end(query: StreamingQuery) -> None:
         raise query.exception()
 
 
-def _first_arrival_fn(order: Sequence[str]):
-    def first(key, frames: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+def _keep_first_fn(key: str, order: Sequence[str]):
+    def keep_first(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         parts = list(frames)
-        if state.exists:
+        if not parts:
             return
-        state.update((True,))
-        rows = parts[0] if len(parts) == 1 else pd.concat(parts, ignore_index=True)
-        if len(rows) > 1:
-            rows = rows.sort_values(list(order), kind="mergesort")
-        yield rows.head(1)
+        rows = pd.concat(parts, ignore_index=True)
+        rows = rows.sort_values([key, *order], kind="mergesort").drop_duplicates(subset=[key], keep="first")
+        yield rows
 
-    return first
+    return keep_first
 
 
-def first_arrivals(records: DataFrame, key: str = "id", order: Sequence[str] = ARRIVAL) -> DataFrame:
-    """Per ``key``, only its first record by ``order`` over the whole stream (state kept without expiry)."""
-    return records.groupBy(key).applyInPandasWithState(
-        _first_arrival_fn(order),
-        outputStructType=records.schema,
-        stateStructType="seen boolean",
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.NoTimeout,
-    )
+def first_arrivals_native(records: DataFrame, key: str = "id", order: Sequence[str] = ARRIVAL) -> DataFrame:
+    """Per ``key``, only its first record by ``order`` over the whole stream, with Spark's own state.
+
+    Within a micro-batch, records are hash-partitioned by ``key`` and each
+    partition keeps every key's first record with one vectorised pandas sort
+    (stateless ``mapInPandas``). A key then occurs at most once per
+    micro-batch, so ``dropDuplicates`` (state kept in the JVM state store,
+    without expiry) drops exactly the keys seen in earlier micro-batches and
+    the choice never depends on row order. Unlike a keyed Python state
+    function, there is no Python call per key.
+    """
+    once_per_batch = records.repartition(key).mapInPandas(_keep_first_fn(key, order), records.schema)
+    return once_per_batch.dropDuplicates([key])
 
 
 def _repeat_fn(order: Sequence[str], first_cols: Sequence[str]):

@@ -20,7 +20,7 @@ from tillroll.session import new_work_dir
 from tillroll.streaming.feed import (
     changelog_writer,
     feed_stream,
-    first_arrivals,
+    first_arrivals_native,
     latest_per_key,
     repeat_arrivals,
     run_to_end,
@@ -33,62 +33,47 @@ def _stream(spark: SparkSession, landing: str, pattern: str, max_files: int | No
     return feed_stream(spark, landing, pattern, max_files)
 
 
-def counted_order_stream(spark: SparkSession, landing: str, root: str, pattern: str = "*.parquet", max_files: int | None = None) -> None:
-    """Valid records, each order id once with its first arrival, to the exactly-once sink ``root/counted``.
-
-    Invalid records are dropped one by one; how many each micro-batch dropped is
-    observed on the stream itself (no second read of the input) and recorded in
-    ``root/dropped/batch=N``.
-    """
-    s = _stream(spark, landing, pattern, max_files)
-    observed = s.observe("dropped", F.count_if(~fx.is_valid_order()).alias("n_dropped"))
-    valid = observed.where(fx.is_valid_order()).select(*_STATE_INPUT)
-    q = (
-        first_arrivals(valid)
-        .writeStream.format("parquet")
-        .option("path", f"{root}/counted")
-        .option("checkpointLocation", f"{root}/_checkpoints/counted")
-        .trigger(availableNow=True)
-        .start()
-    )
-    run_to_end(q)
-    rows = [
-        (p["batchId"], int(p["observedMetrics"]["dropped"]["n_dropped"]))
-        for p in q.recentProgress
-        if p.get("observedMetrics", {}).get("dropped") is not None
-    ]
-    for batch, n in rows:
-        spark.createDataFrame([(batch, n)], "micro_batch bigint, n_dropped bigint").write.mode("overwrite").parquet(
-            f"{root}/dropped/batch={batch}"
-        )
-
-
 def dropped_records(spark: SparkSession, root: str) -> int:
-    """Invalid records dropped so far by the counted-order stream under ``root``."""
+    """Invalid records dropped so far by the streams under ``root``; zero before any micro-batch."""
+    from pyspark.errors import AnalysisException
+
     try:
-        return int(spark.read.parquet(f"{root}/dropped").agg(F.sum("n_dropped")).first()[0] or 0)
-    except Exception:
+        counts = spark.read.schema("micro_batch bigint, n_dropped bigint").parquet(f"{root}/dropped")
+        return int(counts.agg(F.sum("n_dropped")).first()[0] or 0)
+    except AnalysisException as e:
+        if "PATH_NOT_FOUND" not in (e.getCondition() or ""):
+            raise
         return 0
 
 
-def _counted_schema(spark: SparkSession, landing: str, pattern: str):
-    s = spark.read.option("pathGlobFilter", pattern).option("recursiveFileLookup", True).parquet(landing).select(*_STATE_INPUT)
-    return s.schema
+def _record_dropped(spark: SparkSession, root: str, query) -> None:
+    """Write the invalid records each micro-batch dropped (an observed metric) to ``root/dropped/batch=N``."""
+    for p in query.recentProgress:
+        metric = p.get("observedMetrics", {}).get("dropped")
+        if metric is not None:
+            spark.createDataFrame(
+                [(p["batchId"], int(metric["n_dropped"]))], "micro_batch bigint, n_dropped bigint"
+            ).write.mode("overwrite").parquet(f"{root}/dropped/batch={p['batchId']}")
+
+
+def _counted_stream(spark: SparkSession, landing: str, pattern: str, max_files: int | None) -> DataFrame:
+    """Valid records, each order id once with its first arrival, typed; invalid ones counted as dropped."""
+    s = _stream(spark, landing, pattern, max_files)
+    observed = s.observe("dropped", F.count_if(~fx.is_valid_order()).alias("n_dropped"))
+    valid = observed.where(fx.is_valid_order()).select(*_STATE_INPUT)
+    firsts = first_arrivals_native(valid)
+    return firsts.withColumn("processed_utc", fx.to_utc("processed_at")).withColumn("price", fx.to_money("total_price"))
 
 
 def running_user_state(spark: SparkSession, landing: str, root: str, pattern: str = "*.parquet", max_files: int | None = None) -> DataFrame:
     """Per-user running totals, first/last order and latest contact details; no lateness limit.
 
-    Two queries: valid records reduced to each order id's first arrival
-    (``root/counted``, with the dropped invalid records counted per micro-batch
-    in ``root/dropped``), and those aggregated per user in update mode; every
-    micro-batch's updated users go to ``root/updates/epoch=N``. The final state
-    is each user's newest row.
+    One query: valid records reduced to each order id's first arrival, then
+    aggregated per user in update mode; every micro-batch's updated users go to
+    ``root/updates/epoch=N`` and the invalid records it dropped to
+    ``root/dropped``. The final state is each user's newest row.
     """
-    counted_order_stream(spark, landing, root, pattern, max_files)
-
-    counted = spark.readStream.schema(_counted_schema(spark, landing, pattern)).parquet(f"{root}/counted")
-    typed = counted.withColumn("processed_utc", fx.to_utc("processed_at")).withColumn("price", fx.to_money("total_price"))
+    typed = _counted_stream(spark, landing, pattern, max_files)
     attrs = F.struct(*[F.col(c) for c in fx.USER_ATTRS])
     state = typed.groupBy("user_id").agg(
         F.min_by(attrs, users.latest_first()).alias("a"),
@@ -105,6 +90,7 @@ def running_user_state(spark: SparkSession, landing: str, root: str, pattern: st
         .start()
     )
     run_to_end(q)
+    _record_dropped(spark, root, q)
     latest = latest_per_key(spark.read.parquet(f"{root}/updates"), ["user_id"])
     return latest.select(
         "user_id",
@@ -119,10 +105,9 @@ def running_user_state(spark: SparkSession, landing: str, root: str, pattern: st
 
 def stream_daily_revenue(spark: SparkSession, landing: str, root: str, pattern: str = "*.parquet", max_files: int | None = None) -> DataFrame:
     """Orders and revenue per UTC day, each order once with its first counting arrival; late orders re-emit their day."""
-    counted_order_stream(spark, landing, root, pattern, max_files)
-    counted = spark.readStream.schema(_counted_schema(spark, landing, pattern)).parquet(f"{root}/counted")
-    daily = counted.groupBy(fx.utc_date(fx.to_utc("processed_at")).alias("order_date")).agg(
-        F.count("*").alias("n_orders"), F.sum(fx.to_money("total_price")).cast(fx.MONEY).alias("revenue")
+    typed = _counted_stream(spark, landing, pattern, max_files)
+    daily = typed.groupBy(fx.utc_date("processed_utc").alias("order_date")).agg(
+        F.count("*").alias("n_orders"), F.sum("price").cast(fx.MONEY).alias("revenue")
     )
     q = (
         daily.writeStream.outputMode("update")
@@ -132,6 +117,7 @@ def stream_daily_revenue(spark: SparkSession, landing: str, root: str, pattern:
         .start()
     )
     run_to_end(q)
+    _record_dropped(spark, root, q)
     return latest_per_key(spark.read.parquet(f"{root}/updates"), ["order_date"])
 
 
