@@ -77,8 +77,10 @@ def _pairs(items: Column) -> Column:
 
 def variant_pair_counts(feed: DataFrame, min_orders: int = 5) -> DataFrame:
     """Unordered pairs of different variants bought together in at least ``min_orders`` orders."""
-    b = baskets(feed)
-    single = b.select("order_id", F.explode("items").alias("variant_id"))
+    work_root(feed.sparkSession)
+    # Distinct (order, variant) pairs, materialised once: both the frequency count and
+    # the pruning join below read them, and the de-duplication behind them runs once.
+    single = baskets(feed).select("order_id", F.explode("items").alias("variant_id")).checkpoint()
     frequent = single.groupBy("variant_id").count().where(F.col("count") >= min_orders).select("variant_id")
     kept = (
         single.join(frequent, "variant_id", "left_semi")

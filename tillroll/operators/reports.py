@@ -72,24 +72,24 @@ def local_hour_profile(feed: DataFrame) -> DataFrame:
 def customer_cohort_retention(feed: DataFrame) -> DataFrame:
     """Buyers grouped by the UTC month of their first order, active per later month.
 
-    Orders are first reduced to distinct (user, month) pairs, so the hot
-    account contributes a few dozen rows to the join rather than all its orders.
+    Orders are first reduced to distinct (user, month) pairs, so even the
+    wholesale account has only a few dozen rows; each user's cohort is the
+    smallest of their months (a window over those few rows). Every buyer is
+    active in their cohort month, so the cohort size is the offset-0 count.
     """
     c = cleaning.counted_orders(feed, _BASIC).where(F.col("user_id").isNotNull())
     month_index = F.year(fx.utc_date("processed_utc")) * 12 + F.month(fx.utc_date("processed_utc")) - 1
     user_months = c.select("user_id", month_index.alias("m")).distinct()
-    cohorts = user_months.groupBy("user_id").agg(F.min("m").alias("cohort"))
-    sizes = cohorts.groupBy("cohort").agg(F.count("*").alias("cohort_size"))
-    active = (
-        user_months.join(cohorts, "user_id")
-        .groupBy("cohort", (F.col("m") - F.col("cohort")).alias("month_offset"))
-        .agg(F.count("*").alias("n_active"))
+    with_cohort = user_months.withColumn("cohort", F.min("m").over(Window.partitionBy("user_id")))
+    active = with_cohort.groupBy("cohort", (F.col("m") - F.col("cohort")).alias("month_offset")).agg(
+        F.count("*").alias("n_active")
     )
+    size = F.sum(F.when(F.col("month_offset") == 0, F.col("n_active"))).over(Window.partitionBy("cohort"))
     label = F.format_string("%04d-%02d", F.floor(F.col("cohort") / 12).cast("int"), (F.col("cohort") % 12 + 1).cast("int"))
-    return active.join(sizes, "cohort").select(
+    return active.withColumn("cohort_size", size).select(
         label.alias("cohort_month"),
         F.col("month_offset").cast("int"),
-        "cohort_size",
+        F.col("cohort_size").cast("bigint"),
         "n_active",
         (F.col("n_active") / F.col("cohort_size")).cast("double").alias("retention"),
     )

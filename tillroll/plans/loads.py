@@ -15,7 +15,7 @@ from tillroll.functions import orders as fx
 from tillroll.functions import sql_statements as rs
 from tillroll.operators import cleaning, users
 from tillroll.plans import warehouse as wh
-from tillroll.session import new_work_dir
+from tillroll.session import new_work_dir, work_root
 from tillroll.sources import archives, documents
 
 
@@ -211,11 +211,13 @@ def load_archives(spark: SparkSession, archive_rows: DataFrame, root: str) -> Da
     Python unzip never reruns; rejected archives and the reason go to
     ``rejected/``, files loaded per month to ``files_per_month/``.
     """
+    work_root(spark)
     members_path = f"{root}/_members"
     archives.archive_members(archive_rows).write.mode("overwrite").parquet(members_path)
     members = spark.read.parquet(members_path)
 
-    daily = documents.parse_documents(archives.daily_members(members))
+    # Parsed once: the records, the unreadable members and the loaded-files report all read it.
+    daily = documents.parse_documents(archives.daily_members(members)).drop("body").checkpoint()
     records = documents.typed_orders(
         documents.explode_orders(daily.where("readable"), "archive_name", "entry_idx", "path")
     )
@@ -252,7 +254,8 @@ def archive_order_load(spark: SparkSession, folder: str) -> DataFrame:
 
 def load_folder(spark: SparkSession, files: DataFrame, root: str) -> DataFrame:
     """Load loose daily files in path order; quarantine a file whole when unreadable or invalid."""
-    daily = documents.parse_documents(files.where(documents.is_daily_file("path")))
+    work_root(spark)
+    daily = documents.parse_documents(files.where(documents.is_daily_file("path"))).drop("body").checkpoint()
     records = documents.typed_orders(documents.explode_orders(daily.where("readable"), "path"))
     unreadable = daily.where(~F.col("readable")).select("path", F.lit("unreadable document").alias("reason"))
     invalid = records.where(~fx.is_valid_order()).select("path", F.lit("invalid order record").alias("reason"))
