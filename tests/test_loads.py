@@ -225,3 +225,22 @@ def test_folder_load_keeps_undeclared_fields(spark):
     got = {r.order_id: (r.year_month, r.src) for r in stored.select(
         "order_id", "year_month", F.try_variant_get("fields", "$.source_name", "string").alias("src")).collect()}
     assert got == {1: ("2018_01", "web"), 2: ("2018_01", None)}
+
+
+def test_set_based_load_equals_batch_by_batch(spark, folder):
+    """Catching up on all batches at once leaves the same tables as loading them one by one."""
+    feed = tables.order_feed(spark, folder)
+    one_by_one = loads.seeded_warehouse(spark, folder, new_work_dir(spark, "one-by-one"))
+    at_once = loads.seeded_warehouse(spark, folder, new_work_dir(spark, "at-once"))
+    reports = loads.incremental_load(one_by_one, feed)
+    accepted = wh.load_batches(at_once, feed)
+    assert accepted == [r.batch_id for r in reports if r.accepted]
+    for read in (lambda s: s.summary(), lambda s: s.orders(), lambda s: s.lines()):
+        a, b = read(one_by_one), read(at_once)
+        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+    for b in accepted:
+        x, y = one_by_one.summary(below=b + 1), at_once.summary(below=b + 1)
+        assert x.exceptAll(y).count() == 0 and y.exceptAll(x).count() == 0
+    if accepted:
+        a, b = one_by_one.staging(), at_once.staging()
+        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0

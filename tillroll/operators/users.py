@@ -252,13 +252,16 @@ def refresh_summary(snapshot: DataFrame) -> DataFrame:
     )
 
 
-def user_stats_upsert(snapshot: DataFrame, staged: DataFrame, keep_origin: bool = False) -> DataFrame:
+def user_stats_upsert(
+    snapshot: DataFrame, staged: DataFrame, keep_origin: bool = False, carry: tuple[str, ...] = ()
+) -> DataFrame:
     """Next summary snapshot: new buyers inserted, known ones merged, day spans refreshed.
 
     One full outer join on the null-safe user id; equal to the anti-join
     insert plus the documented merge. With ``keep_origin`` the result also
     says whether each row had a stored row (``stored_row``) and a staged one
-    (``staged_row``), which is how a load counts inserts and updates.
+    (``staged_row``), which is how a load counts inserts and updates; ``carry``
+    names staged columns passed through (such as the batch of each staged row).
     """
     t, s = snapshot.alias("t"), staged.alias("s")
     joined = t.join(s, F.col("t.user_id").eqNullSafe(F.col("s.user_id")), "full_outer")
@@ -267,7 +270,7 @@ def user_stats_upsert(snapshot: DataFrame, staged: DataFrame, keep_origin: bool
     take_staged = has_staged & (
         ~has_stored | F.col("t.max_processed_at").isNull() | (F.col("s.max_processed_at") > F.col("t.max_processed_at"))
     )
-    cols = _merged_columns("t", "s", F.coalesce(take_staged, F.lit(False)))
+    cols = _merged_columns("t", "s", F.coalesce(take_staged, F.lit(False))) + [F.col(f"s.{c}").alias(c) for c in carry]
     if keep_origin:
         cols += [has_stored.alias("stored_row"), has_staged.alias("staged_row")]
     return joined.select(*cols)

@@ -43,12 +43,30 @@ def incremental_load(store: wh.Warehouse, feed: DataFrame) -> list[wh.LoadReport
     return reports
 
 
+def written_per_batch(store: wh.Warehouse) -> DataFrame:
+    """Rows each loaded batch wrote per table, from the stored tables' batch partitions."""
+    parts = []
+    for table in ("orders", "order_line_item_mapping", "user_stats"):
+        if store._batches(table):
+            rows = store.spark.read.option("basePath", store.path(table)).parquet(store.path(table))
+            parts.append(rows.groupBy("batch_id").count().select("batch_id", F.lit(table).alias("table_name"), F.col("count").alias("n_rows")))
+    out = store.spark.createDataFrame([], "batch_id bigint, table_name string, n_rows bigint")
+    for p in parts:
+        out = out.unionByName(p.select(F.col("batch_id").cast("bigint"), "table_name", "n_rows"))
+    return out
+
+
 def incremental_order_load(spark: SparkSession, folder: str) -> DataFrame:
-    """Load all feed batches into fresh stored tables and return the final per-user summary."""
+    """Load all feed batches, in batch order, into fresh stored tables; return the final per-user summary.
+
+    All batches are caught up in one set of jobs (``warehouse.load_batches``),
+    which leaves the same tables as loading them one by one; rows written per
+    batch and table go to ``_reports``.
+    """
     root = new_work_dir(spark, "incremental_order_load")
     store = seeded_warehouse(spark, folder, root)
-    reports = incremental_load(store, tables.order_feed(spark, folder))
-    wh.report_frame(spark, reports).write.mode("overwrite").parquet(store.path("_reports"))
+    wh.load_batches(store, tables.order_feed(spark, folder))
+    written_per_batch(store).write.mode("overwrite").parquet(store.path("_reports"))
     return store.summary()
 
 

@@ -33,6 +33,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
+from pyspark.sql.window import Window
 
 from tillroll.functions import orders as fx
 from tillroll.operators import cleaning, users
@@ -67,9 +68,10 @@ LOAD_COLUMNS = (
 )
 
 
-def order_rows(counted: DataFrame) -> DataFrame:
+def order_rows(counted: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Stored order rows of typed counted orders: money as decimals, times in UTC, the line count."""
     return counted.select(
+        *carry,
         "order_id", "user_id", "email", "number", "order_number", "checkout_id",
         *[fx.to_money(c).alias(c) for c in fx.MONEY_FIELDS],
         "confirmed",
@@ -97,13 +99,14 @@ def line_rows(counted: DataFrame) -> DataFrame:
     )
 
 
-def first_line_per_id(lines: DataFrame) -> DataFrame:
+def first_line_per_id(lines: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """One row per line id: earliest file, last order position, last line position."""
     key = F.struct(F.col("batch_id"), F.col("entry_idx"), -F.col("order_pos"), -F.col("item_pos"))
+    payload = F.struct(*[F.col(c) for c in (*LINE_COLUMNS[1:], *carry)])
     return (
         lines.where(F.col("line_item_id").isNotNull())
         .groupBy("line_item_id")
-        .agg(F.min_by(F.struct(*[F.col(c) for c in LINE_COLUMNS if c != "line_item_id"]), key).alias("r"))
+        .agg(F.min_by(payload, key).alias("r"))
         .select("line_item_id", "r.*")
     )
 
@@ -320,3 +323,103 @@ def report_frame(spark: SparkSession, reports: list[LoadReport]) -> DataFrame:
     rows = [(r.batch_id, k, v) for r in reports for k, v in r.counts.items()]
     return spark.createDataFrame(rows, "batch_id bigint, table_name string, n_rows bigint")
 
+
+
+
+def _mark_done(spark: SparkSession, folder: str) -> None:
+    """Create the ``_SUCCESS`` marker that tells readers a batch folder is complete."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(folder, "_SUCCESS")
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs.create(p, True).close()
+
+
+def load_batches(store: Warehouse, feed: DataFrame) -> list[int]:
+    """Load every batch of ``feed`` in one set of jobs; the tables equal loading them one by one.
+
+    For catching up on many batches (first loads, backfills). Batches are
+    validated in one aggregate (a batch with any invalid record is rejected
+    whole), orders are de-duplicated across all accepted batches at once (the
+    earliest file wins, as it would batch by batch), and each table is written
+    in one job partitioned by ``batch_id``. The summary rows each batch leaves
+    are a running merge per user over the batches in order, which equals
+    merging batch by batch because the merge is associative; the window holds
+    at most one row per user and batch, so even the busiest account stays
+    small. Rerunning rewrites the same batch folders. Returns the accepted ids.
+    """
+    spark = store.spark
+    checks = feed.groupBy("batch_id").agg(F.count_if(~fx.is_valid_order()).alias("n_invalid")).collect()
+    accepted = sorted(r.batch_id for r in checks if r.n_invalid == 0)
+    for r in checks:
+        if r.n_invalid:
+            spark.createDataFrame(
+                [(r.batch_id, f"{r.n_invalid} invalid records")], "batch_id bigint, reason string"
+            ).write.mode("overwrite").parquet(store.path("rejected", f"batch_id={r.batch_id}"))
+    if not accepted:
+        return []
+    first, last = accepted[0], accepted[-1]
+    dynamic = {"partitionOverwriteMode": "dynamic"}
+
+    # Counted orders of all accepted batches, written once as the work table.
+    work = store.path("_batches")
+    counted = cleaning.counted_orders(feed.where(F.col("batch_id").isin(accepted)), LOAD_COLUMNS, store.order_ids(below=first))
+    counted.write.mode("overwrite").options(**dynamic).partitionBy("batch_id").parquet(work)
+    counted = (
+        spark.read.option("basePath", work)
+        .parquet(*[f"{work}/batch_id={b}" for b in accepted])
+        .withColumn("batch_id", F.col("batch_id").cast("bigint"))
+    )
+
+    order_rows(counted, ("batch_id",)).write.mode("overwrite").options(**dynamic).partitionBy(
+        "batch_id", "year_month"
+    ).parquet(store.path("orders"))
+
+    fresh = cleaning.drop_known(
+        first_line_per_id(line_rows(counted), ("batch_id",)), "line_item_id", store.line_ids(below=first)
+    )
+    fresh.select(*LINE_COLUMNS, "batch_id").write.mode("overwrite").options(**dynamic).partitionBy("batch_id").parquet(
+        store.path("order_line_item_mapping")
+    )
+
+    # Per user and batch, then a running merge over each user's batches in order.
+    attrs = F.struct(*[F.col(c) for c in fx.USER_ATTRS])
+    per_batch = counted.groupBy("user_id", "batch_id").agg(
+        F.min_by(attrs, users.latest_first()).alias("a"),
+        F.count("*").alias("n"),
+        F.sum("price").cast(fx.MONEY).alias("spend"),
+        F.min("processed_utc").alias("lo"),
+        F.max("processed_utc").alias("hi"),
+    )
+    w = Window.partitionBy("user_id").orderBy("batch_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    latest = F.min_by("a", F.struct((-F.unix_micros("hi")).alias("t"), F.col("batch_id"))).over(w)
+    running = per_batch.select(
+        "user_id",
+        "batch_id",
+        latest.alias("a"),
+        F.sum("n").over(w).cast("bigint").alias("total_orders"),
+        F.sum("spend").over(w).cast(fx.MONEY).alias("total_spend"),
+        F.min("lo").over(w).alias("min_processed_at"),
+        F.max("hi").over(w).alias("max_processed_at"),
+    ).select(
+        "user_id", "batch_id", *[F.col(f"a.{c}").alias(c) for c in fx.USER_ATTRS],
+        "total_orders", "total_spend", "min_processed_at", "max_processed_at",
+        fx.day_span("min_processed_at", "max_processed_at").alias("total_days"),
+    )
+    before = store.summary_of(per_batch.select("user_id"), below=first)
+    deltas = users.user_stats_upsert(before, running, carry=("batch_id",))
+    deltas.write.mode("overwrite").options(**dynamic).partitionBy("batch_id").parquet(store.path("user_stats"))
+
+    # Staging, as the last batch leaves it: its users that were known before it.
+    last_users = per_batch.where(F.col("batch_id") == last).select(
+        "user_id", *[F.col(f"a.{c}").alias(c) for c in fx.USER_ATTRS],
+        F.col("n").alias("total_orders"), F.col("spend").alias("total_spend"),
+        F.col("lo").alias("min_processed_at"), F.col("hi").alias("max_processed_at"),
+        fx.day_span("lo", "hi").alias("total_days"),
+    )
+    known = before.select("user_id").unionByName(per_batch.where(F.col("batch_id") < last).select("user_id"))
+    users.existing_users_semi_join(last_users, known).write.mode("overwrite").parquet(store.path("user_staging"))
+
+    for b in accepted:
+        for table in ("orders", "order_line_item_mapping", "user_stats"):
+            _mark_done(spark, store.path(table, f"batch_id={b}"))
+    return accepted
