@@ -163,18 +163,17 @@ def stream_duplicate_order_alerts(spark: SparkSession, landing: str, root: str,
 def daily_stream_load(spark: SparkSession, landing: str, root: str, store: wh.Warehouse, pattern: str = "*.parquet", max_files: int | None = None) -> DataFrame:
     """The daily load as a restartable stream: each arriving batch updates the stored tables.
 
-    Each micro-batch loads its batch ids in ascending order with
-    ``Warehouse.load_batch``; batch ``N`` rewrites only its own folders, so a
-    micro-batch replayed after a crash counts nothing twice, and the
-    checkpoint resumes at the next unloaded file.
+    Each micro-batch hands its batches (one, or several after a pause) to
+    ``warehouse.load_batches``, which loads them in batch order and rewrites
+    only their own folders, so a micro-batch replayed after a crash counts
+    nothing twice, and the checkpoint resumes at the next unloaded file.
     """
     s = _stream(spark, landing, pattern, max_files)
 
     def load(batch: DataFrame, epoch_id: int) -> None:
         batch = batch.persist()
         try:
-            for b in sorted(r.batch_id for r in batch.select("batch_id").distinct().collect()):
-                store.load_batch(batch.where(F.col("batch_id") == b), b)
+            wh.load_batches(store, batch)
         finally:
             batch.unpersist()
 
