@@ -198,8 +198,9 @@ class Warehouse:
         # missing totals count as zero and day spans are recomputed from the bounds.
         return users.refresh_summary(self.seed_summary.select(*empty.columns))
 
-    def _summary_parts(self, below: int | None) -> DataFrame:
-        """The newest full snapshot below ``below`` (or the seed) and every later change, tagged with its batch."""
+    def _summary_parts(self, below: int | None) -> tuple[DataFrame, bool]:
+        """The newest full snapshot below ``below`` (or the seed) and every later change, tagged with
+        its batch; and whether there are any changes (without them the base is the summary)."""
         full = [b for b in self._batches("user_stats_full") if below is None or b < below]
         base_batch = full[-1] if full else -1
         if full:
@@ -217,7 +218,7 @@ class Warehouse:
                 .withColumnRenamed("batch_id", "_v")
             )
             parts = parts.unionByName(deltas)
-        return parts
+        return parts, bool(changed)
 
     @staticmethod
     def _newest_per_user(parts: DataFrame) -> DataFrame:
@@ -230,7 +231,10 @@ class Warehouse:
 
     def summary(self, below: int | None = None) -> DataFrame:
         """The user summary after every finished batch below ``below``: each user's newest row."""
-        return self._newest_per_user(self._summary_parts(below))
+        parts, changed = self._summary_parts(below)
+        if not changed:
+            return parts.drop("_v")
+        return self._newest_per_user(parts)
 
     def summary_of(self, user_ids: DataFrame, below: int | None = None) -> DataFrame:
         """The summary rows of the given users only (null matching null).
@@ -239,9 +243,9 @@ class Warehouse:
         that touches few users reads the summary without shuffling all of it.
         """
         ids = user_ids.select(F.col("user_id").alias("_uid")).distinct()
-        parts = self._summary_parts(below)
+        parts, changed = self._summary_parts(below)
         touched = parts.join(ids, parts.user_id.eqNullSafe(ids._uid), "left_semi")
-        return self._newest_per_user(touched)
+        return self._newest_per_user(touched) if changed else touched.drop("_v")
 
     def compact(self, batch_id: int) -> None:
         """Write the whole summary after ``batch_id`` as a new base; later reads start from it."""
