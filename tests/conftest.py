@@ -19,7 +19,11 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[4]", shuffle_partitions=8, app_name="tillroll-tests")
+    scratch = tempfile.mkdtemp(prefix="tillroll-tests-")
+    session = build_session(
+        "local[4]", shuffle_partitions=8, app_name="tillroll-tests",
+        extra_conf={"spark.sql.warehouse.dir": f"{scratch}/catalog"},
+    )
     ensure_checkpoint_dir(session, tempfile.mkdtemp(prefix="tillroll-ckpt-"))
     yield session
     session.stop()

@@ -40,10 +40,15 @@ CLUSTER_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "tillroll") -> SparkSession:
-    """A session for local runs and tests, with the recommended settings."""
+def build_session(
+    master: str = "local[*]",
+    shuffle_partitions: int = 8,
+    app_name: str = "tillroll",
+    extra_conf: dict[str, str] | None = None,
+) -> SparkSession:
+    """A session for local runs and tests, with the recommended settings (and any ``extra_conf``)."""
     builder = SparkSession.builder.master(master).appName(app_name)
-    for k, v in RECOMMENDED_CONF.items():
+    for k, v in {**RECOMMENDED_CONF, **(extra_conf or {})}.items():
         builder = builder.config(k, v)
     builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     return builder.getOrCreate()
