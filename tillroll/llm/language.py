@@ -160,7 +160,7 @@ def with_language(docs: DataFrame, model: Model) -> DataFrame:
     Only ``text`` is read for the prediction.
     """
     rows = docs.select(F.struct("*").alias("doc"))
-    out = rows.mapInArrow(_predictor(model), T.StructType(rows.schema.fields).add("lang_pred", "string").add("score", "double"))
+    out = rows.mapInArrow(_predictor(model), T.StructType([*rows.schema.fields]).add("lang_pred", "string").add("score", "double"))
     known = F.coalesce(F.col("doc.text").rlike(r"\p{L}"), F.lit(False))
     return out.select(
         "doc",
