@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from tillroll.tables import read_table
 
-#: Pages from which the weights are counted.
+#: About so many pages serve to count the weights.
 LABELLED_PAGES = 2000
 
 # Comments, declarations, elements with raw text, and tags with their attributes.
@@ -182,9 +182,10 @@ def fit_weights(labelled: DataFrame) -> dict[str, float]:
 
 
 def labelled_sample(pages: DataFrame, rows: int = LABELLED_PAGES) -> DataFrame:
-    """At most ``rows`` pages that label their main text, always the same ones."""
-    marked = pages.where(F.col("html").rlike(r"(?i)<(article|main)\b"))
-    return marked.select("html").orderBy(F.xxhash64("html")).limit(rows)
+    """About ``rows`` of the pages that label their main text (all, if there are fewer), always the same ones."""
+    marked = pages.where(F.col("html").rlike(r"(?i)<(article|main)\b")).select("html")
+    share = min(1.0, rows / max(1, marked.count()))
+    return marked.where(F.pmod(F.xxhash64("html"), F.lit(1 << 20)) < int(share * (1 << 20)))
 
 
 def with_main_text(pages: DataFrame, weights: dict[str, float]) -> DataFrame:
