@@ -22,7 +22,7 @@ def spark():
     scratch = tempfile.mkdtemp(prefix="tillroll-tests-")
     session = build_session(
         "local[4]", shuffle_partitions=8, app_name="tillroll-tests",
-        extra_conf={"spark.sql.warehouse.dir": f"{scratch}/catalog"},
+        extra_conf={"spark.sql.warehouse.dir": f"{scratch}/catalog", "spark.driver.memory": "6g"},
     )
     ensure_checkpoint_dir(session, tempfile.mkdtemp(prefix="tillroll-ckpt-"))
     yield session

@@ -63,6 +63,7 @@ CASES = {
     "top_variants_by_units": (bk.top_variants_by_units_job, bk.TOP_VARIANTS_BY_UNITS_SQL),
     "variant_pair_counts": (bk.variant_pair_counts_job, bk.VARIANT_PAIR_COUNTS_SQL),
     "late_arrival_orders": (rp.late_arrival_orders_job, rp.LATE_ARRIVAL_ORDERS_SQL),
+    "user_value_bands": (rp.user_value_bands_job, rp.USER_VALUE_BANDS_SQL),
     "line_item_price_drift": (bk.line_item_price_drift_job, bk.LINE_ITEM_PRICE_DRIFT_SQL),
 }
 

@@ -71,7 +71,7 @@ def test_stream_load_restart_equals_batch_load(spark, small_folder):
 
 def test_dropped_records_are_counted(spark, folder):
     root = new_work_dir(spark, "dropped")
-    jobs.running_user_state(spark, folder, root, "order_feed.parquet")
+    jobs.running_user_state(spark, tables.table_path(folder, tables.ORDER_FEED), root)
     feed = tables.order_feed(spark, folder)
     from tillroll.functions import orders as fx
 

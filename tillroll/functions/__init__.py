@@ -1,45 +1 @@
-"""Column expressions: time and money parsing, validation and derived values."""
-
-from tillroll.functions.orders import (  # re-exported for callers
-    DAILY_FILE_PATTERN,
-    MONEY,
-    MONEY_FIELDS,
-    OFFSET_TIME_PATTERN,
-    PLAIN_DECIMAL_PATTERN,
-    TIME_FIELDS,
-    USER_ATTRS,
-    arrival_key,
-    day_span,
-    first_file_last_position,
-    invalid_reason,
-    is_offset_time,
-    is_plain_decimal,
-    is_valid_order,
-    local_wall_time,
-    month_from_filename,
-    offset_minutes,
-    to_money,
-    to_utc,
-)
-
-__all__ = [
-    "DAILY_FILE_PATTERN",
-    "MONEY",
-    "MONEY_FIELDS",
-    "OFFSET_TIME_PATTERN",
-    "PLAIN_DECIMAL_PATTERN",
-    "TIME_FIELDS",
-    "USER_ATTRS",
-    "arrival_key",
-    "day_span",
-    "first_file_last_position",
-    "invalid_reason",
-    "is_offset_time",
-    "is_plain_decimal",
-    "is_valid_order",
-    "local_wall_time",
-    "month_from_filename",
-    "offset_minutes",
-    "to_money",
-    "to_utc",
-]
+"""Column expressions and SQL fragments for the order feed."""

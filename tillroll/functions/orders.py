@@ -15,14 +15,15 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
+# Patterns end in \z, since $ would also match before a final line break.
 # Accepted time text: date, "T", time to the second, then +HH:MM, +HHMM, -HH:MM, -HHMM or Z.
-OFFSET_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}([+-][0-9]{2}:[0-9]{2}|[+-][0-9]{4}|Z)$"
+OFFSET_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}([+-][0-9]{2}:[0-9]{2}|[+-][0-9]{4}|Z)\z"
 
 # Accepted money text: optional sign, digits, optional point followed by digits; no white space.
-PLAIN_DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+PLAIN_DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 
 # A daily file name: four-digit year, month and day, then ".json".
-DAILY_FILE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\.json$"
+DAILY_FILE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\.json\z"
 
 MONEY = DecimalType(18, 2)
 MICROS_PER_DAY = 86_400_000_000

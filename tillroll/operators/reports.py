@@ -8,7 +8,7 @@ never from the session time zone.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -21,6 +21,21 @@ from tillroll.operators.sequence import with_previous
 _BASIC = ("batch_id", "entry_idx", "order_pos", "user_id", "total_price", "processed_at")
 
 
+SPEND_LIMITS = (50, 100, 250, 500, 1000)
+ORDER_LIMITS = (2, 3, 5, 10)
+
+
+def _band(total: str, limits: tuple[int, ...]) -> Column:
+    """How many of the limits a total reaches; null for a null total."""
+    return sum((F.col(total) >= limit).cast("int") for limit in limits[1:]) + (F.col(total) >= limits[0]).cast("int")
+
+
+def user_value_bands(snapshot: DataFrame) -> DataFrame:
+    """Buyers by spend band and order-count band of their stored lifetime summary, for offers and reports."""
+    bands = [_band("total_spend", SPEND_LIMITS).alias("spend_band"), _band("total_orders", ORDER_LIMITS).alias("order_band")]
+    return snapshot.select("user_id", "total_spend", "total_orders", *bands)
+
+
 def monthly_distinct_users(stored_orders: DataFrame) -> DataFrame:
     """Distinct non-null buyers per stored month (the month comes from the file name)."""
     return stored_orders.groupBy("year_month").agg(F.count_distinct("user_id").alias("n_users"))
@@ -209,6 +224,10 @@ def late_arrival_orders(feed: DataFrame, min_days: int = 7) -> DataFrame:
 # --- jobs over a folder of tables -------------------------------------------------
 
 
+def user_value_bands_job(spark: SparkSession, folder: str) -> DataFrame:
+    return user_value_bands(tables.user_snapshot(spark, folder))
+
+
 def monthly_distinct_users_job(spark: SparkSession, folder: str) -> DataFrame:
     return monthly_distinct_users(tables.loaded_orders(spark, folder))
 
@@ -353,3 +372,8 @@ SELECT * FROM (
   SELECT id AS order_id, user_id, file_name, processed_utc AS processed_at,
     datediff('day', CAST(processed_utc AS DATE), CAST(substr(file_name, 1, 10) AS DATE)) AS days_late
   FROM counted) WHERE days_late >= 7"""
+
+USER_VALUE_BANDS_SQL = f"""SELECT user_id, total_spend, total_orders,
+  {" + ".join(f"CAST(total_spend >= {n} AS INTEGER)" for n in SPEND_LIMITS)} AS spend_band,
+  {" + ".join(f"CAST(total_orders >= {n} AS INTEGER)" for n in ORDER_LIMITS)} AS order_band
+FROM user_snapshot"""

@@ -169,6 +169,11 @@ def existing_users_semi_join(staged: DataFrame, snapshot: DataFrame) -> DataFram
     return staged.join(known, staged.user_id.eqNullSafe(known.known_user_id), "left_semi")
 
 
+SUMMARY_COLUMNS = (
+    "user_id", *fx.USER_ATTRS, "total_orders", "total_spend", "min_processed_at", "max_processed_at", "total_days",
+)
+
+
 def _merged_columns(t: str, s: str, take_staged: Column) -> list:
     lo = F.least(F.col(f"{t}.min_processed_at"), F.col(f"{s}.min_processed_at"))
     hi = F.greatest(F.col(f"{t}.max_processed_at"), F.col(f"{s}.max_processed_at"))
@@ -193,7 +198,7 @@ def user_stats_merge(snapshot: DataFrame, staging: DataFrame) -> DataFrame:
 
     Totals add, the time range widens, and contact details come from the
     staged row only when its last order is later than the stored one (or the
-    stored one is unknown).
+    stored one is unknown). Stored rows without a staged one stay as they are.
     """
     t, s = snapshot.alias("t"), staging.alias("s")
     joined = t.join(s, F.col("t.user_id").eqNullSafe(F.col("s.user_id")), "left")
@@ -201,7 +206,9 @@ def user_stats_merge(snapshot: DataFrame, staging: DataFrame) -> DataFrame:
     newer = matched & (
         F.col("t.max_processed_at").isNull() | (F.col("s.max_processed_at") > F.col("t.max_processed_at"))
     )
-    return joined.select(*_merged_columns("t", "s", F.coalesce(newer, F.lit(False))))
+    merged = F.struct(*_merged_columns("t", "s", F.coalesce(newer, F.lit(False))))
+    stored = F.struct(*[F.col(f"t.{f}") for f in SUMMARY_COLUMNS])
+    return joined.select(F.when(matched, merged).otherwise(stored).alias("r")).select("r.*")
 
 
 def user_stats_merge_literal(snapshot: DataFrame, staging: DataFrame) -> DataFrame:
@@ -406,11 +413,11 @@ SELECT t.user_id,
        THEN s.contact_email ELSE t.contact_email END AS contact_email,
   CASE WHEN s.total_orders IS NOT NULL AND (t.max_processed_at IS NULL OR s.max_processed_at > t.max_processed_at)
        THEN s.phone ELSE t.phone END AS phone,
-  coalesce(t.total_orders, 0) + coalesce(s.total_orders, 0) AS total_orders,
-  CAST(coalesce(t.total_spend, 0) + coalesce(s.total_spend, 0) AS DECIMAL(18,2)) AS total_spend,
+  CASE WHEN s.total_orders IS NULL THEN t.total_orders ELSE coalesce(t.total_orders, 0) + s.total_orders END AS total_orders,
+  CASE WHEN s.total_orders IS NULL THEN t.total_spend ELSE CAST(coalesce(t.total_spend, 0) + coalesce(s.total_spend, 0) AS DECIMAL(18,2)) END AS total_spend,
   least(timezone('UTC', t.min_processed_at), s.min_processed_at) AS min_processed_at,
   greatest(timezone('UTC', t.max_processed_at), s.max_processed_at) AS max_processed_at,
-  {rs.day_span("least(timezone('UTC', t.min_processed_at), s.min_processed_at)", "greatest(timezone('UTC', t.max_processed_at), s.max_processed_at)")} AS total_days
+  CASE WHEN s.total_orders IS NULL THEN t.total_days ELSE {rs.day_span("least(timezone('UTC', t.min_processed_at), s.min_processed_at)", "greatest(timezone('UTC', t.max_processed_at), s.max_processed_at)")} END AS total_days
 FROM user_snapshot t LEFT JOIN staged s ON t.user_id IS NOT DISTINCT FROM s.user_id"""
 
 USER_STATS_MERGE_LITERAL_SQL = f"""{_STAGED},

@@ -6,6 +6,8 @@ Each job writes under a fresh folder of the shared work area (see
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -44,16 +46,25 @@ def incremental_load(store: wh.Warehouse, feed: DataFrame) -> list[wh.LoadReport
 
 
 def written_per_batch(store: wh.Warehouse) -> DataFrame:
-    """Rows each loaded batch wrote per table, from the stored tables' batch partitions."""
+    """Rows each loaded batch wrote per table, new and updated users apart."""
+    schemas = {"orders": wh.ORDER_SCHEMA, "order_line_item_mapping": wh.LINE_SCHEMA, "user_stats": wh.SUMMARY_SCHEMA}
     parts = []
-    for table in ("orders", "order_line_item_mapping", "user_stats"):
-        if store._batches(table):
-            rows = store.spark.read.option("basePath", store.path(table)).parquet(store.path(table))
-            parts.append(rows.groupBy("batch_id").count().select("batch_id", F.lit(table).alias("table_name"), F.col("count").alias("n_rows")))
+    for table, schema in schemas.items():
+        if not store._batches(table):
+            continue
+        rows = store.spark.read.schema(f"{schema}, batch_id bigint").parquet(store.path(table))
+        name = F.lit(table)
+        if table == "user_stats":
+            # A user's first stored batch inserts the row, unless the earlier loader knew them; later ones update it.
+            seen = store.seed_summary.select("user_id", F.lit(-1).cast("bigint").alias("first")) if store.seed_summary else None
+            firsts = rows.groupBy("user_id").agg(F.min("batch_id").alias("first"))
+            firsts = (firsts.unionByName(seen) if seen else firsts).groupBy("user_id").agg(F.min("first").alias("first"))
+            firsts = firsts.withColumnRenamed("user_id", "known")
+            rows = rows.select("user_id", "batch_id").join(firsts, F.col("user_id").eqNullSafe(F.col("known")))
+            name = F.when(F.col("first") == F.col("batch_id"), "user_stats_inserted").otherwise("user_stats_updated")
+        parts.append(rows.groupBy("batch_id", name.alias("table_name")).agg(F.count("*").alias("n_rows")))
     out = store.spark.createDataFrame([], "batch_id bigint, table_name string, n_rows bigint")
-    for p in parts:
-        out = out.unionByName(p.select(F.col("batch_id").cast("bigint"), "table_name", "n_rows"))
-    return out
+    return reduce(DataFrame.unionByName, parts, out)
 
 
 def incremental_order_load(spark: SparkSession, folder: str) -> DataFrame:
@@ -83,7 +94,7 @@ def monthly_partition_write(spark: SparkSession, folder: str) -> DataFrame:
     """Write counted orders partitioned by file month; read back per partition."""
     root = new_work_dir(spark, "monthly_partition_write")
     counted = cleaning.counted_orders(tables.order_feed(spark, folder), wh.LOAD_COLUMNS)
-    rows = wh.order_rows(counted).join(counted.select("order_id", "file_name"), "order_id")
+    rows = wh.order_rows(counted, ("file_name",)).hint("rebalance", "year_month")
     rows.write.mode("overwrite").partitionBy("year_month").parquet(f"{root}/orders")
     back = spark.read.parquet(f"{root}/orders")
     return back.groupBy("year_month").agg(
@@ -134,7 +145,7 @@ def stored_orders_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """Rewrite the stored orders without extra copies; report one row per order id."""
     root = new_work_dir(spark, "stored_orders_dedup")
     cleaned = cleaning.stored_orders_dedup(tables.loaded_orders(spark, folder))
-    cleaned.write.mode("overwrite").partitionBy("year_month").parquet(f"{root}/orders")
+    cleaned.hint("rebalance", "year_month").write.mode("overwrite").partitionBy("year_month").parquet(f"{root}/orders")
     back = spark.read.parquet(f"{root}/orders")
     return back.select("order_id", "n_copies", "updated_at", "user_id", "total_price", "processed_at", "year_month")
 
@@ -160,8 +171,8 @@ def order_validation_quarantine(spark: SparkSession, folder: str) -> DataFrame:
 def publish_jdbc(df: DataFrame, url: str, table: str, properties: dict[str, str] | None = None) -> None:
     """Replace a database table with ``df``, creating it with declared column types; partitions write in parallel."""
     types = (
-        "user_id BIGINT, customer_locale VARCHAR(64), buyer_accepts_marketing BOOLEAN, contact_email VARCHAR(320), "
-        "phone VARCHAR(64), total_orders BIGINT, total_spend DECIMAL(18,2), min_processed_at TIMESTAMP, "
+        "user_id BIGINT, customer_locale TEXT, buyer_accepts_marketing BOOLEAN, contact_email TEXT, "
+        "phone TEXT, total_orders BIGINT, total_spend DECIMAL(18,2), min_processed_at TIMESTAMP, "
         "max_processed_at TIMESTAMP, total_days BIGINT"
     )
     opts = dict(properties or {})
@@ -189,9 +200,8 @@ def write_document_load(counted: DataFrame, root: str, arrival: list[str]) -> No
     Orders keep, besides the declared columns, the whole record as a VARIANT
     (``fields``), so fields the declared schema does not name are kept too.
     """
-    orders = wh.order_rows(counted).join(
-        counted.select("order_id", *arrival, "file_name", F.col("record").alias("fields")), "order_id"
-    )
+    carried = counted.withColumnRenamed("record", "fields")
+    orders = wh.order_rows(carried, (*arrival, "file_name", "fields")).hint("rebalance", "year_month")
     orders.write.mode("overwrite").partitionBy("year_month").parquet(f"{root}/orders")
     lines = counted.select("order_id", F.posexplode("line_items").alias("item_pos", "li")).select(
         F.col("li.id").alias("line_item_id"),

@@ -159,6 +159,15 @@ class Warehouse:
                 out.append(int(name.split("=", 1)[1]))
         return sorted(out)
 
+    def clear(self, batches: set[int]) -> None:
+        """Empty what an earlier load of these batches stored, so that a changed batch leaves nothing behind."""
+        schemas = {"orders": ORDER_SCHEMA, "order_line_item_mapping": LINE_SCHEMA, "user_stats": SUMMARY_SCHEMA}
+        for table, schema in schemas.items():
+            for b in batches.intersection(self._batches(table)):
+                empty = self.spark.createDataFrame([], schema).write.mode("overwrite")
+                empty = empty.partitionBy("year_month") if table == "orders" else empty
+                empty.parquet(self.path(table, f"batch_id={b}"))
+
     def _read_batches(self, table: str, schema: str, below: int | None) -> DataFrame:
         done = [b for b in self._batches(table) if below is None or b < below]
         if not done:
@@ -322,14 +331,6 @@ class Warehouse:
         return LoadReport(batch_id, True, None, counts)
 
 
-def report_frame(spark: SparkSession, reports: list[LoadReport]) -> DataFrame:
-    """Load reports as rows ``(batch_id, table_name, n_rows)``."""
-    rows = [(r.batch_id, k, v) for r in reports for k, v in r.counts.items()]
-    return spark.createDataFrame(rows, "batch_id bigint, table_name string, n_rows bigint")
-
-
-
-
 def _mark_done(spark: SparkSession, folder: str) -> None:
     """Create the ``_SUCCESS`` marker that tells readers a batch folder is complete."""
     jvm = spark.sparkContext._jvm
@@ -354,34 +355,34 @@ def load_batches(store: Warehouse, feed: DataFrame) -> list[int]:
     spark = store.spark
     checks = feed.groupBy("batch_id").agg(F.count_if(~fx.is_valid_order()).alias("n_invalid")).collect()
     accepted = sorted(r.batch_id for r in checks if r.n_invalid == 0)
-    for r in checks:
-        if r.n_invalid:
-            spark.createDataFrame(
-                [(r.batch_id, f"{r.n_invalid} invalid records")], "batch_id bigint, reason string"
-            ).write.mode("overwrite").parquet(store.path("rejected", f"batch_id={r.batch_id}"))
+    dynamic = {"partitionOverwriteMode": "dynamic"}
+    rejected = [(r.batch_id, f"{r.n_invalid} invalid records") for r in checks if r.n_invalid]
+    if rejected:
+        reasons = spark.createDataFrame(rejected, "batch_id bigint, reason string")
+        reasons.write.mode("overwrite").options(**dynamic).partitionBy("batch_id").parquet(store.path("rejected"))
+        store.clear({b for b, _ in rejected})
     if not accepted:
         return []
     first, last = accepted[0], accepted[-1]
-    dynamic = {"partitionOverwriteMode": "dynamic"}
 
-    # Counted orders of all accepted batches, written once as the work table.
+    # Counted orders of all accepted batches, written once as the work table. A batch
+    # that only repeats known orders leaves no folder there, so it is read by its root.
     work = store.path("_batches")
-    counted = cleaning.counted_orders(feed.where(F.col("batch_id").isin(accepted)), LOAD_COLUMNS, store.order_ids(below=first))
-    counted.write.mode("overwrite").options(**dynamic).partitionBy("batch_id").parquet(work)
-    counted = (
-        spark.read.option("basePath", work)
-        .parquet(*[f"{work}/batch_id={b}" for b in accepted])
-        .withColumn("batch_id", F.col("batch_id").cast("bigint"))
-    )
-
-    order_rows(counted, ("batch_id",)).write.mode("overwrite").options(**dynamic).partitionBy(
+    known = store.order_ids(below=first)
+    counted = cleaning.counted_orders(feed.where(F.col("batch_id").isin(accepted)), LOAD_COLUMNS, known)
+    schema = counted.schema
+    store.clear(set(accepted))
+    counted.hint("rebalance", "batch_id").write.mode("overwrite").partitionBy("batch_id").parquet(work)
+    counted = spark.read.schema(schema).parquet(work)
+
+    order_rows(counted, ("batch_id",)).hint("rebalance", "batch_id", "year_month").write.mode("overwrite").options(**dynamic).partitionBy(
         "batch_id", "year_month"
     ).parquet(store.path("orders"))
 
     fresh = cleaning.drop_known(
         first_line_per_id(line_rows(counted), ("batch_id",)), "line_item_id", store.line_ids(below=first)
     )
-    fresh.select(*LINE_COLUMNS, "batch_id").write.mode("overwrite").options(**dynamic).partitionBy("batch_id").parquet(
+    fresh.select(*LINE_COLUMNS, "batch_id").hint("rebalance", "batch_id").write.mode("overwrite").options(**dynamic).partitionBy("batch_id").parquet(
         store.path("order_line_item_mapping")
     )
 
@@ -411,7 +412,7 @@ def load_batches(store: Warehouse, feed: DataFrame) -> list[int]:
     )
     before = store.summary_of(per_batch.select("user_id"), below=first)
     deltas = users.user_stats_upsert(before, running, carry=("batch_id",))
-    deltas.write.mode("overwrite").options(**dynamic).partitionBy("batch_id").parquet(store.path("user_stats"))
+    deltas.hint("rebalance", "batch_id").write.mode("overwrite").options(**dynamic).partitionBy("batch_id").parquet(store.path("user_stats"))
 
     # Staging, as the last batch leaves it: its users that were known before it.
     last_users = per_batch.where(F.col("batch_id") == last).select(

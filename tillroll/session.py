@@ -14,13 +14,15 @@ from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC rendering of instants, adaptive execution
 # (coalescing small shuffles and splitting skewed join partitions at run time),
-# and removal of checkpoint files once nothing refers to them.
+# removal of checkpoint files once nothing refers to them, and JSON records that
+# repeat a key (the last value counts, else the whole file would be unreadable).
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.ui.enabled": "false",
 }
 

@@ -13,9 +13,12 @@ table, with the file scan's parallelism rather than one task per archive.
 from __future__ import annotations
 
 import io
+import logging
 import sys
 import zipfile
+import zlib
 from collections.abc import Iterator
+from functools import partial
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -23,12 +26,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll import tables
+from tillroll.session import new_work_dir
 from tillroll.sources import documents
 
 # The functions here run in Python workers on the executors; pickling this module
 # by value ships them whole, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+log = logging.getLogger(__name__)
+
 MEMBER_SCHEMA = (
     "archive_name string, entry_idx int, entry_name string, is_dir boolean, n_bytes bigint, content binary, error string"
 )
@@ -61,7 +67,7 @@ def _batch(name, idx, entry, is_dir, n, content, error) -> pa.RecordBatch:
     )
 
 
-def _unzip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _unzip(batches: Iterator[pa.RecordBatch], names_only: bool) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         names = batch.column("archive_name").to_pylist()
         blobs = batch.column("content")
@@ -75,9 +81,9 @@ def _unzip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 continue
             for idx, info in enumerate(members):
                 try:
-                    content = archive.read(info)
+                    content = None if names_only else archive.read(info)
                     error = None
-                except (zipfile.BadZipFile, OSError, ValueError, EOFError, NotImplementedError) as e:
+                except (zipfile.BadZipFile, zlib.error, OSError, ValueError, EOFError, RuntimeError) as e:  # RuntimeError: encrypted
                     content, error = None, f"cannot read member: {e}"
                 yield _batch(name, idx, info.filename, info.filename.endswith("/"), info.file_size, content, error)
 
@@ -93,9 +99,12 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def archive_members(archives: DataFrame) -> DataFrame:
-    """Every member of every archive, plus one error row per archive that cannot be opened."""
-    return archives.select("archive_name", "content").mapInArrow(_unzip, MEMBER_SCHEMA)
+def archive_members(archives: DataFrame, names_only: bool = False) -> DataFrame:
+    """Every member of every archive, plus one error row per archive that cannot be opened.
+
+    With ``names_only`` members are listed but not unpacked.
+    """
+    return archives.select("archive_name", "content").mapInArrow(partial(_unzip, names_only=names_only), MEMBER_SCHEMA)
 
 
 def zip_archive_scan(archives: DataFrame) -> DataFrame:
@@ -126,4 +135,11 @@ def daily_members(members: DataFrame) -> DataFrame:
 
 
 def zip_archive_scan_job(spark: SparkSession, folder: str) -> DataFrame:
-    return zip_archive_scan(tables.feed_archives(spark, folder))
+    """Members of all archives; those that cannot be opened are logged by name and stored with the reason."""
+    archives = tables.feed_archives(spark, folder)
+    report = f"{new_work_dir(spark, 'zip_archive_scan')}/unopenable"
+    unopenable_archives(archive_members(archives, names_only=True)).write.parquet(report)
+    unopened = spark.read.schema("archive_name string, reason string").parquet(report)
+    if n := unopened.count():
+        log.warning("%d archives cannot be opened (listed in %s), among them %s", n, report, [r[0] for r in unopened.limit(20).collect()])
+    return zip_archive_scan(archives)

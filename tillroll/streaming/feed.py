@@ -1,45 +1,37 @@
-"""The order feed as a stream, and the stateful steps the streaming jobs share.
+"""The order feed as a stream, and the steps the streaming jobs share.
 
 Files landing in a folder are read with Structured Streaming's file source;
-each micro-batch sees whole files in arrival order. Progress and state live
-in checkpoint folders, so a stopped job resumes where it stopped.
-
-Picking *which* record of an order id counts depends on arrival order, which
-``dropDuplicates`` alone does not honour inside a micro-batch.
-``first_arrivals_native`` first keeps each id's earliest record within the
-micro-batch (a vectorised pandas step per partition), after which Spark's own
-``dropDuplicates`` state decides across micro-batches. Duplicate alerts need
-the first arrival's position, so ``repeat_arrivals`` keeps it in a small keyed
-Python state (``applyInPandasWithState``).
+each micro-batch sees whole files. Progress lives in a checkpoint folder, so a
+stopped job resumes where it stopped.
+
+Which record of an order id counts depends on arrival order. Each micro-batch
+is therefore handled as a table: a partial aggregate finds every id's first
+record, an anti join drops ids that earlier micro-batches stored, and what is
+left is stored under the micro-batch's number. Everything runs on built-in
+functions, a hot id is combined before it is shuffled, and replaying a
+micro-batch rewrites its own folder only.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
-from pyspark.sql.types import StructType
 
-# The functions here run in Python workers on the executors; pickling this module
-# by value ships them whole, so executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from tillroll.operators import cleaning
 
 ARRIVAL = ("batch_id", "entry_idx", "order_pos")
 
 
-def feed_stream(spark: SparkSession, folder: str, pattern: str = "*.parquet", max_files_per_trigger: int | None = None) -> DataFrame:
-    """Feed records from Parquet files landing in ``folder`` (and its subfolders) whose names match ``pattern``."""
-    schema = spark.read.option("pathGlobFilter", pattern).option("recursiveFileLookup", True).parquet(folder).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern).option("recursiveFileLookup", True)
+def feed_stream(spark: SparkSession, path: str, pattern: str = "*.parquet", max_files_per_trigger: int | None = None) -> DataFrame:
+    """Feed records from the Parquet files under ``path`` (or the single file ``path``) whose names match ``pattern``."""
+    options = {"pathGlobFilter": pattern, "recursiveFileLookup": True}
+    reader = spark.readStream.schema(spark.read.options(**options).parquet(path).schema).options(**options)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(path)
 
 
 def run_to_end(query: StreamingQuery) -> None:
@@ -49,85 +41,31 @@ def run_to_end(query: StreamingQuery) -> None:
         raise query.exception()
 
 
-def _keep_first_fn(key: str, order: Sequence[str]):
-    def keep_first(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        parts = list(frames)
-        if not parts:
-            return
-        rows = pd.concat(parts, ignore_index=True)
-        rows = rows.sort_values([key, *order], kind="mergesort").drop_duplicates(subset=[key], keep="first")
-        yield rows
-
-    return keep_first
-
-
-def first_arrivals_native(records: DataFrame, key: str = "id", order: Sequence[str] = ARRIVAL) -> DataFrame:
-    """Per ``key``, only its first record by ``order`` over the whole stream, with Spark's own state.
-
-    Within a micro-batch, records are hash-partitioned by ``key`` and each
-    partition keeps every key's first record with one vectorised pandas sort
-    (stateless ``mapInPandas``). A key then occurs at most once per
-    micro-batch, so ``dropDuplicates`` (state kept in the JVM state store,
-    without expiry) drops exactly the keys seen in earlier micro-batches and
-    the choice never depends on row order. Unlike a keyed Python state
-    function, there is no Python call per key.
-    """
-    once_per_batch = records.repartition(key).mapInPandas(_keep_first_fn(key, order), records.schema)
-    return once_per_batch.dropDuplicates([key])
-
-
-def _repeat_fn(order: Sequence[str], first_cols: Sequence[str]):
-    def repeats(key, frames: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        rows = pd.concat(list(frames), ignore_index=True).sort_values(list(order), kind="mergesort")
-        if state.exists:
-            first = state.get
-        else:
-            head = rows.iloc[0]
-            first = tuple(int(head[c]) for c in order)
-            state.update(first)
-            rows = rows.iloc[1:]
-        if len(rows):
-            out = rows.copy()
-            for c, v in zip(first_cols, first):
-                out[c] = v
-            yield out
-
-    return repeats
-
-
-def repeat_arrivals(records: DataFrame, key: str = "id", order: Sequence[str] = ARRIVAL) -> DataFrame:
-    """Every record whose ``key`` arrived before, with the first arrival's ``order`` values as ``first_<c>``."""
-    first_cols = [f"first_{c}" for c in order]
-    out_schema = StructType(records.schema.fields + [
-        records.schema[c].__class__(f"first_{c}", records.schema[c].dataType, True) for c in order
-    ])
-    state_schema = StructType([records.schema[c].__class__(c, records.schema[c].dataType, False) for c in order])
-    return records.groupBy(key).applyInPandasWithState(
-        _repeat_fn(order, first_cols),
-        outputStructType=out_schema,
-        stateStructType=state_schema,
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.NoTimeout,
-    )
+def store_epoch(rows: DataFrame, path: str, epoch: int) -> DataFrame:
+    """Write one micro-batch's rows to ``path/epoch=N``, replacing an earlier attempt; returns them as stored."""
+    rows.write.mode("overwrite").parquet(f"{path}/epoch={epoch}")
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{path}/epoch={epoch}")
+
+
+def before_epoch(spark: SparkSession, path: str, epoch: int, schema: str) -> DataFrame:
+    """Rows stored under ``path`` by earlier micro-batches, with their ``epoch``; empty before the first."""
+    if epoch == 0:
+        return spark.createDataFrame([], f"{schema}, epoch int")
+    return spark.read.schema(f"{schema}, epoch int").parquet(path).where(F.col("epoch") < epoch)
+
+
+def first_arrivals(records: DataFrame, seen: DataFrame, order: Sequence[str] = ARRIVAL) -> DataFrame:
+    """The first record by ``order`` of each ``id`` that ``seen(id)`` does not hold."""
+    columns = [c for c in records.columns if c != "id"]
+    firsts = records.groupBy("id").agg(F.min_by(F.struct(*columns), F.struct(*order)).alias("r")).select("id", "r.*")
+    return cleaning.drop_known(firsts, "id", seen)
 
 
 def latest_per_key(changes: DataFrame, key: Sequence[str], epoch: str = "epoch") -> DataFrame:
-    """The newest emitted row per key from a changelog of update-mode micro-batches."""
+    """The newest emitted row per key from the rows that successive micro-batches changed."""
     value_cols = [c for c in changes.columns if c not in (*key, epoch)]
     return (
         changes.groupBy(*key)
         .agg(F.max_by(F.struct(*[F.col(c) for c in value_cols]), F.col(epoch)).alias("v"))
         .select(*key, *[F.col(f"v.{c}").alias(c) for c in value_cols])
     )
-
-
-def changelog_writer(path: str):
-    """A ``foreachBatch`` function writing each micro-batch's updated rows to ``path/epoch=N``.
-
-    Rewriting the epoch's folder makes a replayed micro-batch harmless.
-    """
-
-    def write(batch: DataFrame, epoch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{path}/epoch={epoch_id}")
-
-    return write

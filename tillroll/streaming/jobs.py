@@ -8,37 +8,35 @@ read back.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll import tables
 from tillroll.functions import orders as fx
 from tillroll.functions import sql_statements as rs
-from tillroll.operators import users
+from tillroll.operators import cleaning, users
 from tillroll.plans import warehouse as wh
 from tillroll.session import new_work_dir
-from tillroll.streaming.feed import (
-    changelog_writer,
-    feed_stream,
-    first_arrivals_native,
-    latest_per_key,
-    repeat_arrivals,
-    run_to_end,
-)
+from tillroll.streaming.feed import before_epoch, feed_stream, first_arrivals, latest_per_key, run_to_end, store_epoch
 
 _STATE_INPUT = ("id", "batch_id", "entry_idx", "order_pos", "user_id", "total_price", "processed_at", *fx.USER_ATTRS)
+_POSITION = "batch_id bigint, entry_idx int, order_pos int"
 
 
-def _stream(spark: SparkSession, landing: str, pattern: str, max_files: int | None) -> DataFrame:
-    return feed_stream(spark, landing, pattern, max_files)
+def _run(stream: DataFrame, step: Callable[[DataFrame, int], None], root: str) -> None:
+    """Hand every micro-batch that has arrived to ``step``, continuing where the last run stopped."""
+    writer = stream.writeStream.foreachBatch(step).option("checkpointLocation", f"{root}/_checkpoint")
+    run_to_end(writer.trigger(availableNow=True).start())
 
 
 def dropped_records(spark: SparkSession, root: str) -> int:
-    """Invalid records dropped so far by the streams under ``root``; zero before any micro-batch."""
+    """Invalid records dropped so far by the stream under ``root``; zero before any micro-batch."""
     from pyspark.errors import AnalysisException
 
     try:
-        counts = spark.read.schema("micro_batch bigint, n_dropped bigint").parquet(f"{root}/dropped")
+        counts = spark.read.schema("n_dropped bigint").parquet(f"{root}/dropped")
         return int(counts.agg(F.sum("n_dropped")).first()[0] or 0)
     except AnalysisException as e:
         if "PATH_NOT_FOUND" not in (e.getCondition() or ""):
@@ -46,52 +44,57 @@ def dropped_records(spark: SparkSession, root: str) -> int:
         return 0
 
 
-def _record_dropped(spark: SparkSession, root: str, query) -> None:
-    """Write the invalid records each micro-batch dropped (an observed metric) to ``root/dropped/batch=N``."""
-    for p in query.recentProgress:
-        metric = p.get("observedMetrics", {}).get("dropped")
-        if metric is not None:
-            spark.createDataFrame(
-                [(p["batchId"], int(metric["n_dropped"]))], "micro_batch bigint, n_dropped bigint"
-            ).write.mode("overwrite").parquet(f"{root}/dropped/batch={p['batchId']}")
+def _fold_orders(stream: DataFrame, root: str, key: str, new_totals: Callable[[DataFrame], DataFrame], merged: list[Column]) -> DataFrame:
+    """Totals per ``key`` over valid orders, each id counted once with its first arrival.
 
+    Every micro-batch stores the ids it counted (``counted``), how many invalid
+    records it dropped (``dropped``) and the new totals of the keys it touched
+    (``updates``). ``merged`` combines earlier totals (``turn`` 0) with those of
+    the new orders (``turn`` 1). Returns the latest totals of every key.
+    """
 
-def _counted_stream(spark: SparkSession, landing: str, pattern: str, max_files: int | None) -> DataFrame:
-    """Valid records, each order id once with its first arrival, typed; invalid ones counted as dropped."""
-    s = _stream(spark, landing, pattern, max_files)
-    observed = s.observe("dropped", F.count_if(~fx.is_valid_order()).alias("n_dropped"))
-    valid = observed.where(fx.is_valid_order()).select(*_STATE_INPUT)
-    firsts = first_arrivals_native(valid)
-    return firsts.withColumn("processed_utc", fx.to_utc("processed_at")).withColumn("price", fx.to_money("total_price"))
+    def step(batch: DataFrame, epoch: int) -> None:
+        spark = batch.sparkSession
+        dropped = Observation(f"dropped_{epoch}")
+        checked = batch.observe(dropped, F.count_if(~fx.is_valid_order()).cast("bigint").alias("n_dropped"))
+        seen = before_epoch(spark, f"{root}/counted", epoch, "id bigint").select("id")
+        firsts = first_arrivals(checked.where(fx.is_valid_order()).select(*_STATE_INPUT), seen)
+        counted = store_epoch(firsts, f"{root}/counted", epoch)
+        store_epoch(spark.createDataFrame([(int(dropped.get["n_dropped"] or 0),)], "n_dropped bigint"), f"{root}/dropped", epoch)
+        typed = counted.withColumns({"processed_utc": fx.to_utc("processed_at"), "price": fx.to_money("total_price")})
+        new = new_totals(typed)
+        earlier = before_epoch(spark, f"{root}/updates", epoch, ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in new.schema))
+        touched = new.select(F.col(key).alias("touched"))
+        earlier = latest_per_key(earlier.join(touched, F.col(key).eqNullSafe(F.col("touched")), "left_semi"), [key])
+        both = earlier.withColumn("turn", F.lit(0)).unionByName(new.withColumn("turn", F.lit(1)))
+        store_epoch(both.groupBy(key).agg(*merged), f"{root}/updates", epoch)
+
+    _run(stream, step, root)
+    return latest_per_key(stream.sparkSession.read.parquet(f"{root}/updates"), [key])
 
 
 def running_user_state(spark: SparkSession, landing: str, root: str, pattern: str = "*.parquet", max_files: int | None = None) -> DataFrame:
-    """Per-user running totals, first/last order and latest contact details; no lateness limit.
-
-    One query: valid records reduced to each order id's first arrival, then
-    aggregated per user in update mode; every micro-batch's updated users go to
-    ``root/updates/epoch=N`` and the invalid records it dropped to
-    ``root/dropped``. The final state is each user's newest row.
-    """
-    typed = _counted_stream(spark, landing, pattern, max_files)
+    """Per-user running totals, first/last order and latest contact details; no lateness limit."""
     attrs = F.struct(*[F.col(c) for c in fx.USER_ATTRS])
-    state = typed.groupBy("user_id").agg(
-        F.min_by(attrs, users.latest_first()).alias("a"),
-        F.count("*").alias("total_orders"),
-        F.sum("price").cast(fx.MONEY).alias("total_spend"),
-        F.min("processed_utc").alias("min_processed_at"),
-        F.max("processed_utc").alias("max_processed_at"),
-    )
-    q = (
-        state.writeStream.outputMode("update")
-        .foreachBatch(changelog_writer(f"{root}/updates"))
-        .option("checkpointLocation", f"{root}/_checkpoints/user_state")
-        .trigger(availableNow=True)
-        .start()
+    latest = _fold_orders(
+        feed_stream(spark, landing, pattern, max_files),
+        root,
+        "user_id",
+        lambda orders: orders.groupBy("user_id").agg(
+            F.min_by(attrs, users.latest_first()).alias("a"),
+            F.count("*").alias("total_orders"),
+            F.sum("price").cast(fx.MONEY).alias("total_spend"),
+            F.min("processed_utc").alias("min_processed_at"),
+            F.max("processed_utc").alias("max_processed_at"),
+        ),
+        [
+            F.min_by("a", F.struct(-F.unix_micros("max_processed_at"), "turn")).alias("a"),
+            F.sum("total_orders").alias("total_orders"),
+            F.sum("total_spend").cast(fx.MONEY).alias("total_spend"),
+            F.min("min_processed_at").alias("min_processed_at"),
+            F.max("max_processed_at").alias("max_processed_at"),
+        ],
     )
-    run_to_end(q)
-    _record_dropped(spark, root, q)
-    latest = latest_per_key(spark.read.parquet(f"{root}/updates"), ["user_id"])
     return latest.select(
         "user_id",
         *[F.col(f"a.{c}").alias(c) for c in fx.USER_ATTRS],
@@ -105,56 +108,54 @@ def running_user_state(spark: SparkSession, landing: str, root: str, pattern: st
 
 def stream_daily_revenue(spark: SparkSession, landing: str, root: str, pattern: str = "*.parquet", max_files: int | None = None) -> DataFrame:
     """Orders and revenue per UTC day, each order once with its first counting arrival; late orders re-emit their day."""
-    typed = _counted_stream(spark, landing, pattern, max_files)
-    daily = typed.groupBy(fx.utc_date("processed_utc").alias("order_date")).agg(
-        F.count("*").alias("n_orders"), F.sum("price").cast(fx.MONEY).alias("revenue")
-    )
-    q = (
-        daily.writeStream.outputMode("update")
-        .foreachBatch(changelog_writer(f"{root}/updates"))
-        .option("checkpointLocation", f"{root}/_checkpoints/daily")
-        .trigger(availableNow=True)
-        .start()
+    return _fold_orders(
+        feed_stream(spark, landing, pattern, max_files),
+        root,
+        "order_date",
+        lambda orders: orders.groupBy(fx.utc_date("processed_utc").alias("order_date")).agg(
+            F.count("*").alias("n_orders"), F.sum("price").cast(fx.MONEY).alias("revenue")
+        ),
+        [F.sum("n_orders").alias("n_orders"), F.sum("revenue").cast(fx.MONEY).alias("revenue")],
     )
-    run_to_end(q)
-    _record_dropped(spark, root, q)
-    return latest_per_key(spark.read.parquet(f"{root}/updates"), ["order_date"])
 
 
 def stream_monthly_distinct_users(spark: SparkSession, landing: str, root: str, pattern: str = "*.parquet", max_files: int | None = None) -> DataFrame:
     """Distinct buyers per file month, kept up to date; repeats change nothing."""
-    s = _stream(spark, landing, pattern, max_files)
+    s = feed_stream(spark, landing, pattern, max_files)
     pairs = (
         s.where(F.col("id").isNotNull() & fx.is_offset_time("processed_at"))
         .select(fx.month_from_filename("file_name").alias("year_month"), "user_id")
         .dropDuplicates(["year_month", "user_id"])
     )
-    q = (
-        pairs.groupBy("year_month")
-        .agg(F.count("user_id").alias("n_users"))
-        .writeStream.outputMode("update")
-        .foreachBatch(changelog_writer(f"{root}/updates"))
-        .option("checkpointLocation", f"{root}/_checkpoints/months")
-        .trigger(availableNow=True)
-        .start()
-    )
-    run_to_end(q)
+    months = pairs.groupBy("year_month").agg(F.count("user_id").alias("n_users"))
+    _run_updates(months, root)
     return latest_per_key(spark.read.parquet(f"{root}/updates"), ["year_month"])
 
 
+def _run_updates(rows: DataFrame, root: str) -> None:
+    """Store the rows that each micro-batch changed under ``root/updates``."""
+    writer = rows.writeStream.outputMode("update").option("checkpointLocation", f"{root}/_checkpoint")
+    writer = writer.foreachBatch(lambda batch, epoch: store_epoch(batch, f"{root}/updates", epoch) and None)
+    run_to_end(writer.trigger(availableNow=True).start())
+
+
 def stream_duplicate_order_alerts(spark: SparkSession, landing: str, root: str, pattern: str = "*.parquet", max_files: int | None = None) -> DataFrame:
-    """An alert for every record whose order id arrived before, appended exactly once to ``root/alerts``."""
-    s = _stream(spark, landing, pattern, max_files).where(F.col("id").isNotNull()).select("id", "batch_id", "entry_idx", "order_pos")
-    q = (
-        repeat_arrivals(s)
-        .withColumnRenamed("id", "order_id")
-        .writeStream.format("parquet")
-        .option("path", f"{root}/alerts")
-        .option("checkpointLocation", f"{root}/_checkpoints/alerts")
-        .trigger(availableNow=True)
-        .start()
-    )
-    run_to_end(q)
+    """An alert for every record whose order id arrived before, stored exactly once under ``root/alerts``."""
+
+    def step(batch: DataFrame, epoch: int) -> None:
+        spark = batch.sparkSession
+        position = F.struct("batch_id", "entry_idx", "order_pos")
+        records = batch.where(F.col("id").isNotNull()).select("id", *[F.col(c) for c in ("batch_id", "entry_idx", "order_pos")])
+        new = records.groupBy("id").agg(F.min(position).alias("p")).select("id", "p.*")
+        known = before_epoch(spark, f"{root}/seen", epoch, f"id bigint, {_POSITION}").drop("epoch")
+        known = known.join(new.select("id"), "id", "left_semi")
+        firsts = known.unionByName(cleaning.drop_known(new, "id", known))
+        firsts = firsts.select("id", *[F.col(c).alias(f"first_{c}") for c in ("batch_id", "entry_idx", "order_pos")])
+        repeated = records.join(firsts, "id").where(position != F.struct("first_batch_id", "first_entry_idx", "first_order_pos"))
+        store_epoch(repeated.withColumnRenamed("id", "order_id"), f"{root}/alerts", epoch)
+        store_epoch(cleaning.drop_known(new, "id", known), f"{root}/seen", epoch)
+
+    _run(feed_stream(spark, landing, pattern, max_files), step, root)
     return spark.read.parquet(f"{root}/alerts").select(
         "batch_id", "entry_idx", "order_pos", "order_id", "first_batch_id", "first_entry_idx", "first_order_pos"
     )
@@ -163,51 +164,44 @@ def stream_duplicate_order_alerts(spark: SparkSession, landing: str, root: str,
 def daily_stream_load(spark: SparkSession, landing: str, root: str, store: wh.Warehouse, pattern: str = "*.parquet", max_files: int | None = None) -> DataFrame:
     """The daily load as a restartable stream: each arriving batch updates the stored tables.
 
-    Each micro-batch hands its batches (one, or several after a pause) to
-    ``warehouse.load_batches``, which loads them in batch order and rewrites
-    only their own folders, so a micro-batch replayed after a crash counts
-    nothing twice, and the checkpoint resumes at the next unloaded file.
+    Records are first kept under ``root/arrived``. Then every batch from the
+    earliest one in the micro-batch on is loaded from there, so a batch whose
+    files arrive in two micro-batches ends up as if it had arrived whole. A load
+    rewrites only its batches' own folders, so a replay counts nothing twice.
     """
-    s = _stream(spark, landing, pattern, max_files)
-
-    def load(batch: DataFrame, epoch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            wh.load_batches(store, batch)
-        finally:
-            batch.unpersist()
-
-    q = (
-        s.writeStream.foreachBatch(load)
-        .option("checkpointLocation", f"{root}/_checkpoints/load")
-        .trigger(availableNow=True)
-        .start()
-    )
-    run_to_end(q)
+
+    def step(batch: DataFrame, epoch: int) -> None:
+        store_epoch(batch, f"{root}/arrived", epoch)
+        arrived = spark.read.schema(batch.schema).parquet(f"{root}/arrived")
+        first = spark.read.schema(batch.schema).parquet(f"{root}/arrived/epoch={epoch}").agg(F.min("batch_id")).first()[0]
+        if first is not None:
+            wh.load_batches(store, arrived.where(F.col("batch_id") >= first))
+
+    _run(feed_stream(spark, landing, pattern, max_files), step, root)
     return store.summary()
 
 
-# --- jobs over a folder of tables: the feed table is the landing folder's only file ----------------
+# --- jobs over a folder of tables: the feed table is the landing folder ---------------------------
 
 
-def _feed_pattern() -> str:
-    return f"{tables.ORDER_FEED}.parquet"
+def _feed(folder: str) -> str:
+    return tables.table_path(folder, tables.ORDER_FEED)
 
 
 def running_user_state_job(spark: SparkSession, folder: str) -> DataFrame:
-    return running_user_state(spark, folder, new_work_dir(spark, "running_user_state"), _feed_pattern())
+    return running_user_state(spark, _feed(folder), new_work_dir(spark, "running_user_state"))
 
 
 def stream_daily_revenue_job(spark: SparkSession, folder: str) -> DataFrame:
-    return stream_daily_revenue(spark, folder, new_work_dir(spark, "stream_daily_revenue"), _feed_pattern())
+    return stream_daily_revenue(spark, _feed(folder), new_work_dir(spark, "stream_daily_revenue"))
 
 
 def stream_monthly_distinct_users_job(spark: SparkSession, folder: str) -> DataFrame:
-    return stream_monthly_distinct_users(spark, folder, new_work_dir(spark, "stream_monthly_distinct_users"), _feed_pattern())
+    return stream_monthly_distinct_users(spark, _feed(folder), new_work_dir(spark, "stream_monthly_distinct_users"))
 
 
 def stream_duplicate_order_alerts_job(spark: SparkSession, folder: str) -> DataFrame:
-    return stream_duplicate_order_alerts(spark, folder, new_work_dir(spark, "stream_duplicate_order_alerts"), _feed_pattern())
+    return stream_duplicate_order_alerts(spark, _feed(folder), new_work_dir(spark, "stream_duplicate_order_alerts"))
 
 
 def daily_stream_load_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -215,7 +209,7 @@ def daily_stream_load_job(spark: SparkSession, folder: str) -> DataFrame:
 
     root = new_work_dir(spark, "daily_stream_load")
     store = seeded_warehouse(spark, folder, f"{root}/warehouse")
-    return daily_stream_load(spark, folder, root, store, _feed_pattern())
+    return daily_stream_load(spark, _feed(folder), root, store)
 
 
 # --- SQL statements of the results (DuckDB) ---------------------------------------
