@@ -33,8 +33,8 @@ CELLS = 1 << 16
 #: About so many labelled documents of each language are counted (all, if it has fewer).
 TRAINING_DOCS = 5000
 WORD_BYTES = 1024
-#: Numbers held at once for trigram look-ups.
-WORK = 1 << 23
+#: Numbers held at once for trigram look-ups, and bytes of text read at once.
+WORK, RUN_BYTES = 1 << 21, 1 << 20
 STEPS = 6
 
 # ASCII letters and all bytes of characters beyond ASCII stay, the rest separates words.
@@ -68,7 +68,7 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for language in pc.unique(batch["lang"]).to_pylist():
             data, offsets = utf8(pc.utf8_lower(batch["text"].filter(pc.equal(batch["lang"], language))))
-            for i, j in slices(offsets, WORK):
+            for i, j in slices(offsets, RUN_BYTES):
                 cells = _trigrams(data[offsets[i] : offsets[j]], offsets[i : j + 1] - offsets[i])[0]
                 counts[language] = counts.get(language, 0) + np.bincount(cells, minlength=CELLS)
     yield pa.RecordBatch.from_pydict(
@@ -134,7 +134,7 @@ def _predictor(model: Model):
         for batch in batches:
             data, offsets = utf8(pc.utf8_lower(batch["doc"].field("text")))
             answer, score = np.full(batch.num_rows, len(model.languages)), np.zeros(batch.num_rows)
-            for i, j in slices(offsets, WORK // 4):
+            for i, j in slices(offsets, RUN_BYTES):
                 cells, starts, texts = _trigrams(data[offsets[i] : offsets[j]], offsets[i : j + 1] - offsets[i])
                 if not len(starts) or not model.languages:
                     continue

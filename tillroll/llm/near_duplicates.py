@@ -45,7 +45,7 @@ BANDS, ROWS = 32, 6
 SAMPLES = BANDS * ROWS
 SKETCH_BITS = 512
 #: Texts are hashed in runs of about so many bytes, long ones by themselves.
-RUN_BYTES = 1 << 21
+RUN_BYTES = 1 << 20
 #: Nodes in a block: of sketches compared for one key, and of full sets compared for one cluster.
 SKETCH_BLOCK, SET_BLOCK = 4096, 256
 #: Columns of the 0/1 matrix multiplied at once.

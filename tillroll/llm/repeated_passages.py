@@ -49,7 +49,7 @@ LENGTH, LEAD = 100, 32
 #: Anchors a window can name.
 REACH = LENGTH - LEAD + 1
 #: Bytes hashed at once; longer texts are read in overlapping pieces.
-RUN_BYTES = 1 << 21
+RUN_BYTES = 1 << 20
 #: Bytes of text per bucket of an array.
 BUCKET_BYTES = 16 << 20
 #: Spans of all documents together that may be broadcast, 16 bytes each.
