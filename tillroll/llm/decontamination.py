@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tillroll.llm.joins import small_batches
 from tillroll.tables import read_table
 
 WINDOW = 10
@@ -186,6 +187,7 @@ def mark_items(docs: DataFrame, items: DataFrame, window: int = WINDOW, block_wo
     ``marks`` holds ``n_words``, the ``spans`` of words inside windows and the
     ids of the ``items`` these are from. ``items`` has ``item_id`` and ``text``.
     """
+    small_batches(docs.sparkSession)
     out = docs.select(F.struct("*").alias("doc"), F.lit(None).cast(MARKS).alias("marks"))
     for block in _blocks(items, block_words):
         out = out.mapInArrow(_marker(block, window), out.schema)

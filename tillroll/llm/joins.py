@@ -1,8 +1,8 @@
-"""Joins of a large table with one that is usually small, and shared read access to the corpus tables."""
+"""Joins of a large table with one that is usually small; how texts reach Python tasks."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.session import work_root
@@ -11,6 +11,16 @@ from tillroll.session import work_root
 BROADCAST_ROWS = 1_000_000
 
 
+#: Texts, and bytes, that a Python task gets at once.
+BATCH_TEXTS, BATCH_BYTES = 1000, 4 << 20
+
+
+def small_batches(spark: SparkSession) -> None:
+    """Let the session hand texts to Python tasks a few MB at a time; its defaults are made for short rows."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_TEXTS)
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
+
+
 def settled(df: DataFrame) -> DataFrame:
     """``df`` computed once and stored in the shared checkpoint folder."""
     work_root(df.sparkSession)

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillroll.llm.buffers import slices, utf8
+from tillroll.llm.joins import small_batches
 from tillroll.tables import read_table
 
 UNKNOWN = "und"
@@ -78,6 +79,7 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def fit(labelled: DataFrame, docs: int = TRAINING_DOCS) -> Model:
     """Trigram probabilities from rows ``(lang, text)``, on about ``docs`` of them per language."""
+    small_batches(labelled.sparkSession)
     labelled = labelled.where("lang is not null and text is not null").select("lang", "text")
     sizes = dict(sorted(labelled.groupBy("lang").count().collect()))
     share = F.create_map(*(F.lit(x) for k, n in sizes.items() for x in (k, min(1.0, docs / n)))) if sizes else F.lit(None)
@@ -159,6 +161,7 @@ def with_language(docs: DataFrame, model: Model) -> DataFrame:
 
     Only ``text`` is read for the prediction.
     """
+    small_batches(docs.sparkSession)
     rows = docs.select(F.struct("*").alias("doc"))
     out = rows.mapInArrow(_predictor(model), T.StructType([*rows.schema.fields]).add("lang_pred", "string").add("score", "double"))
     known = F.coalesce(F.col("doc.text").rlike(r"\p{L}"), F.lit(False))

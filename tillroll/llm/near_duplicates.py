@@ -38,7 +38,7 @@ from pyspark.sql import functions as F
 
 from tillroll.llm.buffers import Powers, lowered, mixed, prefix_hash, slices, stretch_hash, utf8
 from tillroll.llm.components import components, forest
-from tillroll.llm.joins import join_narrow, settled
+from tillroll.llm.joins import join_narrow, settled, small_batches
 from tillroll.tables import read_table
 
 BANDS, ROWS = 32, 6
@@ -246,6 +246,7 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 5, percent: int = 80)
     Documents with a similarity of at least ``percent`` / 100 are linked;
     ``component_id`` is the smallest id reachable, and that document is kept.
     """
+    small_batches(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     signed = docs.mapInArrow(_signer(shingle), "doc_id long, n_shingles long, node long, keys array<long>, sketch array<long>")
     signed = settled(signed)

@@ -41,7 +41,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm.buffers import Powers, prefix_hash, slices, stretch_hash, utf8
-from tillroll.llm.joins import settled
+from tillroll.llm.joins import settled, small_batches
 from tillroll.session import new_work_dir
 from tillroll.tables import read_table
 
@@ -325,12 +325,13 @@ def with_repeats(docs: DataFrame, batches: int = 4) -> DataFrame:
     arrived one after another. ``edges`` is null where nothing repeats.
     """
     spark = docs.sparkSession
+    small_batches(spark)
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
     known = docs.where("doc_id is not null")
     total = known.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = max(8, -(-total // BUCKET_BYTES))
     index = PassageIndex(spark, new_work_dir(spark, "passages"), buckets, buckets)
-    bounds = known.approxQuantile("doc_id", [k / batches for k in range(1, batches)], 0.01) if total else []
+    bounds = known.approxQuantile("doc_id", [k / batches for k in range(1, batches)], 0.01) if total and batches > 1 else []
     edges = [None, *sorted({int(b) for b in bounds}), None]
     for low, high in zip(edges[:-1], edges[1:], strict=True):
         index.add(known.where((F.lit(low is None) | (F.col("doc_id") > low)) & (F.lit(high is None) | (F.col("doc_id") <= high))))
