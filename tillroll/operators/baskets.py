@@ -3,7 +3,7 @@
 A basket is the set of distinct non-null variant ids of one counted order.
 Pair counting prunes first (a pair can only reach ``min_orders`` if both of its
 variants do), so pairs are formed only from frequent variants; the pairs of an
-order are built with array functions in the JVM and counted with a partial
+order are generated one at a time in the JVM and counted with a partial
 aggregate. Sets of any size use Spark ML's parallel FP-growth, which is exact
 for every set at or above the support threshold.
 """
@@ -63,18 +63,6 @@ def top_variants_by_units(feed: DataFrame, k: int = 20) -> DataFrame:
     )
 
 
-def _pairs(items: Column) -> Column:
-    """All (a, b) with a < b from a sorted distinct array."""
-    return F.flatten(
-        F.transform(
-            items,
-            lambda a, i: F.transform(
-                F.slice(items, i + 2, F.greatest(F.size(items), F.lit(1))), lambda b: F.struct(a.alias("a"), b.alias("b"))
-            ),
-        )
-    )
-
-
 def variant_pair_counts(feed: DataFrame, min_orders: int = 5) -> DataFrame:
     """Unordered pairs of different variants bought together in at least ``min_orders`` orders."""
     work_root(feed.sparkSession)
@@ -88,9 +76,12 @@ def variant_pair_counts(feed: DataFrame, min_orders: int = 5) -> DataFrame:
         .agg(F.array_sort(F.collect_list("variant_id")).alias("items"))
         .where(F.size("items") >= 2)
     )
-    pairs = kept.select(F.explode(_pairs(F.col("items"))).alias("p"))
+    # One explode per side, so that the pairs of a very large order stream out one by one.
+    firsts = kept.select("items", F.posexplode("items").alias("i", "variant_a"))
+    later = F.slice("items", F.col("i") + 2, F.size("items"))
     return (
-        pairs.groupBy(F.col("p.a").alias("variant_a"), F.col("p.b").alias("variant_b"))
+        firsts.select("variant_a", F.explode(later).alias("variant_b"))
+        .groupBy("variant_a", "variant_b")
         .agg(F.count("*").alias("n_orders"))
         .where(F.col("n_orders") >= min_orders)
     )
