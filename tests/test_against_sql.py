@@ -7,8 +7,10 @@ import pytest
 from tests.compare import assert_same
 from tillroll.operators import baskets as bk
 from tillroll.operators import cleaning as cl
+from tillroll.operators import contacts
 from tillroll.operators import records as rec
 from tillroll.operators import reports as rp
+from tillroll.operators import stored_tables as st
 from tillroll.operators import users as us
 
 CASES = {
@@ -64,6 +66,10 @@ CASES = {
     "variant_pair_counts": (bk.variant_pair_counts_job, bk.VARIANT_PAIR_COUNTS_SQL),
     "late_arrival_orders": (rp.late_arrival_orders_job, rp.LATE_ARRIVAL_ORDERS_SQL),
     "user_value_bands": (rp.user_value_bands_job, rp.USER_VALUE_BANDS_SQL),
+    "file_delivery_calendar": (rp.file_delivery_calendar_job, rp.FILE_DELIVERY_CALENDAR_SQL),
+    "product_monthly_sales": (st.product_monthly_sales_job, st.PRODUCT_MONTHLY_SALES_SQL),
+    "stored_line_completeness": (st.stored_line_completeness_job, st.STORED_LINE_COMPLETENESS_SQL),
+    "user_contact_history": (contacts.user_contact_history_job, contacts.USER_CONTACT_HISTORY_SQL),
     "line_item_price_drift": (bk.line_item_price_drift_job, bk.LINE_ITEM_PRICE_DRIFT_SQL),
 }
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tests.compare import assert_same
 from tillroll import tables
 from tillroll.operators import cleaning as cl
+from tillroll.operators import stored_tables as st
 from tillroll.operators import users as us
 from tillroll.plans import loads
 from tillroll.plans import warehouse as wh
@@ -26,6 +27,8 @@ CASES = {
     "user_stats_upsert": (loads.user_stats_upsert, us.USER_STATS_UPSERT_SQL),
     "stored_orders_dedup": (loads.stored_orders_dedup, cl.STORED_ORDERS_DEDUP_SQL),
     "stored_line_item_dedup": (loads.stored_line_item_dedup, cl.STORED_LINE_ITEM_DEDUP_SQL),
+    "snapshot_repair": (loads.snapshot_repair, st.SNAPSHOT_REPAIR_SQL),
+    "stored_orders_refresh": (loads.stored_orders_refresh, st.STORED_ORDERS_REFRESH_SQL),
     "order_validation_quarantine": (loads.order_validation_quarantine, cl.ORDER_VALIDATION_QUARANTINE_SQL),
 }
 

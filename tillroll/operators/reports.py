@@ -221,9 +221,39 @@ def late_arrival_orders(feed: DataFrame, min_days: int = 7) -> DataFrame:
     return late.where(F.col("days_late") >= min_days)
 
 
+def file_delivery_calendar(feed: DataFrame) -> DataFrame:
+    """Every calendar day the feed spans, with how often its daily file arrived and what it held.
+
+    No delivery means a missing file, two or more a file sent again. Names that
+    are not a daily file of a real date are left out.
+    """
+    file_date = F.try_to_date(F.substring("file_name", 1, 10), "yyyy-MM-dd")
+    daily = feed.where(F.col("file_name").rlike(fx.DAILY_FILE_PATTERN)).withColumn("found", file_date)
+    found = daily.where(F.col("found").isNotNull()).groupBy("found").agg(
+        F.count_distinct("batch_id", "entry_idx").alias("n_deliveries"),
+        F.count("*").alias("n_records"),
+        F.count_distinct("id").alias("n_orders"),
+        F.min("batch_id").alias("first_batch_id"),
+        F.max("batch_id").alias("last_batch_id"),
+    )
+    # One row per day by now: each is followed by the days up to the next one found.
+    until = F.coalesce(F.date_sub(F.lead("found").over(Window.orderBy("found")), 1), F.col("found"))
+    days = found.withColumn("until", until).withColumn("file_date", F.explode(F.sequence("found", "until")))
+    arrived = F.col("file_date") == F.col("found")
+    return days.select(
+        "file_date",
+        *(F.when(arrived, F.col(c)).otherwise(0).alias(c) for c in ("n_deliveries", "n_records", "n_orders")),
+        *(F.when(arrived, F.col(c)).alias(c) for c in ("first_batch_id", "last_batch_id")),
+    )
+
+
 # --- jobs over a folder of tables -------------------------------------------------
 
 
+def file_delivery_calendar_job(spark: SparkSession, folder: str) -> DataFrame:
+    return file_delivery_calendar(tables.order_feed(spark, folder))
+
+
 def user_value_bands_job(spark: SparkSession, folder: str) -> DataFrame:
     return user_value_bands(tables.user_snapshot(spark, folder))
 
@@ -377,3 +407,11 @@ USER_VALUE_BANDS_SQL = f"""SELECT user_id, total_spend, total_orders,
   {" + ".join(f"CAST(total_spend >= {n} AS INTEGER)" for n in SPEND_LIMITS)} AS spend_band,
   {" + ".join(f"CAST(total_orders >= {n} AS INTEGER)" for n in ORDER_LIMITS)} AS order_band
 FROM user_snapshot"""
+
+FILE_DELIVERY_CALENDAR_SQL = """WITH f AS (
+  SELECT *, CAST(try_strptime(file_name, '%Y-%m-%d.json') AS DATE) AS d FROM order_feed
+  WHERE regexp_full_match(file_name, '[0-9]{4}-[0-9]{2}-[0-9]{2}[.]json')),
+days AS (SELECT CAST(unnest(generate_series(min(d), max(d), INTERVAL 1 DAY)) AS DATE) AS file_date FROM f)
+SELECT file_date, count(DISTINCT (batch_id, entry_idx)) FILTER (WHERE d IS NOT NULL) AS n_deliveries, count(d) AS n_records,
+  count(DISTINCT id) AS n_orders, min(batch_id) AS first_batch_id, max(batch_id) AS last_batch_id
+FROM days LEFT JOIN f ON f.d = days.file_date GROUP BY file_date"""

@@ -15,7 +15,7 @@ from pyspark.sql.window import Window
 from tillroll import tables
 from tillroll.functions import orders as fx
 from tillroll.functions import sql_statements as rs
-from tillroll.operators import cleaning, users
+from tillroll.operators import cleaning, stored_tables, users
 from tillroll.plans import warehouse as wh
 from tillroll.session import new_work_dir, work_root
 from tillroll.sources import archives, documents
@@ -159,6 +159,24 @@ def stored_line_item_dedup(spark: SparkSession, folder: str) -> DataFrame:
     return back.select("line_item_id", "n_copies", "order_id", "variant_id", "quantity", "price")
 
 
+def snapshot_repair(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the repaired user summary as a new snapshot beside the previous one; return it read back."""
+    root = new_work_dir(spark, "snapshot_repair")
+    repaired = stored_tables.snapshot_repair(tables.user_snapshot(spark, folder), tables.loaded_orders(spark, folder))
+    repaired.write.parquet(f"{root}/user_stats")
+    return spark.read.schema(wh.SUMMARY_SCHEMA).parquet(f"{root}/user_stats")
+
+
+def stored_orders_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the stored orders, by month, with the newer versions that the feed sent again; list them all."""
+    root = new_work_dir(spark, "stored_orders_refresh")
+    refreshed = stored_tables.stored_orders_refresh(tables.loaded_orders(spark, folder), tables.order_feed(spark, folder))
+    refreshed.hint("rebalance", "year_month").write.partitionBy("year_month").parquet(f"{root}/orders")
+    return spark.read.parquet(f"{root}/orders").select(
+        "order_id", "user_id", "total_price", "confirmed", *fx.TIME_FIELDS, "line_item_total", "year_month", "refreshed"
+    )
+
+
 def order_validation_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Write failing records whole, with the reason, to a side table; list them."""
     root = new_work_dir(spark, "order_validation_quarantine")
