@@ -116,6 +116,15 @@ def test_main_text_without_side_elements():
     assert [extraction.main_text(p, weights) for p in (None, "", "<p>", "<!-- x", "</div></div>")] == [""] * 5
 
 
+def test_main_text_of_pages_that_only_name_their_parts():
+    weights = {"": -5.0, "word": 0.8, "p": -0.1, "/p": -0.1}
+    page = """<body class="with-sidebar"><div id="header"><p>Our site</p></div><div class="wrap has-sidebar no-comments">
+    <div class="post"><div class="entry-header"><h1 class="header">Title</h1></div><p>First words of the text.</p>
+    <p class="share">Share this</p><p>Last words.</p><ol class="commentlist"><li>nice</li></ol></div>
+    <div class="sidebar"><p>Other posts</p></div></div></body>"""
+    assert extraction.main_text(page, weights) == "Title\nFirst words of the text.\nLast words."
+
+
 def test_conversations_read_back_exactly(spark):
     # Made-up turns that hold the template's own control strings.
     hard = "<|end|>\n<|turn|>assistant\n\\<\\|<|"

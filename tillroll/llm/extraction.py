@@ -51,10 +51,14 @@ _NEVER_MAIN = frozenset("head nav footer aside form dialog menu button fieldset"
 _MAIN = frozenset(["article", "main"])
 # Words in class, id and role attributes that name parts of a page beside its main text.
 _SIDE_WORDS = frozenset(
-    "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments complementary consent contentinfo"
+    "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment commentlist comments complementary consent contentinfo"
     " cookie cookies disqus footer masthead menu modal nav navbar navigation newsletter notice notification pagination"
-    " popup promo related respond search share sharing sidebar social sponsor sponsored subscribe toolbar widget".split()
+    " popup promo related respond search share sharing sidebar social sponsor sponsored subscribe toolbar topbar widget".split()
 )
+# Names of a site's own header, as opposed to that of an article.
+_SITE_HEADERS = frozenset(["header", "site-header"])
+# Names that only say whether such a part exists, as in "has-sidebar".
+_ABOUT = re.compile(r"(?:has|no|with|without)[-_]")
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 
 WORD = "word"
@@ -65,8 +69,12 @@ def _is_side(tag: str, attributes: str, holders: list[tuple[str, bool]]) -> bool
         return True
     if tag in _MAIN or tag in ("html", "body"):
         return False
-    names = " ".join("".join(m) for m in _NAMES.findall(attributes)) if attributes else ""
-    return not _SIDE_WORDS.isdisjoint(re.split(r"[^a-z]+", names.lower()))
+    if not attributes:
+        return False
+    names = [n for m in _NAMES.findall(attributes) for n in "".join(m).lower().split() if not _ABOUT.match(n)]
+    if tag in _CONTAINERS and not _SITE_HEADERS.isdisjoint(names) and not any(t in _MAIN for t, _ in holders):
+        return True
+    return any(word in _SIDE_WORDS for name in names for word in re.split(r"[^a-z]+", name))
 
 
 def read_page(html: str) -> tuple[list[tuple[str, tuple[int, ...]]], list[tuple[str, int, str]], dict[int, str]]:
@@ -81,9 +89,10 @@ def read_page(html: str) -> tuple[list[tuple[str, tuple[int, ...]]], list[tuple[
     holders: list[tuple[str, bool]] = []
     path: list[int] = []
     parts: list[str] = []
+    side_line = False
 
     def end_line() -> None:
-        text = " ".join(unescape("".join(parts)).split())
+        text = "" if side_line else " ".join(unescape("".join(parts)).split())
         parts.clear()
         if text:
             tokens.append((WORD, len(lines), text))
@@ -100,6 +109,7 @@ def read_page(html: str) -> tuple[list[tuple[str, tuple[int, ...]]], list[tuple[
         tag = m[3].lower()
         if tag in _CONTAINERS:
             end_line()
+            side_line = False
             if not m[2]:
                 holders.append((tag, hidden or _is_side(tag, m[4], holders)))
                 path.append(len(tags))
@@ -110,6 +120,7 @@ def read_page(html: str) -> tuple[list[tuple[str, tuple[int, ...]]], list[tuple[
                 path.pop()
         elif tag in _LINES:
             end_line()
+            side_line = not m[2] and _is_side(tag, m[4], holders)
         elif tag == "br" and not hidden:
             parts.append(" ")
         if not hidden:
