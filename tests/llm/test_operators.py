@@ -181,6 +181,14 @@ def test_sources_come_near_their_targets(spark):
     assert mix.columns == table.columns and mix.count() == sum(r.copies for r in rows)
 
 
+def test_targets_share_all_words_when_sources_tie(spark):
+    for sizes in ([100, 200], [100, 200, 300], [60] * 6):
+        table = spark.createDataFrame([(f"s{i}", n) for i, n in enumerate(sizes)], "source string, source_size long")
+        found = [r.target for r in mixing.targets(table).collect()]
+        assert sum(found) == pytest.approx(sum(sizes))
+        assert all(0 < target <= mixing.MAX_RATE * max(sizes) for target in found)
+
+
 def test_archives_read_back(spark):
     page = "é" * 600
     rows = [(1, "u 1", page), (2, None, page), (3, "u", "x"), (4, "u", "x"), (5, "u", None), (None, "u", page), (2**60 + 1, "u", page)]

@@ -77,8 +77,9 @@ def targets(sizes: DataFrame, weight=cycled_weight, max_rate: int = MAX_RATE) ->
         sizes.withColumn("_weight", weight(F.row_number().over(by_name)))
         .withColumn("_reach", limit / F.col("_weight"))
         .withColumn("_level", level)
-        # The first source that stays within its limit sets the level for all after it.
-        .withColumn("_level", F.min(F.when(F.col("_level") <= F.col("_reach"), F.struct("_reach", "_level"))).over(everything)["_level"])
+        .withColumn("_position", F.row_number().over(reached))
+        # The first source that stays within its limit sets the level for all; sources may tie in reach, not in position.
+        .withColumn("_level", F.min(F.when(F.col("_level") <= F.col("_reach"), F.struct("_position", "_level"))).over(everything)["_level"])
         .withColumn("target", F.least(limit.cast("double"), F.coalesce("_level", F.lit(0.0)) * F.col("_weight")))
         .select("source", "source_size", "target")
     )
