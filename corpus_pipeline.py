@@ -22,8 +22,15 @@ from tillroll.tables import read_table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents with a recognised language; it fills in ``lang`` where that is null."""
-    found = language.with_language(docs, language.fit(docs)).where(F.col("lang_pred") != language.UNKNOWN)
+    """Documents with a recognised language; it fills in ``lang`` where that is null.
+
+    Languages are learned from the rows that have ``lang``. If none has, no
+    language can be told: all documents with a letter stay, and ``lang`` stays null.
+    """
+    model = language.fit(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = language.with_language(docs, model).where(F.col("lang_pred") != language.UNKNOWN)
     lang = F.coalesce("doc.lang", "lang_pred")
     return found.select(F.col("doc").withField("lang", lang).alias("doc")).select("doc.*")
 

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tillroll.llm import (
     chat,
     components,
@@ -149,6 +150,11 @@ def test_languages_of_held_out_and_mixed_texts(spark):
     assert 0.5 < got[2].score < 0.9 and got[3].score == 0
 
 
+def test_documents_without_any_label_stay(spark):
+    kept = corpus_pipeline.keep_known_languages(spark, docs(spark, ["one two", "drei", None, "", "12 !?"]), "")
+    assert sorted((r.doc_id, r.lang) for r in kept.collect()) == [(0, None), (1, None)]
+
+
 def test_near_duplicates_as_in_a_full_comparison(spark):
     base, pick, texts = prose(21, 200).split(), random.Random(2), list(ODD)
     for k in range(60):
