@@ -126,6 +126,15 @@ def test_main_text_of_pages_that_only_name_their_parts():
     assert extraction.main_text(page, weights) == "Title\nFirst words of the text.\nLast words."
 
 
+def test_main_text_keeps_parts_whose_names_only_contain_a_side_word():
+    weights = {"": -5.0, "word": 0.8, "p": -0.1, "/p": -0.1}
+    page = """<article><div class="post category-social"><h2 id="related-work">Related work</h2><p>Earlier words.</p>
+    <section id="search-algorithms"><p>How to look.</p></section><section id="search"><h3 id="search">Search</h3></section>
+    <div class="content-sidebar-wrap"><p data-id="ad">The end.</p></div><div class="ad-300x250">buy</div><div id="search-form">find</div>
+    <div class="related-posts"><p>More</p></div><div class="post-comments" id="c1"><p>nice</p></div></div></article>"""
+    assert extraction.main_text(page, weights) == "Related work\nEarlier words.\nHow to look.\nSearch\nThe end."
+
+
 def test_conversations_read_back_exactly(spark):
     # Made-up turns that hold the template's own control strings.
     hard = "<|end|>\n<|turn|>assistant\n\\<\\|<|"

@@ -10,7 +10,9 @@ The run is then widened to the element that holds it, so that short paragraphs
 at its edges are not lost: the nearest ``article`` or ``main``, else the
 smallest common container, else the run itself. Elements that are never main
 text (menus, forms, adverts, scripts, reader comments and so on) are left out
-of both the scan and the result, also within the region.
+of both the scan and the result, also within the region. A class, id or role
+marks such an element only if the whole name does, as ``related-posts``; ids of
+headings and sections say what the text is about and do not count.
 
 Markup may be broken: tags left open or closed twice, a page that stops in the
 middle. Null or empty html gives an empty text. Extra columns pass through.
@@ -55,11 +57,23 @@ _SIDE_WORDS = frozenset(
     " cookie cookies disqus footer masthead menu modal nav navbar navigation newsletter notice notification pagination"
     " popup promo related respond search share sharing sidebar social sponsor sponsored subscribe toolbar topbar widget".split()
 )
+# Words that complete the name of such a part, before and after, as in "site-footer", "related-posts" or "search-form".
+_OWNERS = "article block bottom entry google main post primary secondary site top wp".split()
+_PIECES = (
+    "area articles bar block box button buttons container form holder icons inner links list notice panel posts section signup slot"
+    " trail unit wrap wrapper"
+).split()
+# A whole name of a part beside the main text; others that contain such a word, as "search-algorithms" or "has-sidebar", name something else.
+_SIDE_NAME = re.compile(
+    r"(?:(?:{})[-_:]+)*(?:{})(?:[-_:]+(?:{}))*(?:[-_:]*\d+(?:x\d+)?)?".format(
+        "|".join(_OWNERS), "|".join(_SIDE_WORDS), "|".join([*_SIDE_WORDS, *_PIECES])
+    )
+)
 # Names of a site's own header, as opposed to that of an article.
 _SITE_HEADERS = frozenset(["header", "site-header"])
-# Names that only say whether such a part exists, as in "has-sidebar".
-_ABOUT = re.compile(r"(?:has|no|with|without)[-_]")
-_NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
+# Elements whose id is mostly made from their heading or term.
+_ANCHORS = frozenset("section h1 h2 h3 h4 h5 h6 dt".split())
+_NAMES = re.compile(r"""(?<![\w-])(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 
 WORD = "word"
 
@@ -71,10 +85,13 @@ def _is_side(tag: str, attributes: str, holders: list[tuple[str, bool]]) -> bool
         return False
     if not attributes:
         return False
-    names = [n for m in _NAMES.findall(attributes) for n in "".join(m).lower().split() if not _ABOUT.match(n)]
+    given = {name.lower(): "".join(values).lower().split() for name, *values in _NAMES.findall(attributes)}
+    if tag in _ANCHORS or "section" in given.get("class", ()):
+        given.pop("id", None)
+    names = [n for own in given.values() for n in own]
     if tag in _CONTAINERS and not _SITE_HEADERS.isdisjoint(names) and not any(t in _MAIN for t, _ in holders):
         return True
-    return any(word in _SIDE_WORDS for name in names for word in re.split(r"[^a-z]+", name))
+    return any(_SIDE_NAME.fullmatch(name) for name in names)
 
 
 def read_page(html: str) -> tuple[list[tuple[str, tuple[int, ...]]], list[tuple[str, int, str]], dict[int, str]]:
