@@ -215,6 +215,13 @@ def test_archives_read_back(spark):
     assert got[1].payload_bytes == 1200 and got[1].payload_digest == hashlib.sha1(page.encode()).hexdigest()
 
 
+@pytest.mark.parametrize("ids", [[0, 5, 2**62 - 1], [-(2**63), 0, 2**63 - 1]])
+def test_archives_hold_pages_with_ids_far_apart(spark, ids):
+    folder = f"file://{new_work_dir(spark, 'archives').removeprefix('file://').removeprefix('file:')}"
+    warc.write_archives(spark.createDataFrame([(i, "u", "x") for i in ids], "page_id long, url string, html string"), folder)
+    assert sorted(r.page_id for r in warc.read_archives(spark, folder).collect()) == ids
+
+
 def test_shards_are_even_and_keep_groups_whole(spark):
     texts = [*ODD, *(prose(k % 150, 30) for k in range(600))]
     rows = sharding.with_shard(docs(spark, texts[:7] + texts[8:]), shards=4).collect()

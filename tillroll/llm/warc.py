@@ -108,9 +108,10 @@ def _with_shard(pages: DataFrame, shard_bytes: int) -> tuple[DataFrame, int]:
 
     A range with more than a shard's bytes is dealt over several by hash.
     """
-    low, high = pages.agg(F.min("page_id"), F.max("page_id")).first()
-    width = max(1, -(-((high or 0) - (low or 0) + 1) // RANGES))
-    part = F.coalesce(F.floor((F.col("page_id") - (low or 0)) / width) + 1, F.lit(0)).cast("int")
+    low, high = (i or 0 for i in pages.agg(F.min("page_id"), F.max("page_id")).first())
+    width = -(-(high - low + 1) // RANGES)
+    # Exact for ids that span all 64 bits: their distance fits no long, and a double would round it into a range too far.
+    part = F.coalesce(F.expr(f"(cast(page_id AS decimal(20, 0)) - ({low})) div {width} + 1"), F.lit(0)).cast("int")
     sizes = dict(pages.groupBy(part).agg(F.sum(F.octet_length("html") + 500)).collect())
     first, parts, shard, filled = [], [], 0, 0
     for r in range(RANGES + 1):
