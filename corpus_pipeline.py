@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm import decontamination, language, mixing, near_duplicates, sharding
-from tillroll.llm.joins import join_narrow
+from tillroll.llm.joins import join_narrow, settled
 from tillroll.session import new_work_dir
 from tillroll.tables import read_table
 
@@ -36,9 +36,21 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The document with the smallest id of each group of near duplicates, and all without one."""
-    repeats = near_duplicates.near_duplicate_groups(docs).where("not kept").select("doc_id").distinct()
-    return join_narrow(docs, repeats, ["doc_id"], "left_anti")
+    """One row of each group of near duplicates, of those with the smallest id, and all rows without an id.
+
+    Rows are told apart by a number of their own, as an id may come twice, with
+    the same text or another one.
+    """
+    # Stored, since the numbers could differ each time they are computed.
+    target = f"{new_work_dir(spark, 'numbered')}/documents"
+    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(target)
+    rows = spark.read.parquet(target)
+    named = rows.where("doc_id is not null")
+    groups = near_duplicates.near_duplicate_groups(named.select(F.col("_row").alias("doc_id"), "text"))
+    members = settled(groups.select(F.col("doc_id").alias("_row"), "component_id").join(named.select("_row", "doc_id"), "_row"))
+    first = members.groupBy("component_id").agg(F.min(F.struct("doc_id", "_row"))["_row"].alias("first"), F.count("*").alias("n"))
+    repeats = join_narrow(members, first.where("n > 1").drop("n"), ["component_id"]).where("_row != first").select("_row")
+    return join_narrow(rows, repeats, ["_row"], "left_anti").drop("_row")
 
 
 def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -183,6 +183,13 @@ def test_near_duplicates_as_in_a_full_comparison(spark):
     assert [got[i].n_shingles for i in range(len(texts))] == [len(s) for s in sets]
 
 
+def test_near_duplicates_are_dropped_by_row(spark):
+    a, b, c = (prose(k, 100) for k in (31, 32, 33))
+    rows = [(1, a), (1, a), (2, b), (3, b), (3, c), (None, c)]
+    kept = corpus_pipeline.drop_near_duplicates(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    assert sorted(map(tuple, kept.collect()), key=str) == [(1, a), (2, b), (3, c), (None, c)]
+
+
 def test_sources_come_near_their_targets(spark):
     # Without the text that is most of its source: it can only be taken whole or not at all.
     table = docs(spark, [*ODD[:7], *ODD[8:], *(prose(k, 5 + k % 40) for k in range(400))])
