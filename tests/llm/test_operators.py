@@ -106,6 +106,14 @@ def test_repeated_bytes_are_removed_exactly(spark, batches):
         assert got[i].n_spans == (np.diff(np.concatenate([[0], gone])) == 1).sum()
 
 
+def test_texts_that_share_an_id_are_cut_by_their_own_repeats(spark):
+    shared, short = prose(41, 60), prose(42, 40)
+    rows = [(1, shared), (2, f"{prose(43, 200)} {shared}"), (2, short), (2, short), (None, shared)]
+    cut = repeated_passages.without_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    got = sorted(((r.doc_id, bytes(r.kept).decode()) for r in cut), key=str)
+    assert got == sorted([(1, shared), (2, f"{prose(43, 200)} "), (2, short), (2, short), (None, shared)], key=str)
+
+
 def test_main_text_without_side_elements():
     weights = {"": -5.0, "word": 0.8, "p": -0.1, "/p": -0.1}
     page = """<html><head><title>t</title></head><body><nav><a href=x>menu</a></nav><div class="cookie-notice">we use</div>

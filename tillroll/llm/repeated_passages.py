@@ -26,7 +26,8 @@ the corpus. Contexts repeated within one task's text are settled there, which
 keeps frequent passages from meeting in one bucket.
 
 Odd rows: a null text is empty. Rows without an id stay whole and are not
-compared. Rows that repeat an id count as the same document.
+compared. Rows that repeat both id and text count as the same document;
+different texts under one id are documents of their own, one after the other.
 """
 
 from __future__ import annotations
@@ -41,7 +42,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm.buffers import Powers, prefix_hash, slices, stretch_hash, utf8
-from tillroll.llm.joins import settled, small_batches
+from tillroll.llm.joins import join_narrow, settled, small_batches
 from tillroll.session import new_work_dir
 from tillroll.tables import read_table
 
@@ -318,6 +319,18 @@ def _repeated_windows(buckets: int):
     return scan
 
 
+def _told_apart(docs: DataFrame) -> DataFrame:
+    """``docs`` with the given id as ``own_id``, and a ``doc_id`` in the same order that no two texts share."""
+    docs = docs.withColumn("own_id", F.col("doc_id"))
+    known = docs.where("doc_id is not null")
+    if known.groupBy("doc_id").count().where("count > 1").isEmpty():
+        return docs
+    digest = F.xxhash64("text").alias("digest")
+    texts = known.select("own_id", digest).distinct().repartitionByRange("own_id", "digest").sortWithinPartitions("own_id", "digest")
+    numbers = settled(texts.withColumn("doc_id", F.monotonically_increasing_id()))
+    return join_narrow(docs.select("own_id", "text", digest), numbers, ["own_id", "digest"], "left").drop("digest")
+
+
 def with_repeats(docs: DataFrame, batches: int = 4) -> DataFrame:
     """``docs(doc_id, text)`` with ``edges``: start and end, in bytes, of each run that repeats earlier text.
 
@@ -327,7 +340,8 @@ def with_repeats(docs: DataFrame, batches: int = 4) -> DataFrame:
     spark = docs.sparkSession
     small_batches(spark)
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
-    known = docs.where("doc_id is not null")
+    docs = _told_apart(docs)
+    known = docs.where("doc_id is not null").select("doc_id", "text")
     total = known.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = max(8, -(-total // BUCKET_BYTES))
     index = PassageIndex(spark, new_work_dir(spark, "passages"), buckets, buckets)
@@ -338,7 +352,8 @@ def with_repeats(docs: DataFrame, batches: int = 4) -> DataFrame:
     closely = _with_edges(known, index.found("open"), buckets, 0, "inner")
     windows = closely.mapInArrow(_windows(buckets), _PACKED)
     single = _dealt(windows, buckets).mapInArrow(_repeated_windows(buckets), _PACKED).select("bucket", "packed")
-    return _with_edges(docs, index.found("repeated").union(single), buckets, LENGTH - 1, "left")
+    found = _with_edges(docs, index.found("repeated").union(single), buckets, LENGTH - 1, "left")
+    return found.select(F.col("own_id").alias("doc_id"), "text", "edges")
 
 
 def _cutter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
