@@ -46,7 +46,7 @@ from tillroll.session import new_work_dir
 from tillroll.tables import read_table
 
 #: Bytes of text in a block, and bytes of text whose groups share a bucket.
-BLOCK_BYTES, BUCKET_BYTES = 8 << 20, 4 << 20
+BLOCK_BYTES, BUCKET_BYTES = 4 << 20, 4 << 20
 #: Word bytes are 0, white space between words 1, the ends of pieces 2.
 _KIND = np.zeros(256, np.uint8)
 _KIND[[0x20, 0x09]] = 1
@@ -113,7 +113,7 @@ def _word_block(texts: pa.Table, block: int, buckets: int, powers: Powers) -> pa
     pieces = np.cumsum(ends, dtype=np.int32)[starts]
     places = np.arange(len(starts)) + pieces
     letters = data[word]
-    offsets = np.append(np.cumsum(word, dtype=np.int64)[starts] - 1, len(letters))
+    offsets = np.append(np.cumsum(word, dtype=np.int32)[starts] - 1, len(letters)).astype(np.int64)
     words = pa.LargeStringArray.from_buffers(len(starts), pa.py_buffer(offsets), pa.py_buffer(letters)).dictionary_encode()
     languages = pc.fill_null(texts["lang"], "und").combine_chunks().dictionary_encode()
     spoken = languages.indices.to_numpy()[np.searchsorted(at, starts, "right") - 1].astype(np.int64)
