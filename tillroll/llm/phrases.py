@@ -15,7 +15,9 @@ are column operations. To count, every block sends each group it holds once,
 with its count, to the bucket of that group; the bucket adds up, gives frequent
 groups a number that holds everywhere, and tells each block which of its groups
 stay. So a very frequent word costs one entry per block, nothing is broadcast,
-and groups are compared by their words or numbers, never by a hash.
+and groups are compared by their words or numbers, never by a hash. A block
+sends one row to each bucket; with very many buckets a row holds few groups,
+but never are there more rows than groups in all blocks.
 
 A phrase is described by the counts of all its beginnings and endings. The
 score of a cut into two parts is ``floor(10^6 a^2 / (l r))`` for the counts of
@@ -46,7 +48,7 @@ from tillroll.session import new_work_dir
 from tillroll.tables import read_table
 
 #: Bytes of text in a block, and bytes of text whose groups share a bucket.
-BLOCK_BYTES, BUCKET_BYTES = 4 << 20, 4 << 20
+BLOCK_BYTES, BUCKET_BYTES = 2 << 20, 8 << 20
 #: Word bytes are 0, white space between words 1, the ends of pieces 2.
 _KIND = np.zeros(256, np.uint8)
 _KIND[[0x20, 0x09]] = 1
