@@ -42,17 +42,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from tillroll.llm.buffers import Powers, lowered, mixed, prefix_hash, stretch_hash, utf8
+from tillroll.llm.buffers import lowered, mixed, utf8
 from tillroll.llm.joins import small_batches
 from tillroll.session import new_work_dir
 from tillroll.tables import read_table
 
 #: Bytes of text in a block, and bytes of text whose groups share a bucket.
-BLOCK_BYTES, BUCKET_BYTES = 2 << 20, 8 << 20
+BLOCK_BYTES, BUCKET_BYTES = 1 << 20, 8 << 20
 #: Word bytes are 0, white space between words 1, the ends of pieces 2.
 _KIND = np.zeros(256, np.uint8)
 _KIND[[0x20, 0x09]] = 1
 _KIND[[*b".,;:!?", *range(0x0A, 0x0E)]] = 2
+_WEIGHTS = mixed(np.arange(1, 65, dtype=np.uint64)) | np.uint64(1)
 
 # A block's relation is one row without a bucket: ``steps`` to the next place, and the ``groups`` there, numbered from
 # 0 within the block. Its groups are one row per bucket, from number ``start`` on: a word with its language, or the
@@ -98,7 +99,17 @@ def _rows(block: int, places: np.ndarray, groups: np.ndarray, hashes: np.ndarray
     return rows
 
 
-def _word_block(texts: pa.Table, block: int, buckets: int, powers: Powers) -> pa.Table:
+def _hashes(words: pa.Array) -> np.ndarray:
+    """A hash per word, only to deal them out: letters weighed by their place, which repeats after 64 bytes."""
+    data, at = utf8(words)
+    if not len(data):
+        return np.zeros(len(words), np.uint64)
+    place = np.arange(len(data)) - np.repeat(at[:-1], np.diff(at))
+    weighed = _WEIGHTS[place & 63] * (data + np.uint64(1))
+    return mixed(np.add.reduceat(weighed, at[:-1]))
+
+
+def _word_block(texts: pa.Table, block: int, buckets: int) -> pa.Table:
     """The words of some texts as an occurrence relation."""
     data, at = utf8(texts["text"].combine_chunks())
     data = lowered(data)
@@ -125,23 +136,20 @@ def _word_block(texts: pa.Table, block: int, buckets: int, powers: Powers) -> pa
     names = pc.binary_join_element_wise(
         languages.dictionary.cast(pa.large_string()).take(pa.array(language)), words.dictionary.take(pa.array(which)), pa.scalar("\n", pa.large_string())
     )
-    flat, bounds = utf8(names)
-    hashes = stretch_hash(prefix_hash(flat, powers), bounds[:-1], bounds[1:])
     names = names.cast(pa.string())
-    rows = _rows(block, places, groups, hashes, buckets, lambda chosen: {"words": names.take(pa.array(chosen)).to_pylist()}, False)
+    rows = _rows(block, places, groups, _hashes(names), buckets, lambda chosen: {"words": names.take(pa.array(chosen)).to_pylist()}, False)
     rows[0] |= {"languages": languages.dictionary.to_pylist(), "sizes": np.bincount(spoken, minlength=len(languages.dictionary)).tolist()}
     return _table(_RELATION, rows)
 
 
 def _word_occurrences(batches: Iterator[pa.RecordBatch], buckets: int, block_bytes: int) -> Iterator[pa.RecordBatch]:
-    first, powers = TaskContext.get().partitionId() << 32, Powers()
-    held, size, n = [], 0, 0
+    first, held, size, n = TaskContext.get().partitionId() << 32, [], 0, 0
     for batch in itertools.chain(batches, [None]):
         if batch is not None:
             held.append(batch)
             size += batch.column("text").nbytes
         if held and (batch is None or size >= block_bytes):
-            yield from _word_block(pa.Table.from_batches(held), first + n, buckets, powers).to_batches()
+            yield from _word_block(pa.Table.from_batches(held), first + n, buckets).to_batches()
             held, size, n = [], 0, n + 1
 
 
