@@ -69,6 +69,30 @@ def test_stream_load_restart_equals_batch_load(spark, small_folder):
     assert_same(got, loads.INCREMENTAL_ORDER_LOAD_SQL, small_folder)
 
 
+def test_late_part_of_a_batch_counts_after_compaction(spark, small_folder):
+    """Half a batch, a compaction, then the other half: as if the batch had landed whole; later batches stay right too."""
+    feed, staging, batches = _landing_by_batch(spark, small_folder)
+    landing, root = new_work_dir(spark, "landing"), new_work_dir(spark, "late-part")
+    store = loads.seeded_warehouse(spark, small_folder, f"{root}/warehouse")
+    split = batches[1]
+    whole = feed.where(F.col("batch_id") == split)
+    early = F.pmod(F.xxhash64("entry_idx", "order_pos"), F.lit(2)) == 0
+    for b in batches:
+        if b != split:
+            _land(spark, staging, landing, b)
+    whole.where(early).coalesce(1).write.parquet(f"{landing}/early")
+    before = jobs.daily_stream_load(spark, landing, root, store)
+    orders = before.agg(F.sum("total_orders")).first()[0]
+    store.compact(batches[0])
+    store.compact(batches[-1])
+    whole.where(~early).coalesce(1).write.parquet(f"{landing}/late")
+    got = jobs.daily_stream_load(spark, landing, root, store)
+    assert got.agg(F.sum("total_orders")).first()[0] > orders
+    assert_same(got, loads.INCREMENTAL_ORDER_LOAD_SQL, small_folder)
+    store.compact(batches[-1])
+    assert_same(store.summary(), loads.INCREMENTAL_ORDER_LOAD_SQL, small_folder)
+
+
 def test_dropped_records_are_counted(spark, folder):
     root = new_work_dir(spark, "dropped")
     jobs.running_user_state(spark, tables.table_path(folder, tables.ORDER_FEED), root)

@@ -24,6 +24,8 @@ user, the row of the newest batch up to ``N`` over the last full snapshot (or
 the earlier loader's summary). A load therefore reads only the previous rows
 of the users it touches and writes only those users, instead of rewriting
 every user ever seen; ``compact`` folds the changes into a new full snapshot.
+When an earlier batch changes, the full snapshots that counted it are marked
+and no longer read.
 """
 
 from __future__ import annotations
@@ -144,20 +146,18 @@ class Warehouse:
         return "/".join([self.root, *parts])
 
     def _batches(self, table: str) -> list[int]:
-        """Batch numbers of a table that finished writing (a ``_SUCCESS`` marker), ascending."""
-        base = self.path(table)
-        jvm = self.spark.sparkContext._jvm
-        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        p = jvm.org.apache.hadoop.fs.Path(base)
-        fs = p.getFileSystem(conf)
-        if not fs.exists(p):
-            return []
-        out = []
-        for status in fs.listStatus(p):
-            name = status.getPath().getName()
-            if name.startswith("batch_id=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                out.append(int(name.split("=", 1)[1]))
-        return sorted(out)
+        """Batch numbers of a table that finished writing (a ``_SUCCESS`` marker) and still hold, ascending."""
+        return batch_folders(self.spark, self.path(table), has=_DONE, lacks=_OUTDATED)
+
+    def outdate(self, first: int) -> None:
+        """Stop using whole summaries written after batch ``first`` or a later one.
+
+        Call it before one of these batches changes. Reads then go back to an
+        earlier summary and the changes of every batch since.
+        """
+        for b in self._batches("user_stats_full"):
+            if b >= first:
+                _mark(self.spark, self.path("user_stats_full", f"batch_id={b}"), _OUTDATED)
 
     def clear(self, batches: set[int]) -> None:
         """Empty what an earlier load of these batches stored, so that a changed batch leaves nothing behind."""
@@ -258,6 +258,8 @@ class Warehouse:
 
     def compact(self, batch_id: int) -> None:
         """Write the whole summary after ``batch_id`` as a new base; later reads start from it."""
+        if batch_id in self._batches("user_stats_full"):
+            return
         self.summary(below=batch_id + 1).write.mode("overwrite").parquet(self.path("user_stats_full", f"batch_id={batch_id}"))
 
     def staging(self) -> DataFrame:
@@ -271,6 +273,7 @@ class Warehouse:
         With ``reject_invalid`` a batch holding any invalid record writes nothing
         but its rejection; otherwise invalid records are skipped one by one.
         """
+        self.outdate(batch_id)
         # The batch's counted orders go to a work folder first; every later step reads
         # that, so the scan, validation and de-duplication run once and lineage stops
         # there. Invalid records are counted while it is written (an observed metric),
@@ -331,12 +334,25 @@ class Warehouse:
         return LoadReport(batch_id, True, None, counts)
 
 
-def _mark_done(spark: SparkSession, folder: str) -> None:
-    """Create the ``_SUCCESS`` marker that tells readers a batch folder is complete."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(folder, "_SUCCESS")
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    fs.create(p, True).close()
+#: Empty files that tell readers a batch folder is complete, or no longer holds.
+_DONE, _OUTDATED = "_SUCCESS", "_OUTDATED"
+
+
+def _mark(spark: SparkSession, folder: str, marker: str) -> None:
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder, marker)
+    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(p, True).close()
+
+
+def batch_folders(spark: SparkSession, base: str, has: str | None = None, lacks: str | None = None) -> list[int]:
+    """Numbers of the folders ``batch_id=N`` under ``base``, ascending; only those with one marker and without another."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    root = path(base)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return []
+    found = [status.getPath() for status in fs.listStatus(root) if status.getPath().getName().startswith("batch_id=")]
+    found = [p for p in found if (not has or fs.exists(path(p, has))) and not (lacks and fs.exists(path(p, lacks)))]
+    return sorted(int(p.getName().split("=", 1)[1]) for p in found)
 
 
 def load_batches(store: Warehouse, feed: DataFrame) -> list[int]:
@@ -354,6 +370,9 @@ def load_batches(store: Warehouse, feed: DataFrame) -> list[int]:
     """
     spark = store.spark
     checks = feed.groupBy("batch_id").agg(F.count_if(~fx.is_valid_order()).alias("n_invalid")).collect()
+    if not checks:
+        return []
+    store.outdate(min(r.batch_id for r in checks))
     accepted = sorted(r.batch_id for r in checks if r.n_invalid == 0)
     dynamic = {"partitionOverwriteMode": "dynamic"}
     rejected = [(r.batch_id, f"{r.n_invalid} invalid records") for r in checks if r.n_invalid]
@@ -426,5 +445,5 @@ def load_batches(store: Warehouse, feed: DataFrame) -> list[int]:
 
     for b in accepted:
         for table in ("orders", "order_line_item_mapping", "user_stats"):
-            _mark_done(spark, store.path(table, f"batch_id={b}"))
+            _mark(spark, store.path(table, f"batch_id={b}"), _DONE)
     return accepted

@@ -164,18 +164,23 @@ def stream_duplicate_order_alerts(spark: SparkSession, landing: str, root: str,
 def daily_stream_load(spark: SparkSession, landing: str, root: str, store: wh.Warehouse, pattern: str = "*.parquet", max_files: int | None = None) -> DataFrame:
     """The daily load as a restartable stream: each arriving batch updates the stored tables.
 
-    Records are first kept under ``root/arrived``. Then every batch from the
-    earliest one in the micro-batch on is loaded from there, so a batch whose
-    files arrive in two micro-batches ends up as if it had arrived whole. A load
-    rewrites only its batches' own folders, so a replay counts nothing twice.
+    Records are first kept under ``root/arrived``, by load batch. Then every
+    batch from the earliest one in the micro-batch on is loaded from there, so a
+    batch whose files arrive in two micro-batches ends up as if it had arrived
+    whole. Folders of earlier batches are not read again. A load rewrites only
+    its batches' own folders, so a replay counts nothing twice.
     """
+    arrived = f"{root}/arrived"
 
     def step(batch: DataFrame, epoch: int) -> None:
-        store_epoch(batch, f"{root}/arrived", epoch)
-        arrived = spark.read.schema(batch.schema).parquet(f"{root}/arrived")
-        first = spark.read.schema(batch.schema).parquet(f"{root}/arrived/epoch={epoch}").agg(F.min("batch_id")).first()[0]
+        seen = Observation(f"arrived_{epoch}")
+        rows = batch.observe(seen, F.min("batch_id").alias("first")).withColumn("epoch", F.lit(epoch))
+        own = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        own.partitionBy("batch_id", "epoch").parquet(arrived)
+        first = seen.get["first"]
         if first is not None:
-            wh.load_batches(store, arrived.where(F.col("batch_id") >= first))
+            folders = [f"{arrived}/batch_id={b}" for b in wh.batch_folders(spark, arrived) if b >= first]
+            wh.load_batches(store, spark.read.schema(batch.schema).option("basePath", arrived).parquet(*folders))
 
     _run(feed_stream(spark, landing, pattern, max_files), step, root)
     return store.summary()
