@@ -9,7 +9,7 @@ from tests.compare import assert_same
 from tillroll import tables
 from tillroll.plans import loads
 from tillroll.session import new_work_dir
-from tillroll.streaming import jobs
+from tillroll.streaming import feed, jobs
 
 CASES = {
     "running_user_state": (jobs.running_user_state_job, jobs.RUNNING_USER_STATE_SQL),
@@ -44,7 +44,7 @@ def _land(spark, staging, landing, batch):
 def test_restart_equals_single_run(spark, small_folder, name):
     """Batches landing across two runs, one file per micro-batch, give the one-run result."""
     fn = getattr(jobs, name)
-    feed, staging, batches = _landing_by_batch(spark, small_folder)
+    _, staging, batches = _landing_by_batch(spark, small_folder)
     landing, root = new_work_dir(spark, "landing"), new_work_dir(spark, name)
     half = len(batches) // 2 or 1
     for b in batches[:half]:
@@ -58,7 +58,7 @@ def test_restart_equals_single_run(spark, small_folder, name):
 
 
 def test_stream_load_restart_equals_batch_load(spark, small_folder):
-    feed, staging, batches = _landing_by_batch(spark, small_folder)
+    _, staging, batches = _landing_by_batch(spark, small_folder)
     landing, root = new_work_dir(spark, "landing"), new_work_dir(spark, "stream-load")
     store = loads.seeded_warehouse(spark, small_folder, f"{root}/warehouse")
     for i, b in enumerate(batches):
@@ -71,11 +71,11 @@ def test_stream_load_restart_equals_batch_load(spark, small_folder):
 
 def test_late_part_of_a_batch_counts_after_compaction(spark, small_folder):
     """Half a batch, a compaction, then the other half: as if the batch had landed whole; later batches stay right too."""
-    feed, staging, batches = _landing_by_batch(spark, small_folder)
+    orders_feed, staging, batches = _landing_by_batch(spark, small_folder)
     landing, root = new_work_dir(spark, "landing"), new_work_dir(spark, "late-part")
     store = loads.seeded_warehouse(spark, small_folder, f"{root}/warehouse")
     split = batches[1]
-    whole = feed.where(F.col("batch_id") == split)
+    whole = orders_feed.where(F.col("batch_id") == split)
     early = F.pmod(F.xxhash64("entry_idx", "order_pos"), F.lit(2)) == 0
     for b in batches:
         if b != split:
@@ -93,6 +93,20 @@ def test_late_part_of_a_batch_counts_after_compaction(spark, small_folder):
     assert_same(store.summary(), loads.INCREMENTAL_ORDER_LOAD_SQL, small_folder)
 
 
+def test_earlier_micro_batches_are_read_in_few_runs(spark):
+    """After 21 micro-batches three folders hold everything before, with each key's newest row."""
+    path, schema = new_work_dir(spark, "runs"), "k bigint, v bigint"
+    for epoch in range(21):
+        rows = [(k, 100 * epoch + k) for k in {epoch % 4, 10 + epoch}]
+        feed.store_epoch(spark.createDataFrame(rows, schema), path, epoch)
+        feed.merge_epochs(spark, path, epoch, schema, ["k"])
+    before = feed.before_epoch(spark, path, 21, schema)
+    assert len({f.rsplit("/", 1)[0] for f in before.inputFiles()}) == 3
+    got = {r.k: r.v for r in feed.latest_per_key(before, ["k"]).collect()}
+    assert got == {10 + e: 100 * e + 10 + e for e in range(21)} | {0: 2000, 1: 1701, 2: 1802, 3: 1903}
+    assert feed.before_epoch(spark, path, 0, schema).columns == before.columns
+
+
 def test_dropped_records_are_counted(spark, folder):
     root = new_work_dir(spark, "dropped")
     jobs.running_user_state(spark, tables.table_path(folder, tables.ORDER_FEED), root)

@@ -19,15 +19,15 @@ from tillroll.functions import sql_statements as rs
 from tillroll.operators import cleaning, users
 from tillroll.plans import warehouse as wh
 from tillroll.session import new_work_dir
-from tillroll.streaming.feed import before_epoch, feed_stream, first_arrivals, latest_per_key, run_to_end, store_epoch
+from tillroll.streaming.feed import ARRIVAL, before_epoch, feed_stream, first_records, latest_per_key, merge_epochs, run_to_end, store_epoch
 
-_STATE_INPUT = ("id", "batch_id", "entry_idx", "order_pos", "user_id", "total_price", "processed_at", *fx.USER_ATTRS)
+_STATE_INPUT = (*ARRIVAL, "user_id", "total_price", "processed_at", *fx.USER_ATTRS)
 _POSITION = "batch_id bigint, entry_idx int, order_pos int"
 
 
-def _run(stream: DataFrame, step: Callable[[DataFrame, int], None], root: str) -> None:
+def _run(stream: DataFrame, step: Callable[[DataFrame, int], None], root: str, mode: str = "append") -> None:
     """Hand every micro-batch that has arrived to ``step``, continuing where the last run stopped."""
-    writer = stream.writeStream.foreachBatch(step).option("checkpointLocation", f"{root}/_checkpoint")
+    writer = stream.writeStream.outputMode(mode).foreachBatch(step).option("checkpointLocation", f"{root}/_checkpoint")
     run_to_end(writer.trigger(availableNow=True).start())
 
 
@@ -36,40 +36,39 @@ def dropped_records(spark: SparkSession, root: str) -> int:
     from pyspark.errors import AnalysisException
 
     try:
-        counts = spark.read.schema("n_dropped bigint").parquet(f"{root}/dropped")
-        return int(counts.agg(F.sum("n_dropped")).first()[0] or 0)
+        counts = spark.read.schema("id bigint, n bigint").parquet(f"{root}/counted").where("id is null")
+        return counts.agg(F.max("n")).first()[0] or 0
     except AnalysisException as e:
         if "PATH_NOT_FOUND" not in (e.getCondition() or ""):
             raise
         return 0
 
 
+def _ddl(rows: DataFrame) -> str:
+    return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema)
+
+
 def _fold_orders(stream: DataFrame, root: str, key: str, new_totals: Callable[[DataFrame], DataFrame], merged: list[Column]) -> DataFrame:
     """Totals per ``key`` over valid orders, each id counted once with its first arrival.
 
-    Every micro-batch stores the ids it counted (``counted``), how many invalid
-    records it dropped (``dropped``) and the new totals of the keys it touched
+    Every micro-batch stores the orders it counted, with the number of invalid
+    records so far (``counted``), and the new totals of the keys it touched
     (``updates``). ``merged`` combines earlier totals (``turn`` 0) with those of
     the new orders (``turn`` 1). Returns the latest totals of every key.
     """
 
     def step(batch: DataFrame, epoch: int) -> None:
-        spark = batch.sparkSession
-        dropped = Observation(f"dropped_{epoch}")
-        checked = batch.observe(dropped, F.count_if(~fx.is_valid_order()).cast("bigint").alias("n_dropped"))
-        seen = before_epoch(spark, f"{root}/counted", epoch, "id bigint").select("id")
-        firsts = first_arrivals(checked.where(fx.is_valid_order()).select(*_STATE_INPUT), seen)
-        counted = store_epoch(firsts, f"{root}/counted", epoch)
-        store_epoch(spark.createDataFrame([(int(dropped.get["n_dropped"] or 0),)], "n_dropped bigint"), f"{root}/dropped", epoch)
-        typed = counted.withColumns({"processed_utc": fx.to_utc("processed_at"), "price": fx.to_money("total_price")})
-        new = new_totals(typed)
-        earlier = before_epoch(spark, f"{root}/updates", epoch, ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in new.schema))
+        spark, updates = batch.sparkSession, f"{root}/updates"
+        counted = store_epoch(batch.where("new or id is null"), f"{root}/counted", epoch).where("id is not null")
+        new = new_totals(counted.withColumns({"processed_utc": fx.to_utc("processed_at"), "price": fx.to_money("total_price")}))
         touched = new.select(F.col(key).alias("touched"))
+        earlier = before_epoch(spark, updates, epoch, _ddl(new))
         earlier = latest_per_key(earlier.join(touched, F.col(key).eqNullSafe(F.col("touched")), "left_semi"), [key])
         both = earlier.withColumn("turn", F.lit(0)).unionByName(new.withColumn("turn", F.lit(1)))
-        store_epoch(both.groupBy(key).agg(*merged), f"{root}/updates", epoch)
+        store_epoch(both.groupBy(key).agg(*merged), updates, epoch)
+        merge_epochs(spark, updates, epoch, _ddl(new), [key])
 
-    _run(stream, step, root)
+    _run(first_records(stream, fx.is_valid_order(), _STATE_INPUT), step, root, "update")
     return latest_per_key(stream.sparkSession.read.parquet(f"{root}/updates"), [key])
 
 
@@ -154,6 +153,7 @@ def stream_duplicate_order_alerts(spark: SparkSession, landing: str, root: str,
         repeated = records.join(firsts, "id").where(position != F.struct("first_batch_id", "first_entry_idx", "first_order_pos"))
         store_epoch(repeated.withColumnRenamed("id", "order_id"), f"{root}/alerts", epoch)
         store_epoch(cleaning.drop_known(new, "id", known), f"{root}/seen", epoch)
+        merge_epochs(spark, f"{root}/seen", epoch, f"id bigint, {_POSITION}", ["id"])
 
     _run(feed_stream(spark, landing, pattern, max_files), step, root)
     return spark.read.parquet(f"{root}/alerts").select(
