@@ -6,10 +6,12 @@ import pytest
 
 from tests.compare import assert_same
 from tillroll.operators import baskets as bk
+from tillroll.operators import buyers as by
 from tillroll.operators import cleaning as cl
-from tillroll.operators import contacts
+from tillroll.operators import contacts, history
 from tillroll.operators import records as rec
 from tillroll.operators import reports as rp
+from tillroll.operators import sales
 from tillroll.operators import stored_tables as st
 from tillroll.operators import users as us
 
@@ -70,6 +72,13 @@ CASES = {
     "product_monthly_sales": (st.product_monthly_sales_job, st.PRODUCT_MONTHLY_SALES_SQL),
     "stored_line_completeness": (st.stored_line_completeness_job, st.STORED_LINE_COMPLETENESS_SQL),
     "user_contact_history": (contacts.user_contact_history_job, contacts.USER_CONTACT_HISTORY_SQL),
+    "price_at_order_time": (history.price_at_order_time_job, history.PRICE_AT_ORDER_TIME_SQL),
+    "order_field_changes": (history.order_field_changes_job, history.ORDER_FIELD_CHANGES_SQL),
+    "reorder_survival": (by.reorder_survival_job, by.REORDER_SURVIVAL_SQL),
+    "likely_same_buyer": (by.likely_same_buyer_job, by.LIKELY_SAME_BUYER_SQL),
+    "marketing_mailing_list": (by.marketing_mailing_list_job, by.MARKETING_MAILING_LIST_SQL),
+    "revenue_cube": (sales.revenue_cube_job, sales.REVENUE_CUBE_SQL),
+    "net_sales_lines": (sales.net_sales_lines_job, sales.NET_SALES_LINES_SQL),
     "line_item_price_drift": (bk.line_item_price_drift_job, bk.LINE_ITEM_PRICE_DRIFT_SQL),
 }
 

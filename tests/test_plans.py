@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from tillroll import tables
 from tillroll.operators import baskets, cleaning, records, reports, sketches, users
 from tillroll.sources import archives, documents
 
@@ -31,8 +32,10 @@ def test_no_python_in_plan(spark, small_folder, name):
 
 
 def test_zip_reader_is_the_python_step(spark, small_folder):
-    plan = archives.zip_archive_scan_job(spark, small_folder)._jdf.queryExecution().executedPlan().toString()
-    assert "MapInArrow" in plan or "PythonMapInArrow" in plan
+    plan = lambda df: df._jdf.queryExecution().executedPlan().toString()
+    assert plan(archives.zip_archive_scan(tables.feed_archives(spark, small_folder))).count("MapInArrow") == 1
+    # The job has unpacked the archives into a table and only reads that.
+    assert "MapInArrow" not in plan(archives.zip_archive_scan_job(spark, small_folder))
 
 
 def test_scan_reads_only_needed_columns(spark, small_folder):

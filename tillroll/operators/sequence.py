@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -108,3 +108,42 @@ def with_row_number(
     )
     joined = inner.join(before, (F.col(key) == F.col("_k")) & (F.col("_chunk") == F.col("_c")))
     return joined.select(*df.columns, (F.col("_before") + F.col("_rn")).cast("int").alias(name))
+
+
+def with_latest(
+    df: DataFrame,
+    key: str,
+    order: Sequence[str],
+    known: Column,
+    carry: Sequence[str],
+    num_partitions: int | None = None,
+) -> DataFrame:
+    """Add ``latest_<c>`` for each ``c`` in ``carry``: the value on the last earlier row of the same ``key`` where ``known`` holds.
+
+    An as-of join, when ``df`` holds the rows of both sides. Same chunking as
+    ``with_previous``: each (key, range partition) chunk looks back within
+    itself, and further back in a table with one row per chunk. Rows without
+    such an earlier row get nulls. ``key`` must not be null.
+    """
+    spark = df.sparkSession
+    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    work_root(spark)
+    chunked = (
+        df.repartitionByRange(n, *[F.col(c) for c in (key, *order)])
+        .withColumn("_chunk", F.spark_partition_id())
+        .checkpoint()
+    )
+    carried = F.struct(*[F.col(c) for c in carry])
+    earlier = Window.rowsBetween(Window.unboundedPreceding, -1)
+    inner = chunked.withColumn(
+        "_near", F.last(F.when(known, carried), ignorenulls=True).over(earlier.partitionBy(key, "_chunk").orderBy(*order))
+    )
+    ends = chunked.groupBy(key, "_chunk").agg(F.max_by(carried, F.when(known, F.struct(*[F.col(c) for c in order]))).alias("_end"))
+    before = ends.select(
+        F.col(key).alias("_k"),
+        F.col("_chunk").alias("_c"),
+        F.last("_end", ignorenulls=True).over(earlier.partitionBy(key).orderBy("_chunk")).alias("_far"),
+    )
+    joined = inner.join(before, (F.col(key) == F.col("_k")) & (F.col("_chunk") == F.col("_c")))
+    latest = F.coalesce("_near", "_far")
+    return joined.select(*df.columns, *[latest.getField(c).alias(f"latest_{c}") for c in carry])

@@ -18,7 +18,6 @@ import sys
 import zipfile
 import zlib
 from collections.abc import Iterator
-from functools import partial
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -67,7 +66,7 @@ def _batch(name, idx, entry, is_dir, n, content, error) -> pa.RecordBatch:
     )
 
 
-def _unzip(batches: Iterator[pa.RecordBatch], names_only: bool) -> Iterator[pa.RecordBatch]:
+def _unzip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         names = batch.column("archive_name").to_pylist()
         blobs = batch.column("content")
@@ -81,8 +80,7 @@ def _unzip(batches: Iterator[pa.RecordBatch], names_only: bool) -> Iterator[pa.R
                 continue
             for idx, info in enumerate(members):
                 try:
-                    content = None if names_only else archive.read(info)
-                    error = None
+                    content, error = archive.read(info), None
                 except (zipfile.BadZipFile, zlib.error, OSError, ValueError, EOFError, RuntimeError) as e:  # RuntimeError: encrypted
                     content, error = None, f"cannot read member: {e}"
                 yield _batch(name, idx, info.filename, info.filename.endswith("/"), info.file_size, content, error)
@@ -99,21 +97,19 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def archive_members(archives: DataFrame, names_only: bool = False) -> DataFrame:
-    """Every member of every archive, plus one error row per archive that cannot be opened.
+def archive_members(archives: DataFrame) -> DataFrame:
+    """Every member of every archive, plus one error row per archive that cannot be opened."""
+    return archives.select("archive_name", "content").mapInArrow(_unzip, MEMBER_SCHEMA)
 
-    With ``names_only`` members are listed but not unpacked.
-    """
-    return archives.select("archive_name", "content").mapInArrow(partial(_unzip, names_only=names_only), MEMBER_SCHEMA)
+
+def members_found(members: DataFrame) -> DataFrame:
+    """The members of archives that open, in the archive's own member order (from ``archive_members`` output)."""
+    return members.where(F.col("entry_idx").isNotNull()).select("archive_name", "entry_idx", "entry_name", "is_dir", "n_bytes", "content")
 
 
 def zip_archive_scan(archives: DataFrame) -> DataFrame:
     """One row per member of each archive that opens, in the archive's own member order."""
-    return (
-        archive_members(archives)
-        .where(F.col("entry_idx").isNotNull())
-        .select("archive_name", "entry_idx", "entry_name", "is_dir", "n_bytes", "content")
-    )
+    return members_found(archive_members(archives))
 
 
 def unopenable_archives(members: DataFrame) -> DataFrame:
@@ -135,11 +131,16 @@ def daily_members(members: DataFrame) -> DataFrame:
 
 
 def zip_archive_scan_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Members of all archives; those that cannot be opened are logged by name and stored with the reason."""
-    archives = tables.feed_archives(spark, folder)
-    report = f"{new_work_dir(spark, 'zip_archive_scan')}/unopenable"
-    unopenable_archives(archive_members(archives, names_only=True)).write.parquet(report)
-    unopened = spark.read.schema("archive_name string, reason string").parquet(report)
+    """Members of all archives; those that cannot be opened are logged by name.
+
+    Archives are unpacked once, into a table that the report and the result are
+    both read from.
+    """
+    path = f"{new_work_dir(spark, 'zip_archive_scan')}/members"
+    # Members can be large, so the writer looks at its size after every few of them.
+    archive_members(tables.feed_archives(spark, folder)).write.option("parquet.block.size.row.check.min", 10).parquet(path)
+    members = spark.read.schema(MEMBER_SCHEMA).parquet(path)
+    unopened = unopenable_archives(members)
     if n := unopened.count():
-        log.warning("%d archives cannot be opened (listed in %s), among them %s", n, report, [r[0] for r in unopened.limit(20).collect()])
-    return zip_archive_scan(archives)
+        log.warning("%d archives cannot be opened (listed in %s), among them %s", n, path, [r[0] for r in unopened.limit(20).collect()])
+    return members_found(members)
