@@ -7,9 +7,9 @@ output holds every turn.
 
 Template: ``<|turn|>role``, a line break, the text, ``<|end|>`` and a line
 break. Texts and roles may themselves hold such control strings, or those of
-other templates. Every ``<|`` in them is written ``<\\|`` and every backslash
-twice, so a marker can only come from the template and the texts can be read
-back exactly. ``parsed`` does that.
+other templates (``MARKERS``). In them, every marker gets a backslash after its
+first character and every backslash is written twice, so a marker can only come
+from the template and the texts can be read back exactly. ``parsed`` does that.
 
 The examples of a conversation grow with its length, so their text grows with
 the square of its turns, as the format asks. Conversations are grouped by id;
@@ -22,19 +22,27 @@ last, and equal numbers are ordered by role and text.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 TURN, END = "<|turn|>", "<|end|>\n"
 TRAINED_ROLE = "assistant"
+#: Control strings, or their beginnings, that common chat templates and tokenizers give a meaning of their own.
+MARKERS = (
+    "<|", "<s>", "</s>", "[INST]", "[/INST]", "<<SYS>>", "<</SYS>>", "<bos>", "<eos>", "<pad>", "<unk>", "<start_of_turn>", "<end_of_turn>",
+)
+_MARKER = "|".join(f"(?<={re.escape(m[0])})(?={re.escape(m[1:])})" for m in MARKERS)
 
 
 def escaped(text: Column) -> Column:
-    return F.replace(F.replace(text, F.lit("\\"), F.lit("\\\\")), F.lit("<|"), F.lit("<\\|"))
+    return F.regexp_replace(F.replace(text, F.lit("\\"), F.lit("\\\\")), _MARKER, "\\\\")
 
 
 def unescaped(text: Column) -> Column:
-    return F.replace(F.replace(text, F.lit("<\\|"), F.lit("<|")), F.lit("\\\\"), F.lit("\\"))
+    """A doubled backslash is one, a single one only parts a marker."""
+    return F.regexp_replace(text, r"\\(\\?)", "$1")
 
 
 def formatted(turns: DataFrame) -> DataFrame:

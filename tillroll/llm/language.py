@@ -77,16 +77,23 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     )
 
 
+def _counts(sample: DataFrame) -> DataFrame:
+    """Trigram counts per language, in at most eight parts, so that the driver gets eight tables of each.
+
+    Only the sampled rows move to the eight tasks; all tasks of the scan look for them.
+    """
+    return sample.repartition(8).mapInArrow(_count, "lang string, counts binary")
+
+
 def fit(labelled: DataFrame, docs: int = TRAINING_DOCS) -> Model:
     """Trigram probabilities from rows ``(lang, text)``, on about ``docs`` of them per language."""
     small_batches(labelled.sparkSession)
     labelled = labelled.where("lang is not null and text is not null").select("lang", "text")
     sizes = dict(sorted(labelled.groupBy("lang").count().collect()))
     share = F.create_map(*(F.lit(x) for k, n in sizes.items() for x in (k, min(1.0, docs / n)))) if sizes else F.lit(None)
-    # Eight tasks at most, so the driver gets eight tables of counts per language.
     sample = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < share[F.col("lang")] * (1 << 20)) if sizes else labelled
     totals = {k: np.ones(CELLS) for k in sizes}
-    for lang, counts in sample.coalesce(8).mapInArrow(_count, "lang string, counts binary").toLocalIterator():
+    for lang, counts in _counts(sample).toLocalIterator():
         totals[lang] += np.frombuffer(counts, "<i8")
     table = np.array([np.log(t / t.sum()) for t in totals.values()], np.float32).reshape(-1, CELLS)
     return Model(list(sizes), np.ascontiguousarray(table.T))
