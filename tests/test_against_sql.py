@@ -72,6 +72,7 @@ CASES = {
     "product_monthly_sales": (st.product_monthly_sales_job, st.PRODUCT_MONTHLY_SALES_SQL),
     "stored_line_completeness": (st.stored_line_completeness_job, st.STORED_LINE_COMPLETENESS_SQL),
     "user_contact_history": (contacts.user_contact_history_job, contacts.USER_CONTACT_HISTORY_SQL),
+    "inactive_buyer_anonymisation": (st.inactive_buyer_anonymisation_job, st.INACTIVE_BUYER_ANONYMISATION_SQL),
     "price_at_order_time": (history.price_at_order_time_job, history.PRICE_AT_ORDER_TIME_SQL),
     "order_field_changes": (history.order_field_changes_job, history.ORDER_FIELD_CHANGES_SQL),
     "reorder_survival": (by.reorder_survival_job, by.REORDER_SURVIVAL_SQL),

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from tillroll import tables
-from tillroll.operators import buyers, history, sales
+from tillroll.operators import baskets, buyers, graph, history, sales, stored_tables
 from tillroll.operators.sequence import with_latest
 
 LINES = "array<struct<variant_id:bigint,quantity:bigint,price:string>>"
@@ -119,3 +119,48 @@ def test_subtotals_tell_missing_values_from_totals(spark, small_folder):
     assert cube[None, "en", None, True, False, False] == (1, 1, 16)
     assert cube["2018_01", "en", None, False, False, True] == (2, 2, 17)
     assert len(cube) == 2 * (1 + 2 + 2 + 3)
+
+
+def test_sequences_equal_a_plain_search(spark, small_folder):
+    pick = random.Random(6)
+    rows = [(i, pick.choice([None, *range(12)]) if i % 3 else 1, T(pick.randint(1, 28)), [(pick.choice([1, 2, 3, 4, None]), 1, "1") for _ in range(pick.randint(0, 3))]) for i in range(160)]
+    feed = _feed(spark, small_folder, f"id bigint, user_id bigint, processed_at string, line_items {LINES}", rows)
+    orders = {}
+    for position, (_, user, at, lines) in enumerate(rows):
+        if user is not None and any(v for v, *_ in lines):
+            orders.setdefault(user, []).append((at, position, {v for v, *_ in lines if v}))
+    bought = {}
+    for user, own in orders.items():
+        baskets_ = [b for *_, b in sorted(own, key=lambda o: o[:2])]
+        for start in range(len(baskets_)):
+            runs = [()]
+            for basket in baskets_[start : start + 6]:
+                runs = [r + (v,) for r in runs for v in basket]
+                for run in runs:
+                    bought.setdefault(run, set()).add(user)
+    want = {run: len(users) for run, users in bought.items() if len(run) > 1 and len(users) >= 4}
+    got = {tuple(r.variants): r.n_buyers for r in baskets.purchase_sequences(feed, 4).collect()}
+    assert got == want and max(map(len, want)) in (3, 4, 5)
+    assert not baskets.purchase_sequences(feed, 1000).count()
+
+
+def test_a_long_chain_of_accounts_is_one_group(spark):
+    n = 20_000
+    chain = spark.range(n).select(F.col("id").alias("user_id"), F.explode(F.expr("array(string(id), string(id + 1))")).alias("email"))
+    apart = spark.createDataFrame([(n + 5, "x"), (n + 7, "x"), (n + 9, "y")], "user_id bigint, email string")
+    labels = graph.connected_users(chain.repartition(16).union(apart)).groupBy("label").count().collect()
+    assert sorted(map(tuple, labels)) == [(0, n), (n + 5, 2), (n + 9, 1)]
+
+
+def test_personal_data_goes_with_the_last_activity(spark):
+    orders = [(1, 1, _at(1)), (1, 2, _at(9)), (2, 3, _at(1)), (3, 4, _at(1)), (None, 5, _at(1)), (None, 5, None), (None, 6, _at(9)), (4, 7, None)]
+    orders = spark.createDataFrame([(*o, "m", "n") for o in orders], "user_id bigint, order_id bigint, processed_at timestamp, email string, note string")
+    summary = spark.createDataFrame([(2, _at(8), "c", "p"), (3, None, "c", "p"), (None, _at(1), "c", "p")], "user_id bigint, max_processed_at timestamp, contact_email string, phone string")
+    once = stored_tables.anonymised_orders(orders, summary, "2018-01-05T00:00:00Z")
+    hidden = once.where("email is null and note is null and anonymised").select("order_id").collect()
+    assert sorted(r.order_id for r in hidden) == [4, 5, 5]
+    assert once.where("not anonymised and email = 'm' and note = 'n'").count() == 5
+    again = stored_tables.anonymised_orders(once.drop("anonymised"), summary, "2018-01-05T00:00:00Z")
+    assert sorted(map(str, again.collect())) == sorted(map(str, once.collect()))
+    kept = stored_tables.anonymised_summary(summary, orders, "2018-01-05T00:00:00Z").where("phone is not null").select("user_id").collect()
+    assert sorted(map(tuple, kept), key=str) == [(2,), (None,)]

@@ -14,6 +14,7 @@ from tillroll.streaming import feed, jobs
 CASES = {
     "running_user_state": (jobs.running_user_state_job, jobs.RUNNING_USER_STATE_SQL),
     "stream_daily_revenue": (jobs.stream_daily_revenue_job, jobs.STREAM_DAILY_REVENUE_SQL),
+    "buying_spells": (jobs.buying_spells_job, jobs.BUYING_SPELLS_SQL),
     "stream_monthly_distinct_users": (jobs.stream_monthly_distinct_users_job, jobs.STREAM_MONTHLY_DISTINCT_USERS_SQL),
     "stream_duplicate_order_alerts": (jobs.stream_duplicate_order_alerts_job, jobs.STREAM_DUPLICATE_ORDER_ALERTS_SQL),
     "daily_stream_load": (jobs.daily_stream_load_job, loads.INCREMENTAL_ORDER_LOAD_SQL),
@@ -40,7 +41,7 @@ def _land(spark, staging, landing, batch):
     part.coalesce(1).write.parquet(f"{landing}/part-batch-{batch:05d}")
 
 
-@pytest.mark.parametrize("name", ["running_user_state", "stream_duplicate_order_alerts", "stream_daily_revenue"])
+@pytest.mark.parametrize("name", ["running_user_state", "stream_duplicate_order_alerts", "stream_daily_revenue", "buying_spells"])
 def test_restart_equals_single_run(spark, small_folder, name):
     """Batches landing across two runs, one file per micro-batch, give the one-run result."""
     fn = getattr(jobs, name)

@@ -10,6 +10,8 @@ for every set at or above the support threshold.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -18,6 +20,7 @@ from tillroll import tables
 from tillroll.functions import orders as fx
 from tillroll.functions import sql_statements as rs
 from tillroll.operators import cleaning
+from tillroll.operators.sequence import with_row_number
 from tillroll.session import work_root
 
 _ORDER_COLS = ("batch_id", "entry_idx", "order_pos", "total_price", "processed_at", "line_items")
@@ -143,9 +146,41 @@ def line_item_price_drift(feed: DataFrame) -> DataFrame:
     )
 
 
+def purchase_sequences(feed: DataFrame, min_buyers: int = 10) -> DataFrame:
+    """Sequences of two or more variants that at least ``min_buyers`` buyers bought in consecutive orders.
+
+    Sequences grow by one variant a round: two that were bought one order apart
+    and overlap in all but their ends are joined, if both are frequent. A buyer
+    with very many orders is spread over tasks by order number. Orders without a
+    buyer, a variant or a real order time are left out.
+    """
+    work_root(feed.sparkSession)
+    counted = cleaning.counted_orders(feed, ("user_id", *_ORDER_COLS)).select("user_id", "processed_utc", *cleaning.POSITION, basket().alias("items"))
+    counted = counted.where("user_id is not null and processed_utc is not null and size(items) > 0")
+    numbered = with_row_number(counted, "user_id", ["processed_utc", *cleaning.POSITION], "turn")
+    found = numbered.select("user_id", "turn", F.explode("items").alias("v")).select("user_id", "turn", F.array("v").alias("variants"))
+    frequent = []
+    while True:
+        buyers = found.select("user_id", "variants").distinct().groupBy("variants").agg(F.count("*").alias("n_buyers"))
+        often = buyers.where(F.col("n_buyers") >= min_buyers).checkpoint()
+        frequent.append(often)
+        if often.isEmpty():
+            break
+        kept = found.join(often.select("variants"), "variants", "left_semi").checkpoint()
+        left = kept.select("user_id", (F.col("turn") + 1).alias("next"), F.col("variants").alias("left"), F.expr("slice(variants, 2, size(variants))").alias("shared"))
+        right = kept.select("user_id", F.col("turn").alias("next"), F.element_at("variants", -1).alias("last"), F.expr("slice(variants, 1, size(variants) - 1)").alias("shared"))
+        joined = left.join(right, ["user_id", "next", "shared"])
+        found = joined.select("user_id", (F.col("next") - 1).alias("turn"), F.array_append("left", F.col("last")).alias("variants")).checkpoint()
+    return reduce(DataFrame.unionByName, frequent[1:], frequent[0].limit(0))
+
+
 # --- jobs over a folder of tables -------------------------------------------------
 
 
+def purchase_sequences_job(spark: SparkSession, folder: str) -> DataFrame:
+    return purchase_sequences(tables.order_feed(spark, folder))
+
+
 def top_variants_by_units_job(spark: SparkSession, folder: str) -> DataFrame:
     return top_variants_by_units(tables.order_feed(spark, folder))
 

@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.joins import join_narrow, settled
+from tillroll.operators.narrow import join_narrow, settled
 
 _PAIR = "a bigint, b bigint"
 

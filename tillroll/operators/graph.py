@@ -1,14 +1,10 @@
 """Buyer accounts linked through shared contact emails.
 
-Users and normalised emails form a bipartite graph; a group is a connected
-component. Components are found by min-label propagation: every email takes
-the smallest label among its users, every user the smallest label among its
-emails, until no label changes. Each round is two joins and two partial
-aggregates, so a hot email shared by a third of all users is combined
-map-side (and its join partition split by adaptive execution) instead of
-landing in one task. Labels are checkpointed every round to keep the plan
-from growing with the number of rounds; the final label is the smallest user
-id of the component.
+A group is a connected component of accounts, named by its smallest user id.
+Every account is linked with the smallest one that used the same email, so an
+email that a third of all users share gives one link per user and is combined
+before it is shuffled. ``components`` then joins the links in a number of
+rounds that grows with the logarithm of the longest chain.
 """
 
 from __future__ import annotations
@@ -17,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll import tables
-from tillroll.session import work_root
+from tillroll.operators.components import components
+from tillroll.operators.narrow import settled
 
 # Leading or trailing white space of any kind (Unicode-aware).
 _EDGE_SPACE = r"(?U)^\s+|\s+$"
@@ -37,24 +34,14 @@ def contact_edges(feed: DataFrame) -> DataFrame:
     )
 
 
-def connected_users(edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+def connected_users(edges: DataFrame) -> DataFrame:
     """``(user_id, label)``: the smallest user id reachable through shared emails."""
-    work_root(edges.sparkSession)
-    edges = edges.checkpoint()
-    labels = edges.select("user_id").distinct().withColumn("label", F.col("user_id")).checkpoint()
-    for _ in range(max_rounds):
-        email_label = edges.join(labels, "user_id").groupBy("email").agg(F.min("label").alias("label"))
-        offered = edges.join(email_label, "email").groupBy("user_id").agg(F.min("label").alias("offered"))
-        updated = (
-            labels.join(offered, "user_id", "left")
-            .select("user_id", F.least("label", F.coalesce("offered", "label")).alias("label"), (F.col("offered") < F.col("label")).alias("moved"))
-            .checkpoint()
-        )
-        moved = updated.where("moved").limit(1).count()
-        labels = updated.select("user_id", "label")
-        if moved == 0:
-            return labels
-    raise RuntimeError("label propagation did not converge")
+    edges = settled(edges)
+    smallest = edges.groupBy("email").agg(F.min("user_id").alias("b"))
+    links = edges.join(smallest, "email").select(F.col("user_id").alias("a"), "b")
+    moved = components(links).withColumnRenamed("id", "user_id")
+    users = edges.select("user_id").distinct()
+    return users.join(moved, "user_id", "left").select("user_id", F.coalesce("component_id", "user_id").alias("label"))
 
 
 def shared_contact_user_groups(feed: DataFrame) -> DataFrame:

@@ -118,6 +118,36 @@ def stream_daily_revenue(spark: SparkSession, landing: str, root: str, pattern:
     )
 
 
+def buying_spells(spark: SparkSession, landing: str, root: str, pattern: str = "*.parquet", max_files: int | None = None, days: int = 7) -> DataFrame:
+    """Each buyer's bursts of orders: runs in which every order comes less than ``days`` x 24 hours after the one before.
+
+    The totals kept per buyer are the list of their spells, which time alone
+    bounds. New orders join as spells of one UTC day, and a late one may connect
+    two old spells; the buyer's changed list is then emitted anew.
+    """
+    day = F.floor(F.unix_micros("processed_utc") / fx.MICROS_PER_DAY)
+    last = "element_at(done, -1)"
+    joined = f"""named_struct('start', {last}.start, 'end', greatest({last}.end, s.end), 'n', {last}.n + s.n,
+        'spend', cast({last}.spend + s.spend as decimal(18,2)))"""
+    apart = f"size(done) = 0 or unix_micros(s.start) - unix_micros({last}.end) >= {days * fx.MICROS_PER_DAY}"
+    both = "array_sort(flatten(collect_list(spells)))"
+    none = "cast(array() as array<struct<start: timestamp, end: timestamp, n: bigint, spend: decimal(18,2)>>)"
+    merged = f"aggregate({both}, {none}, (done, s) -> if({apart}, array_append(done, s), array_append(slice(done, 1, size(done) - 1), {joined})))"
+    latest = _fold_orders(
+        feed_stream(spark, landing, pattern, max_files),
+        root,
+        "user_id",
+        lambda orders: orders.where("user_id is not null and processed_utc is not null").groupBy("user_id", day.alias("day")).agg(
+            F.struct(
+                F.min("processed_utc").alias("start"), F.max("processed_utc").alias("end"), F.count("*").alias("n"), F.sum("price").cast(fx.MONEY).alias("spend")
+            ).alias("spell")
+        ).groupBy("user_id").agg(F.collect_list("spell").alias("spells")),
+        [F.expr(merged).alias("spells")],
+    )
+    spells = latest.select("user_id", F.explode("spells").alias("s"))
+    return spells.select("user_id", F.col("s.start").alias("spell_start"), F.col("s.end").alias("spell_end"), F.col("s.n").alias("n_orders"), "s.spend")
+
+
 def stream_monthly_distinct_users(spark: SparkSession, landing: str, root: str, pattern: str = "*.parquet", max_files: int | None = None) -> DataFrame:
     """Distinct buyers per file month, kept up to date; repeats change nothing."""
     s = feed_stream(spark, landing, pattern, max_files)
@@ -201,6 +231,10 @@ def stream_daily_revenue_job(spark: SparkSession, folder: str) -> DataFrame:
     return stream_daily_revenue(spark, _feed(folder), new_work_dir(spark, "stream_daily_revenue"))
 
 
+def buying_spells_job(spark: SparkSession, folder: str) -> DataFrame:
+    return buying_spells(spark, _feed(folder), new_work_dir(spark, "buying_spells"))
+
+
 def stream_monthly_distinct_users_job(spark: SparkSession, folder: str) -> DataFrame:
     return stream_monthly_distinct_users(spark, _feed(folder), new_work_dir(spark, "stream_monthly_distinct_users"))
 
@@ -233,6 +267,13 @@ STREAM_DAILY_REVENUE_SQL = f"""WITH {_FIRST_ARRIVALS}
 SELECT CAST(processed_utc AS DATE) AS order_date, count(*) AS n_orders, CAST(sum(price) AS DECIMAL(18,2)) AS revenue
 FROM firsts GROUP BY 1"""
 
+BUYING_SPELLS_SQL = f"""WITH {_FIRST_ARRIVALS},
+s AS (SELECT *, CASE WHEN epoch_us(processed_utc) - epoch_us(lag(processed_utc) OVER w) < {7 * fx.MICROS_PER_DAY} THEN 0 ELSE 1 END AS starts
+  FROM firsts WHERE user_id IS NOT NULL WINDOW w AS (PARTITION BY user_id ORDER BY processed_utc)),
+n AS (SELECT *, sum(starts) OVER (PARTITION BY user_id ORDER BY processed_utc ROWS UNBOUNDED PRECEDING) AS spell FROM s)
+SELECT user_id, min(processed_utc) AS spell_start, max(processed_utc) AS spell_end, count(*) AS n_orders, CAST(sum(price) AS DECIMAL(18,2)) AS spend
+FROM n GROUP BY user_id, spell"""
+
 STREAM_MONTHLY_DISTINCT_USERS_SQL = f"""SELECT {rs.month_label('file_name')} AS year_month, count(DISTINCT user_id) AS n_users
 FROM order_feed WHERE id IS NOT NULL AND {rs.valid_time('processed_at')} GROUP BY 1"""
 
