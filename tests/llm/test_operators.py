@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from tillroll.llm import (
     chat,
-    components,
     decontamination,
     embeddings,
     extraction,
@@ -23,6 +22,7 @@ from tillroll.llm import (
     sharding,
     warc,
 )
+from tillroll.operators import components
 from tillroll.session import new_work_dir
 
 DOCS = "doc_id long, text string, lang string, source string, size int, doc string"

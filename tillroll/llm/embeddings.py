@@ -28,7 +28,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm.components import components, forest
+from tillroll.operators.components import components, forest
 from tillroll.llm.joins import settled
 from tillroll.tables import read_table
 

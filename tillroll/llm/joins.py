@@ -1,15 +1,12 @@
-"""Joins of a large table with one that is usually small; how texts reach Python tasks."""
+"""How texts reach Python tasks; and the joins with small tables, under the name that this subpackage uses."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import SparkSession
 
-from tillroll.session import work_root
-
-#: Rows of a narrow table (a key and a few numbers) that may be broadcast: some 100 MB at most.
-BROADCAST_ROWS = 1_000_000
+from tillroll.operators.narrow import BROADCAST_ROWS, join_narrow, settled
 
+__all__ = ["BROADCAST_ROWS", "join_narrow", "settled", "small_batches"]
 
 #: Texts, and bytes, that a Python task gets at once.
 BATCH_TEXTS, BATCH_BYTES = 1000, 4 << 20
@@ -19,21 +16,3 @@ def small_batches(spark: SparkSession) -> None:
     """Let the session hand texts to Python tasks a few MB at a time; its defaults are made for short rows."""
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_TEXTS)
     spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
-
-
-def settled(df: DataFrame) -> DataFrame:
-    """``df`` computed once and stored in the shared checkpoint folder."""
-    work_root(df.sparkSession)
-    return df.checkpoint()
-
-
-def join_narrow(large: DataFrame, narrow: DataFrame, on: list[str], how: str = "inner", rows: int = BROADCAST_ROWS) -> DataFrame:
-    """Join with a table of short rows, broadcast if it has at most ``rows`` rows, else shuffled.
-
-    ``narrow`` is stored first, so that counting it does not compute it twice.
-    The result is the same either way. Keys must not be null.
-    """
-    narrow = settled(narrow)
-    if narrow.limit(rows + 1).count() <= rows:
-        narrow = F.broadcast(narrow)
-    return large.join(narrow, on, how)

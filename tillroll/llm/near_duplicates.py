@@ -37,7 +37,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm.buffers import Powers, lowered, mixed, prefix_hash, slices, stretch_hash, utf8
-from tillroll.llm.components import components, forest
+from tillroll.operators.components import components, forest
 from tillroll.llm.joins import join_narrow, settled, small_batches
 from tillroll.tables import read_table
 
