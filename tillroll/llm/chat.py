@@ -33,11 +33,11 @@ TRAINED_ROLE = "assistant"
 MARKERS = (
     "<|", "<s>", "</s>", "[INST]", "[/INST]", "<<SYS>>", "<</SYS>>", "<bos>", "<eos>", "<pad>", "<unk>", "<start_of_turn>", "<end_of_turn>",
 )
-_MARKER = "|".join(f"(?<={re.escape(m[0])})(?={re.escape(m[1:])})" for m in MARKERS)
+_MARKER = "|".join(f"{re.escape(first)}(?={'|'.join(re.escape(m[1:]) for m in MARKERS if m[0] == first)})" for first in "<[")
 
 
 def escaped(text: Column) -> Column:
-    return F.regexp_replace(F.replace(text, F.lit("\\"), F.lit("\\\\")), _MARKER, "\\\\")
+    return F.regexp_replace(F.replace(text, F.lit("\\"), F.lit("\\\\")), _MARKER, "$0\\\\")
 
 
 def unescaped(text: Column) -> Column:
