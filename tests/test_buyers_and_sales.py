@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import random
 
+import numpy as np
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -164,3 +165,28 @@ def test_personal_data_goes_with_the_last_activity(spark):
     assert sorted(map(str, again.collect())) == sorted(map(str, once.collect()))
     kept = stored_tables.anonymised_summary(summary, orders, "2018-01-05T00:00:00Z").where("phone is not null").select("user_id").collect()
     assert sorted(map(tuple, kept), key=str) == [(2,), (None,)]
+
+
+def test_importance_solves_its_equations(spark, small_folder):
+    """Scores as in the solved linear system; one variant only leads, one only follows, one does neither."""
+    pick = random.Random(8)
+    rows = [(i, pick.choice([1, 1, 1, 2, 3, 4, None]), T(1 + i % 28), [(pick.choice([2, 3, 4, 6, 7, None]), 1, "1") for _ in range(pick.randint(0, 3))]) for i in range(120)]
+    rows += [(200, 50, T(1), [(1, 1, "1")]), (201, 50, T(2), [(5, 1, "1")]), (202, 51, T(1), [(9, 1, "1")])]
+    got = baskets.variant_importance(_feed(spark, small_folder, f"id bigint, user_id bigint, processed_at string, line_items {LINES}", rows)).collect()
+    orders = {}
+    for at, (_, user, time, lines) in enumerate(rows):
+        items = {v for v, _, _ in lines if v is not None}
+        if user is not None and items:
+            orders.setdefault(user, []).append((time, at, items))
+    ids = sorted({v for own in orders.values() for _, _, items in own for v in items})
+    links = np.zeros((len(ids), len(ids)))
+    for own in orders.values():
+        own.sort(key=lambda o: o[:2])
+        for a, b in {(a, b) for (_, _, x), (_, _, y) in zip(own[:-1], own[1:], strict=True) for a in x for b in y}:
+            links[ids.index(a), ids.index(b)] += 1
+    led = links.sum(0)
+    weights = np.where(led > 0, links / np.maximum(led, 1), 1 / len(ids))
+    want = np.linalg.solve(np.eye(len(ids)) - 0.85 * weights, np.full(len(ids), 0.15 / len(ids)))
+    assert {r.variant_id for r in got} == set(ids)
+    assert all(abs(r.score / want[ids.index(r.variant_id)] - 1) < 1e-6 for r in got)
+    assert baskets.variant_importance(_feed(spark, small_folder, "id bigint", [(1,)])).count() == 0

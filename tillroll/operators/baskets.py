@@ -20,6 +20,7 @@ from tillroll import tables
 from tillroll.functions import orders as fx
 from tillroll.functions import sql_statements as rs
 from tillroll.operators import cleaning
+from tillroll.operators.narrow import BROADCAST_ROWS, settled
 from tillroll.operators.sequence import with_row_number
 from tillroll.session import work_root
 
@@ -146,6 +147,13 @@ def line_item_price_drift(feed: DataFrame) -> DataFrame:
     )
 
 
+def numbered_baskets(feed: DataFrame) -> DataFrame:
+    """Each buyer's baskets, ``turn`` counting them in order of time; orders without a buyer, a variant or a real time are left out."""
+    counted = cleaning.counted_orders(feed, ("user_id", *_ORDER_COLS)).select("user_id", "processed_utc", *cleaning.POSITION, basket().alias("items"))
+    counted = counted.where("user_id is not null and processed_utc is not null and size(items) > 0")
+    return with_row_number(counted, "user_id", ["processed_utc", *cleaning.POSITION], "turn")
+
+
 def purchase_sequences(feed: DataFrame, min_buyers: int = 10) -> DataFrame:
     """Sequences of two or more variants that at least ``min_buyers`` buyers bought in consecutive orders.
 
@@ -155,10 +163,7 @@ def purchase_sequences(feed: DataFrame, min_buyers: int = 10) -> DataFrame:
     buyer, a variant or a real order time are left out.
     """
     work_root(feed.sparkSession)
-    counted = cleaning.counted_orders(feed, ("user_id", *_ORDER_COLS)).select("user_id", "processed_utc", *cleaning.POSITION, basket().alias("items"))
-    counted = counted.where("user_id is not null and processed_utc is not null and size(items) > 0")
-    numbered = with_row_number(counted, "user_id", ["processed_utc", *cleaning.POSITION], "turn")
-    found = numbered.select("user_id", "turn", F.explode("items").alias("v")).select("user_id", "turn", F.array("v").alias("variants"))
+    found = numbered_baskets(feed).select("user_id", "turn", F.explode("items").alias("v")).select("user_id", "turn", F.array("v").alias("variants"))
     frequent = []
     while True:
         buyers = found.select("user_id", "variants").distinct().groupBy("variants").agg(F.count("*").alias("n_buyers"))
@@ -174,9 +179,57 @@ def purchase_sequences(feed: DataFrame, min_buyers: int = 10) -> DataFrame:
     return reduce(DataFrame.unionByName, frequent[1:], frequent[0].limit(0))
 
 
+def followed_variants(bought: DataFrame) -> DataFrame:
+    """``(variant_a, variant_b, n_buyers)``: buyers who bought ``variant_b`` in the order right after one with ``variant_a``.
+
+    ``bought`` has ``user_id``, ``turn`` and ``items``. Orders meet by buyer and
+    number, so a buyer with very many orders is spread over the tasks.
+    """
+    after = bought.select("user_id", (F.col("turn") - 1).alias("turn"), F.col("items").alias("next_items"))
+    pairs = bought.join(after, ["user_id", "turn"]).select("user_id", F.explode("items").alias("variant_a"), "next_items")
+    pairs = pairs.select("user_id", "variant_a", F.explode("next_items").alias("variant_b")).distinct()
+    return pairs.groupBy("variant_a", "variant_b").agg(F.count("*").alias("n_buyers"))
+
+
+def variant_importance(feed: DataFrame, passed_on: float = 0.85, error: float = 5e-7) -> DataFrame:
+    """``(variant_id, score)``: how much each variant leads to further purchases, directly or through others.
+
+    A variant passes the share ``passed_on`` of its score back to the variants
+    bought one order earlier, by their numbers of buyers, or to all alike if
+    there are none; the rest of all scores is dealt out evenly. Scores add up
+    to 1. They are stepped until each is within ``error`` of its limit: a step
+    shrinks the distance by ``passed_on`` at least, so the last change bounds
+    what is left.
+    """
+    bought = settled(numbered_baskets(feed).select("user_id", "turn", "items"))
+    links = settled(followed_variants(bought))
+    led = links.groupBy(F.col("variant_b").alias("variant_id")).agg(F.sum("n_buyers").alias("led"))
+    variants = settled(bought.select(F.explode("items").alias("variant_id")).distinct().join(led, "variant_id", "left"))
+    n = variants.count()
+    scores = variants.withColumn("score", F.lit(1 / max(n, 1)))
+    change = float("inf")
+    while n:
+        given = scores.where("led > 0").select(F.col("variant_id").alias("variant_b"), (F.col("score") / F.col("led")).alias("part"))
+        given = F.broadcast(given) if n <= BROADCAST_ROWS else given
+        back = links.join(given, "variant_b").groupBy(F.col("variant_a").alias("variant_id")).agg(F.sum(F.col("n_buyers") * F.col("part")).alias("back"))
+        stepped = settled(scores.withColumnRenamed("score", "before").join(back, "variant_id", "left").fillna(0.0, ["back"]))
+        even = (1 - passed_on * stepped.agg(F.sum("back")).first()[0]) / n
+        stepped = stepped.withColumn("score", passed_on * F.col("back") + even)
+        last, change = change, stepped.agg(F.sum(F.abs(F.col("score") - F.col("before")))).first()[0]
+        scores = stepped.select("variant_id", "led", "score")
+        # A change that no longer shrinks is rounding.
+        if change * passed_on / (1 - passed_on) <= error * (1 - passed_on) / n or change > (1 + passed_on) / 2 * last:
+            break
+    return scores.select("variant_id", "score")
+
+
 # --- jobs over a folder of tables -------------------------------------------------
 
 
+def variant_importance_job(spark: SparkSession, folder: str) -> DataFrame:
+    return variant_importance(tables.order_feed(spark, folder))
+
+
 def purchase_sequences_job(spark: SparkSession, folder: str) -> DataFrame:
     return purchase_sequences(tables.order_feed(spark, folder))
 
