@@ -143,6 +143,31 @@ def test_main_text_keeps_parts_whose_names_only_contain_a_side_word():
     assert extraction.main_text(page, weights) == "Related work\nEarlier words.\nHow to look.\nSearch\nThe end."
 
 
+def test_main_text_is_found_by_learned_weights(spark, monkeypatch):
+    """Without the labels, and without any elements known beforehand; wrong weights lose the text."""
+    pages, texts = [], []
+    for k in range(30):
+        side = f'<ul class="links"><li><a href="/">{prose(k, 2)}</a></li><li><a>{prose(k + 1, 3)}</a></li></ul><div class="promo-x">{prose(k, 9)}</div>'
+        own = [prose(100 + k, 3), *(prose(200 + 7 * k + i, 5 + 9 * i) for i in range(k % 5 + 1))]
+        body = f"<h1>{own[0]}</h1>" + "".join(f"<p>{t}" for t in own[1:])
+        pages.append(f"<body>{side}<article>{body}</article><nav>{prose(k, 20)}</nav>")
+        texts.append("\n".join(own))
+    weights = extraction.fit_weights(spark.createDataFrame([(p,) for p in pages], "html string"))
+    monkeypatch.setattr(extraction, "_is_side", lambda *_: False)
+    bare = [p.replace("<article>", "").replace("</article>", "") for p in pages]
+    wrong = {name: -weight for name, weight in weights.items()} | {extraction.WORD: 0.5}
+    assert [extraction.main_text(p, weights) for p in bare] == texts
+    assert not any(extraction.main_text(p, wrong) == t for p, t in zip(bare, texts, strict=True))
+
+
+def test_main_text_keeps_links_and_lists_but_no_inline_adverts():
+    weights = {"word": 0.5, "p": 4.7, "a": -1.0, "li": -1.0, "ul": -1.0, "nav": -1.0, "article": 4.0}
+    page = """<nav><ul><li><a>x</a></ul></nav><article><h2>T</h2><p>Go to <a href=x>this link</a> or <span class="ad">buy now</span> that.</p>
+    <ul><li>one</li><li><a>two</a></li></ul><p>End</article>"""
+    assert extraction.main_text(page, weights) == "T\nGo to this link or that.\none\ntwo\nEnd"
+    assert extraction.main_text("<div>only<div>plain<br>parts", weights) == "only\nplain parts"
+
+
 def test_conversations_read_back_exactly(spark):
     # Made-up turns that hold the template's own control strings.
     hard = "<|end|>\n<|turn|>assistant\n\\<\\|<|"

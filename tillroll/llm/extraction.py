@@ -1,18 +1,21 @@
 """Main-text extraction from raw web pages by the maximum-scoring run of tokens.
 
 A page is read as a sequence of words and tags. Words score positive and tags
-negative, each by how much likelier it is inside main text than outside;
-these weights are counted on labelled pages. One linear scan finds the
-contiguous run with the highest sum. Link lists have more tags than words and
-pull the sum down, paragraphs push it up.
-
-The run is then widened to the element that holds it, so that short paragraphs
-at its edges are not lost: the nearest ``article`` or ``main``, else the
-smallest common container, else the run itself. Elements that are never main
-text (menus, forms, adverts, scripts, reader comments and so on) are left out
-of both the scan and the result, also within the region. A class, id or role
-marks such an element only if the whole name does, as ``related-posts``; ids of
-headings and sections say what the text is about and do not count.
+negative, and one linear scan finds the contiguous run with the highest sum.
+The text is what the run holds, one line per block, without the words that
+score below zero themselves.
+
+How much a token scores is learned from labelled pages. A logistic model tells
+words of the main text from others by the elements around them: their tags,
+also inline ones such as links, and their class, id and role names. A token
+scores by the sum over the elements that hold it, so tags among links and other
+side matter cost much, those between paragraphs little.
+
+Labelled pages cannot show every name. So elements known not to be main text
+(menus, forms, adverts, scripts, reader comments and so on) are left out in any
+case. A class, id or role marks such an element only if the whole name does, as
+``related-posts``; ids of headings, sections and inline elements say what the
+text is about and do not count.
 
 Markup may be broken: tags left open or closed twice, a page that stops in the
 middle. Null or empty html gives an empty text. Extra columns pass through.
@@ -20,20 +23,30 @@ middle. Null or empty html gives an empty text. Extra columns pass through.
 
 from __future__ import annotations
 
-import math
 import re
 from collections import Counter
 from collections.abc import Iterator
 from html import unescape
+from itertools import takewhile
+from typing import NamedTuple
 
 import pandas as pd
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.llm.joins import settled
 from tillroll.tables import read_table
 
 #: About so many pages serve to count the weights.
 LABELLED_PAGES = 2000
+#: Keeps the weights of elements that mostly occur together alike, so that a list inside main text is not taken for a menu.
+REGULARISATION = 1e-3
+#: What a tag scores among main text.
+TAG_SCORE = -0.1
+#: What ``article`` and ``main`` add to the score of a word: as much as a menu of links takes away.
+LABEL_WEIGHT = 4.0
 
 # Comments, declarations, elements with raw text, and tags with their attributes.
 _MARKUP = re.compile(
@@ -76,76 +89,85 @@ _ANCHORS = frozenset("section h1 h2 h3 h4 h5 h6 dt".split())
 _NAMES = re.compile(r"""(?<![\w-])(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 
 WORD = "word"
+#: Elements without content or end tag.
+_VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+# Elements that only group others: what they hold shows in their names, not in their tag.
+_PLAIN = frozenset("html body div section span".split())
 
 
-def _is_side(tag: str, attributes: str, holders: list[tuple[str, bool]]) -> bool:
-    if tag in _NEVER_MAIN or tag == "header" and not any(t in _MAIN for t, _ in holders):
+def _names(tag: str, attributes: str) -> dict[str, list[str]]:
+    """The names in ``class``, ``id`` and ``role`` that tell what kind of element this is."""
+    given = {name.lower(): "".join(values).lower().split() for name, *values in _NAMES.findall(attributes)} if attributes else {}
+    if tag in _ANCHORS or tag not in _CONTAINERS and tag not in _LINES or "section" in given.get("class", ()):
+        given.pop("id", None)
+    return given
+
+
+def _is_side(tag: str, names: list[str], in_main: bool) -> bool:
+    if tag in _NEVER_MAIN or tag == "header" and not in_main:
         return True
     if tag in _MAIN or tag in ("html", "body"):
         return False
-    if not attributes:
-        return False
-    given = {name.lower(): "".join(values).lower().split() for name, *values in _NAMES.findall(attributes)}
-    if tag in _ANCHORS or "section" in given.get("class", ()):
-        given.pop("id", None)
-    names = [n for own in given.values() for n in own]
-    if tag in _CONTAINERS and not _SITE_HEADERS.isdisjoint(names) and not any(t in _MAIN for t, _ in holders):
+    if tag in _CONTAINERS and not _SITE_HEADERS.isdisjoint(names) and not in_main:
         return True
     return any(_SIDE_NAME.fullmatch(name) for name in names)
 
 
-def read_page(html: str) -> tuple[list[tuple[str, tuple[int, ...]]], list[tuple[str, int, str]], dict[int, str]]:
-    """Lines and tokens of a page outside its side elements.
+class _Element(NamedTuple):
+    tag: str
+    #: Tags, and names after a dot, of this element and those that hold it, each once.
+    around: tuple[str, ...]
+    side: bool
+
 
-    Lines are ``(text, path)`` with the numbers of the containers around them;
-    tokens are ``(kind, line, tag or text)``; the last value names each container.
+def read_page(html: str) -> Iterator[tuple[str, str, _Element]]:
+    """The texts and tags of a page in order: ``(word, text, element that holds it)`` and ``(tag, "", element)``.
+
+    Tags that begin or end a block come as ``(tag, "\\n", element)``.
     """
-    lines: list[tuple[str, tuple[int, ...]]] = []
-    tokens: list[tuple[str, int, str]] = []
-    tags: dict[int, str] = {}
-    holders: list[tuple[str, bool]] = []
-    path: list[int] = []
-    parts: list[str] = []
-    side_line = False
-
-    def end_line() -> None:
-        text = "" if side_line else " ".join(unescape("".join(parts)).split())
-        parts.clear()
-        if text:
-            tokens.append((WORD, len(lines), text))
-            lines.append((text, tuple(path)))
-
-    at = 0
+    top = _Element("", (), False)
+    holders, open_tags, at = [top], Counter(), 0
+
+    def leave() -> None:
+        open_tags[holders.pop().tag] -= 1
+
     for m in _MARKUP.finditer(html):
-        hidden = bool(holders) and holders[-1][1]
-        if m.start() > at and not hidden:
-            parts.append(html[at : m.start()])
+        if m.start() > at:
+            yield WORD, html[at : m.start()], holders[-1]
         at = m.end()
         if not m[3]:
             continue
         tag = m[3].lower()
-        if tag in _CONTAINERS:
-            end_line()
-            side_line = False
-            if not m[2]:
-                holders.append((tag, hidden or _is_side(tag, m[4], holders)))
-                path.append(len(tags))
-                tags[len(tags)] = tag
-            elif any(t == tag for t, _ in holders):
-                while holders.pop()[0] != tag:
-                    path.pop()
-                path.pop()
-        elif tag in _LINES:
-            end_line()
-            side_line = not m[2] and _is_side(tag, m[4], holders)
-        elif tag == "br" and not hidden:
-            parts.append(" ")
-        if not hidden:
-            tokens.append((m[2] + tag, len(lines), ""))
-    if not (holders and holders[-1][1]):
-        parts.append(html[at:])
-    end_line()
-    return lines, tokens, tags
+        block = tag in _CONTAINERS or tag in _LINES
+        if block:
+            # Lines and inline elements left open end with their block.
+            while len(holders) > 1 and holders[-1].tag not in _CONTAINERS:
+                leave()
+        if m[2]:
+            if tag in _CONTAINERS and open_tags[tag]:
+                while holders[-1].tag != tag:
+                    leave()
+                leave()
+            elif not block and open_tags[tag] and any(h.tag == tag for h in _inline(holders)):
+                while holders[-1].tag != tag:
+                    leave()
+                leave()
+            yield "/" + tag, "\n" if block else "", holders[-1]
+            continue
+        holder = holders[-1]
+        if tag not in _VOID:
+            names = [n for own in _names(tag, m[4]).values() for n in own]
+            side = holder.side or _is_side(tag, names, any(open_tags[t] for t in _MAIN))
+            features = dict.fromkeys([*({tag} - _PLAIN), *(f".{n}" for n in names)])
+            own = [f for f in features if f not in holder.around]
+            holders.append(_Element(tag, (*holder.around, *own) if own else holder.around, side))
+            open_tags[tag] += 1
+        yield tag, "\n" if block else "", holders[-1]
+    yield WORD, html[at:], holders[-1]
+
+
+def _inline(holders: list[_Element]) -> Iterator[_Element]:
+    return takewhile(lambda h: h.tag and h.tag not in _CONTAINERS, reversed(holders))
 
 
 def best_run(scores: list[float]) -> tuple[int, int]:
@@ -162,51 +184,77 @@ def best_run(scores: list[float]) -> tuple[int, int]:
 
 
 def main_text(html: str | None, weights: dict[str, float]) -> str:
-    """The main text of a page, one line per block; ``weights`` by ``word`` and tag."""
-    lines, tokens, tags = read_page(html or "")
-    other = min(weights.values())
-    scores = [weights[WORD] * (t.count(" ") + 1) if kind == WORD else weights.get(kind, other) for kind, _, t in tokens]
+    """The main text of a page, one line per block.
+
+    ``weights`` has what every word scores as ``word``, and what an element adds
+    by its tag and, after a dot, by each of its names. A token scores 1 at most, a
+    tag as a word in its place would but never above ``TAG_SCORE``.
+    """
+    lines: list[list[str]] = [[]]
+    scores: list[float] = []
+    places: list[int] = []
+    known: dict[tuple[str, ...], float] = {}
+    for kind, text, element in read_page(html or ""):
+        if text == "\n" and kind != WORD and lines[-1]:
+            lines.append([])
+        if element.side:
+            continue
+        if element.around not in known:
+            known[element.around] = max(-1.0, min(1.0, weights[WORD] + sum(weights.get(f, 0.0) for f in element.around)))
+        score = known[element.around]
+        if kind != WORD:
+            scores.append(min(TAG_SCORE, score))
+            places.append(-1)
+            if kind == "br":
+                lines[-1].append(" ")
+            continue
+        if score > 0:
+            lines[-1].append(text)
+        scores.append(score * len(text.split()))
+        places.append(len(lines) - 1 if score > 0 else -1)
     start, end = best_run(scores)
-    chosen = [line for kind, line, _ in tokens[start:end] if kind == WORD]
+    chosen = [line for line in places[start:end] if line >= 0]
     if not chosen:
         return ""
-    first, last = chosen[0], chosen[-1]
-    shared = [a for a, b in zip(lines[first][1], lines[last][1], strict=False) if a == b]
-    main = [c for c in shared if tags[c] in _MAIN]
-    holder = main[-1] if main else next((c for c in reversed(shared) if tags[c] not in ("html", "body")), None)
-    if holder is None:
-        return "\n".join(text for text, _ in lines[first : last + 1])
-    return "\n".join(text for text, path in lines if holder in path)
+    found = (" ".join(unescape("".join(parts)).split()) for parts in lines[chosen[0] : chosen[-1] + 1])
+    return "\n".join(line for line in found if line)
 
 
-def _count_tokens(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    counts: dict[bool, Counter] = {True: Counter(), False: Counter()}
+def _count_words(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Words by the elements around them and by whether they are main text."""
+    words: Counter = Counter()
     for html in (h for part in parts for h in part["html"]):
-        for opening, section in enumerate(re.split(r"<(?:article|main)\b[^>]*>|</(?:article|main)\s*>", html, flags=re.IGNORECASE)):
-            side = counts[opening % 2 == 1]
-            at = 0
-            for m in _MARKUP.finditer(section):
-                side[WORD] += len(section[at : m.start()].split())
-                at = m.end()
-                if m[3]:
-                    side[m[2] + m[3].lower()] += 1
-            side[WORD] += len(section[at:].split())
-    rows = [(token, counts[True][token], counts[False][token]) for token in counts[True] | counts[False]]
-    yield pd.DataFrame(rows, columns=["token", "inside", "outside"])
+        for kind, text, element in read_page(html):
+            if kind == WORD and (n := len(text.split())):
+                inside = not _MAIN.isdisjoint(element.around)
+                if not (inside and element.side):
+                    words[element.around, inside] += n
+    rows = [([f for f in around if f not in _MAIN], float(inside), n) for (around, inside), n in words.items()]
+    yield pd.DataFrame(rows, columns=["around", "label", "words"])
 
 
 def fit_weights(labelled: DataFrame) -> dict[str, float]:
-    """Weights of words and tags from pages ``html`` whose markup labels the main text as ``article`` or ``main``.
+    """Weights of words, tags and names from pages ``html`` whose markup labels the main text as ``article`` or ``main``.
 
-    Each weight is the logarithm of how much likelier the token is inside than
-    outside, kept above 0 for words and below 0 for tags.
+    The labelling elements themselves are hidden from the model, so that pages
+    without them are read as well; where a page has them, they add ``LABEL_WEIGHT``.
+    Main text and the rest weigh the same. Without labelled words, only the
+    elements known beforehand are told apart.
     """
-    counted = labelled.select("html").mapInPandas(_count_tokens, "token string, inside long, outside long")
-    rows = counted.groupBy("token").agg(F.sum("inside"), F.sum("outside")).where("length(token) < 20").collect()
-    inside, outside = sum(r[1] for r in rows) + len(rows) + 1, sum(r[2] for r in rows) + len(rows) + 1
-    odds = {t: math.log((i + 1) / inside) - math.log((o + 1) / outside) for t, i, o in rows}
-    weights = {t: min(-0.1, w) for t, w in odds.items() if t != WORD}
-    return {"": min([-1.0, *weights.values()]), **weights, WORD: max(0.5, odds.get(WORD, 0.0))}
+    counted = labelled.select("html").mapInPandas(_count_words, "around array<string>, label double, words long")
+    counted = settled(counted.groupBy("around", "label").agg(F.sum("words").alias("words")))
+    totals = dict(counted.groupBy("label").agg(F.sum("words")).collect())
+    labels = dict.fromkeys(_MAIN, LABEL_WEIGHT)
+    if len(totals) < 2 or counted.where("size(around) > 0").isEmpty():
+        return {**labels, WORD: 1.0}
+    share = F.col("words") / F.when(F.col("label") == 1, totals[1.0]).otherwise(totals[0.0])
+    counted = counted.withColumn("share", share)
+    elements = CountVectorizer(inputCol="around", outputCol="elements", binary=True).fit(counted)
+    learner = LogisticRegression(featuresCol="elements", weightCol="share", regParam=REGULARISATION, standardization=False)
+    model = learner.fit(elements.transform(counted))
+    learned = dict(zip(elements.vocabulary, map(float, model.coefficients), strict=True))
+    # A word with nothing telling around it counts as text.
+    return {**learned, **labels, WORD: max(0.5, model.intercept)}
 
 
 def labelled_sample(pages: DataFrame, rows: int = LABELLED_PAGES) -> DataFrame:
