@@ -262,6 +262,17 @@ def test_archives_hold_pages_with_ids_far_apart(spark, ids):
     assert sorted(r.page_id for r in warc.read_archives(spark, folder).collect()) == ids
 
 
+def test_archives_stay_in_order_beside_an_id_far_off(spark):
+    folder = f"file://{new_work_dir(spark, 'archives').removeprefix('file://').removeprefix('file:')}"
+    rows = [(i, "u", prose(i, 20)) for i in [*range(300), 2**62]]
+    warc.write_archives(spark.createDataFrame(rows, "page_id long, url string, html string").repartition(5), folder, 20_000)
+    shard = F.regexp_extract(F.input_file_name(), r"pages-(\d+)", 1)
+    lines = spark.read.text(f"{folder}/*.warc.gz").select(shard.alias("shard"), F.regexp_extract("value", r"^WARC-Record-ID: <urn:page:(\d+)>", 1).alias("id"))
+    spans = lines.where("id != ''").groupBy("shard").agg(F.min(F.col("id").cast("long")), F.max(F.col("id").cast("long"))).orderBy("shard").collect()
+    assert len(spans) > 5 and [s.shard for s in spans] == [f"{k:06d}" for k in range(len(spans))]
+    assert all(a[2] < b[1] for a, b in zip(spans[:-1], spans[1:], strict=True))
+
+
 def test_shards_are_even_and_keep_groups_whole(spark):
     texts = [*ODD, *(prose(k % 150, 30) for k in range(600))]
     rows = sharding.with_shard(docs(spark, texts[:7] + texts[8:]), shards=4).collect()

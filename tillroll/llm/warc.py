@@ -1,7 +1,7 @@
 """Writing web pages to WARC archives, and reading them back.
 
 Records are range-sorted by page id into shards of similar size. The bounds
-come from exact byte counts over fixed ranges of ids, so the same pages always
+come from exact byte counts over ranges of ids, so the same pages always
 give the same shards. Each shard is written by one task as gzip members, one
 per record, and a new file starts when the compressed size reaches the limit.
 
@@ -31,6 +31,7 @@ import uuid
 from base64 import b16encode, b32decode, b32encode
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
@@ -41,10 +42,10 @@ from tillroll.session import new_work_dir
 from tillroll.tables import read_table
 
 REVISIT_BYTES = 1000
-#: Uncompressed bytes of a shard, and compressed bytes at which a file ends.
-SHARD_BYTES, FILE_BYTES = 64 << 20, 32 << 20
-#: Ranges of ids over which bytes are counted to place the bounds of the shards.
-RANGES = 4096
+#: Uncompressed bytes of a shard, and compressed bytes at which a file ends; pages shrink to a fifth or so.
+SHARD_BYTES, FILE_BYTES = 64 << 20, 8 << 20
+#: About so many ranges of ids over which bytes are counted to place the bounds of the shards.
+RANGES = 8192
 DATE = "2000-01-01T00:00:00Z"
 _PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _MANIFEST = "file string, records long, compressed_bytes long"
@@ -106,24 +107,34 @@ def with_refers_to(pages: DataFrame) -> DataFrame:
 def _with_shard(pages: DataFrame, shard_bytes: int) -> tuple[DataFrame, int]:
     """``pages`` with a ``shard`` by ranges of ``page_id``, and the number of shards.
 
-    A range with more than a shard's bytes is dealt over several by hash.
+    Ranges lie between quantiles of the ids, taken from a sample by hash, so they
+    hold about as many pages each, wherever the ids lie. A range with more than
+    a shard's bytes is dealt over several by hash.
     """
-    low, high = (i or 0 for i in pages.agg(F.min("page_id"), F.max("page_id")).first())
-    width = -(-(high - low + 1) // RANGES)
-    # Exact for ids that span all 64 bits: their distance fits no long, and a double would round it into a range too far.
-    part = F.coalesce(F.expr(f"(cast(page_id AS decimal(20, 0)) - ({low})) div {width} + 1"), F.lit(0)).cast("int")
-    sizes = dict(pages.groupBy(part).agg(F.sum(F.octet_length("html") + 500)).collect())
+    ids = pages.select("page_id").where("page_id is not null")
+    share = min(1.0, RANGES / max(1, ids.count()))
+    sample = ids.where(F.pmod(F.xxhash64("page_id"), F.lit(1 << 30)) < int(share * (1 << 30))).distinct()
+    bounds = np.sort(np.array([r.page_id for r in sample.collect()], np.int64))
+
+    @F.pandas_udf("int")
+    def range_of(ids: pd.Series) -> pd.Series:
+        return pd.Series(np.searchsorted(bounds, ids, "right") + 1)
+
+    # Range 0 is for pages without an id.
+    part = F.when(F.col("page_id").isNotNull(), range_of(F.coalesce("page_id", F.lit(0)))).otherwise(0)
+    lengths = pages.select("page_id", (F.octet_length("html") + 500).alias("size"))
+    sizes = dict(lengths.groupBy(part).agg(F.sum("size")).collect())
     first, parts, shard, filled = [], [], 0, 0
-    for r in range(RANGES + 1):
+    for r in range(len(bounds) + 2):
         size = sizes.get(r, 0)
         if filled and filled + size > shard_bytes:
             shard, filled = shard + 1, 0
         first.append(shard)
         parts.append(max(1, -(-size // shard_bytes)))
         shard, filled = shard + parts[-1] - 1, filled + size
-    bounds = F.broadcast(pages.sparkSession.createDataFrame(list(zip(range(RANGES + 1), first, parts)), "part int, first int, parts int"))
+    places = pages.sparkSession.createDataFrame(list(zip(range(len(first)), first, parts)), "part int, first int, parts int")
     dealt = F.col("first") + F.pmod(F.xxhash64("page_id", "url"), "parts").cast("int")
-    return pages.withColumn("part", part).join(bounds, "part").withColumn("shard", dealt).drop("part", "first", "parts"), shard + 1
+    return pages.withColumn("part", part).join(F.broadcast(places), "part").withColumn("shard", dealt).drop("part", "first", "parts"), shard + 1
 
 
 def _writer(folder: str, file_bytes: int):
@@ -166,7 +177,7 @@ def write_archives(pages: DataFrame, folder: str, shard_bytes: int = SHARD_BYTES
     placed, shards = _with_shard(with_refers_to(pages), shard_bytes)
     # Whole numbers as text, since pandas would turn a column with nulls into floating point.
     texts = {c: F.col(c).cast("string") for c in ("page_id", "refers_to")}
-    ordered = placed.repartition(shards, "shard").sortWithinPartitions("shard", "page_id", "url", "html").withColumns(texts)
+    ordered = placed.repartitionById(shards, F.col("shard")).sortWithinPartitions("shard", "page_id", "url", "html").withColumns(texts)
     store, root = fs.FileSystem.from_uri(folder)
     store.create_dir(root, recursive=True)
     ordered.mapInPandas(_writer(folder, file_bytes), _MANIFEST).write.json(f"{folder}/manifest")
