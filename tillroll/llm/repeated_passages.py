@@ -113,7 +113,8 @@ def _by_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, list[by
 
 
 def _dealt(packed: DataFrame, buckets: int) -> DataFrame:
-    return packed.select("bucket", "packed").repartition(buckets, "bucket").sortWithinPartitions("bucket")
+    """Each bucket in a task of its own."""
+    return packed.select("bucket", "packed").repartitionById(buckets, F.col("bucket"))
 
 
 def anchors(data: np.ndarray, offsets: np.ndarray, powers: Powers) -> tuple[tuple, np.ndarray, np.ndarray, np.ndarray]:
