@@ -82,6 +82,26 @@ def test_vectors_link_as_in_a_full_comparison(spark):
     assert all(got[i] == (0, i) for i in range(90, 95))
 
 
+def test_vectors_travel_in_small_rows_and_blocks_of_many_parts_link_fully(spark, monkeypatch):
+    rng = np.random.default_rng(4)
+    x = rng.normal(size=(9000, 64)).astype(np.float32)
+    x[6000:] = x[:3000] + rng.normal(size=(3000, 64)) * 0.33
+    table = spark.createDataFrame(list(enumerate(x.tolist())), "vec_id long, embedding array<float>")
+    sizes, packed = [], embeddings.block_parts
+
+    def measured(*args):
+        out = packed(*args)
+        sizes.extend(r[0] for r in out.selectExpr("length(vectors)").collect())
+        return out
+
+    monkeypatch.setattr(embeddings, "block_parts", measured)
+    got = {r.vec_id: r.n_links for r in embeddings.linked_vectors(table, 0.95).collect()}
+    unit = x.astype(float) / np.linalg.norm(x.astype(float), axis=1)[:, None]
+    links = (unit @ unit.T >= 0.95).sum(1) - 1
+    assert 500 < links.sum() < 5500 and [got[i] for i in range(len(x))] == links.tolist()
+    assert sum(sizes) == x.nbytes and max(sizes) < 1 << 20
+
+
 def test_components_of_long_chains(spark):
     order = random.Random(5).sample(range(300), 300)
     pairs = [(min(a, b), max(a, b)) for a, b in zip(order[:-1], order[1:], strict=True)] + [(500, 501), (700, 700)]
